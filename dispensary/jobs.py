@@ -10,9 +10,16 @@ sub-folder of the session's shared checkpoint folder.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from dispensary.plans import dashboard, reports
-from dispensary.sources.tables import read_star
+from dispensary import model
+from dispensary.operators import approx, history, quality, transform
+from dispensary.plans import dashboard, insights, loads, reports
+from dispensary.session import fresh_folder
+from dispensary.sources.feed import FEED_CODES, non_numeric_cells, read_feed_table, typed_feed
+from dispensary.sources.tables import read_customer_updates, read_promotions, read_star, read_table
+from dispensary.sources import warehouse
+from dispensary.sources.warehouse import Warehouse
 
 # Period boundaries the declining-products and trailing-revenue jobs report on.
 DECLINING_PRIOR_START = "2024-07-01"
@@ -118,3 +125,244 @@ def month_over_month_rounded(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def category_revenue_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dashboard.category_revenue_by_region(read_star(spark, tables_dir), category="Pain Relief")
+
+
+
+
+# ------------------------------------------------------------- follow-ups
+def top_product_revenue_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return insights.top_product_revenue_share(read_star(spark, tables_dir), n=3)
+
+
+def regional_gap_to_leader(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return insights.regional_gap_to_leader(read_star(spark, tables_dir))
+
+
+def segment_revenue_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return insights.segment_revenue_share(read_star(spark, tables_dir))
+
+
+def customer_type_volume_ratio(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return insights.customer_type_volume_ratio(read_star(spark, tables_dir))
+
+
+def peak_hour_span(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return insights.peak_hour_span(read_star(spark, tables_dir), width=5)
+
+
+def pair_basket_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return insights.pair_basket_share(read_star(spark, tables_dir))
+
+
+def calendar_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return insights.calendar_dimension(read_star(spark, tables_dir).sales)
+
+
+def promotion_sales_lift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return insights.promotion_sales_lift(read_promotions(spark, tables_dir), read_star(spark, tables_dir))
+
+
+# ---------------------------------------------------------- approximate
+def approx_distinct_customers_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_distinct_customers_by_month(read_star(spark, tables_dir).sales)
+
+
+def approx_revenue_quantiles_by_product(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_revenue_quantiles_by_product(read_star(spark, tables_dir).sales)
+
+
+def approx_heavy_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.heavy_customers(read_star(spark, tables_dir).sales, share=0.01)
+
+
+# --------------------------------------------------------------- checks
+def check_not_null(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.check_not_null(read_star(spark, tables_dir))
+
+
+def check_unique(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.check_unique(read_star(spark, tables_dir))
+
+
+def check_foreign_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.check_foreign_keys(read_star(spark, tables_dir))
+
+
+def apply_defaults(spark: SparkSession, tables_dir: str) -> DataFrame:
+    given = read_table(spark, tables_dir, "regions").select("region_id", "region_name", "zone")
+    filled = quality.apply_defaults(given, model.REGION_DEFAULTS)
+    return model.conform(filled, model.REGIONS_COLUMNS)
+
+
+def fact_value_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.fact_value_checks(read_star(spark, tables_dir).sales)
+
+
+def calendar_consistency_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.calendar_consistency_check(read_star(spark, tables_dir).sales)
+
+
+def repair_sale_datetime(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.repair_sale_datetime(read_star(spark, tables_dir).sales)
+
+
+def customer_dimension_cleanup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    star = read_star(spark, tables_dir)
+    return quality.customer_dimension_cleanup(star.customers, star.regions)
+
+
+# ----------------------------------------------------------------- feed
+def _feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_feed_table(spark, f"{tables_dir.rstrip('/')}/hourly_feed.parquet")
+
+
+def read_wide_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    raw = _feed(spark, tables_dir).observe("feed_cells", non_numeric_cells(FEED_CODES).alias("non_numeric_cells"))
+    columns = ["feed_file", "line_no", "arrived_at", "datum", *FEED_CODES, "year", "month", "hour", "weekday_name"]
+    return typed_feed(raw).select(columns)
+
+
+def parse_timestamps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return transform.parse_timestamps(_feed(spark, tables_dir), day_first=False)
+
+
+def unpivot_quantities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return transform.unpivot_quantities(_feed(spark, tables_dir))
+
+
+def keep_positive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return transform.keep_positive(transform.unpivot_quantities(_feed(spark, tables_dir)))
+
+
+def lookup_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    cells = transform.keep_positive(transform.unpivot_quantities(_feed(spark, tables_dir)))
+    return transform.lookup_products(cells, read_star(spark, tables_dir).products)
+
+
+def feed_rejected_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return transform.rejected_cells(_feed(spark, tables_dir))
+
+
+def feed_delivery_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.feed_delivery_audit(_feed(spark, tables_dir))
+
+
+def feed_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    wh = Warehouse(spark, fresh_folder(spark, "quarantine"))
+    return loads.quarantine_feed(wh, _feed(spark, tables_dir))
+
+
+def build_star(spark: SparkSession, tables_dir: str) -> DataFrame:
+    star = read_star(spark, tables_dir)
+    return transform.build_star(_feed(spark, tables_dir), star.products, star.regions, star.customers).sales
+
+
+def feed_to_top_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from dispensary.plans.feed_reports import feed_top_products
+
+    return feed_top_products(_feed(spark, tables_dir), read_star(spark, tables_dir).products, n=10)
+
+
+# ------------------------------------------------------- reshaping steps
+def compute_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    star = read_star(spark, tables_dir)
+    return transform.compute_revenue(star.sales, star.products)
+
+
+def attach_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return transform.attach_calendar(read_star(spark, tables_dir).sales, derive=True)
+
+
+def assign_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return transform.assign_customers(read_star(spark, tables_dir).sales, n=20)
+
+
+def assign_surrogate_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return transform.assign_surrogate_keys(read_star(spark, tables_dir).sales, start=1)
+
+
+def build_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    catalog = read_star(spark, tables_dir).products.drop("product_id")
+    return transform.build_products(catalog)
+
+
+def build_regions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    given = read_star(spark, tables_dir).regions.select("region_name", "zone")
+    return transform.build_regions(given, country="Estavia")
+
+
+def build_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    keys = read_star(spark, tables_dir).sales.select("customer_id")
+    return transform.build_customers(keys, n_hospitals=8, n_regions=5)
+
+
+# ----------------------------------------------------- customer history
+def customer_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.customer_history(read_star(spark, tables_dir).customers, read_customer_updates(spark, tables_dir))
+
+
+def region_revenue_point_in_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    star = read_star(spark, tables_dir)
+    return history.region_revenue_point_in_time(
+        star.sales, star.customers, read_customer_updates(spark, tables_dir), star.regions
+    )
+
+
+# ------------------------------------------------------ warehouse writes
+def _copy_of_warehouse(spark: SparkSession, tables_dir: str, purpose: str, tables: list[str]) -> Warehouse:
+    """A fresh warehouse in the shared folder holding copies of the given tables."""
+    wh = Warehouse(spark, fresh_folder(spark, purpose))
+    star = read_star(spark, tables_dir).tables()
+    for t in tables:
+        wh.append(t, star[t])
+    return wh
+
+
+def upsert_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    wh = _copy_of_warehouse(spark, tables_dir, "upsert", ["customers"])
+    return loads.upsert_customers(wh, read_customer_updates(spark, tables_dir))
+
+
+def dedupe_sales_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    wh = _copy_of_warehouse(spark, tables_dir, "dedupe", ["sales"])
+    return loads.dedupe_fact(wh)
+
+
+def write_fact_layout(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return warehouse.write_fact_layout(read_star(spark, tables_dir).sales, fresh_folder(spark, "layout"))
+
+
+def load_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
+    wh = Warehouse(spark, fresh_folder(spark, "warehouse"))
+    return loads.load_warehouse(wh, read_star(spark, tables_dir))
+
+
+def warehouse_load_from_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    star = read_star(spark, tables_dir)
+    wh = Warehouse(spark, fresh_folder(spark, "warehouse"))
+    return loads.warehouse_load_from_feed(wh, _feed(spark, tables_dir), star.products, star.regions, star.customers)
+
+
+def append_feed_to_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    wh = _copy_of_warehouse(spark, tables_dir, "append", ["sales"])
+    star = read_star(spark, tables_dir)
+    return loads.append_feed_to_fact(wh, _feed(spark, tables_dir), star.products, star.customers)
+
+
+def run_sql(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from dispensary.plans.sql import run_sql as run
+
+    return run(read_star(spark, tables_dir), RUN_SQL_EXAMPLE)
+
+
+def dashboard_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return dashboard.refresh(read_star(spark, tables_dir), fresh_folder(spark, "dashboard"))
+
+
+# A statement over the four warehouse tables that the run_sql job executes.
+RUN_SQL_EXAMPLE = """
+SELECT r.region_name, p.category, SUM(s.revenue) AS revenue, COUNT(*) AS lines
+FROM sales s JOIN products p ON s.product_id = p.product_id
+JOIN customers c ON s.customer_id = c.customer_id JOIN regions r ON c.region_id = r.region_id
+GROUP BY r.region_name, p.category
+"""

@@ -178,3 +178,82 @@ FROM sales_fact s JOIN products p ON s.product_id = p.product_id
 JOIN customers c ON s.customer_id = c.customer_id JOIN regions r ON c.region_id = r.region_id
 WHERE p.category = 'Pain Relief' GROUP BY 1 ORDER BY 2 DESC
 """
+
+
+def regional_revenue_exact(star: Star) -> DataFrame:
+    """region_name and its exact decimal revenue ``r`` (the regional chart before rounding)."""
+    per = star.sales.groupBy("customer_id").agg(F.sum("revenue").alias("r"))
+    return (
+        per.join(star.customers.select("customer_id", "region_id"), "customer_id")
+        .join(star.regions.select("region_id", "region_name"), "region_id")
+        .groupBy("region_name")
+        .agg(F.sum("r").alias("r"))
+    )
+
+
+def dashboard_base(sales: DataFrame) -> DataFrame:
+    """The fact reduced once to one row per customer, product, day and stored hour.
+
+    Every dashboard panel is an aggregate of this table.  Distinct sale counts
+    add up across its rows because all copies of a sale share customer,
+    product, time and hour.
+    """
+    return sales.groupBy(
+        "customer_id", "product_id", F.to_date("sale_datetime").alias("day"), year_month(F.col("sale_datetime")).alias("month"), "hour"
+    ).agg(
+        F.sum("revenue").alias("r"),
+        F.count(F.lit(1)).alias("rows"),
+        F.count_distinct("sale_id").alias("sales"),
+    )
+
+
+def refresh(star: Star, out_dir: str) -> DataFrame:
+    """Recompute the dashboard's datasets from one shared pass over the fact.
+
+    The fact is reduced once (:func:`dashboard_base`), kept for the run, and
+    each panel is written as its own Parquet table under ``out_dir``.  Returns
+    one row per panel with the rows written.
+    """
+    base = dashboard_base(star.sales).persist()
+    try:
+        c = star.customers.select("customer_id", "customer_type", "region_id", "customer_name")
+        by_customer = base.groupBy("customer_id").agg(F.sum("r").alias("r"), F.sum("sales").alias("sales"))
+        with_customer = by_customer.join(c, "customer_id")
+        panels = {
+            "kpi_summary": base.agg(
+                F.sum("r").cast("double").alias("total_revenue"),
+                F.sum("rows").alias("total_transactions"),
+                F.when(F.sum("rows") > 0, div_round(F.sum("r"), F.sum("rows"))).otherwise(F.lit(0.0)).alias("avg_transaction"),
+                F.count_distinct("product_id").alias("active_products"),
+            ),
+            "product_revenue": base.groupBy("product_id")
+            .agg(F.sum("r").alias("r"))
+            .join(star.products.select("product_id", "product_name"), "product_id")
+            .groupBy("product_name")
+            .agg(F.sum("r").cast("double").alias("revenue"))
+            .orderBy(F.col("revenue").desc_nulls_last(), "product_name")
+            .limit(8),
+            "regional_revenue": with_customer.join(star.regions.select("region_id", "region_name"), "region_id")
+            .groupBy("region_name")
+            .agg(F.sum("r").cast("double").alias("revenue")),
+            "customer_type_performance": with_customer.groupBy("customer_type").agg(
+                F.sum("sales").cast("bigint").alias("transactions"), round2(F.sum("r")).alias("revenue")
+            ),
+            "monthly_revenue": base.groupBy("month").agg(F.sum("r").cast("double").alias("revenue")),
+            "hourly_revenue": base.groupBy("hour").agg(F.sum("r").cast("double").alias("revenue")),
+            "customer_segments_by_revenue": with_customer.select(
+                "customer_id",
+                "customer_name",
+                "customer_type",
+                F.col("sales").cast("bigint").alias("frequency"),
+                round2(F.col("r")).alias("monetary"),
+                reports._segment(F.col("r"), F.col("sales"), 50000, None, 20000, 5000).alias("segment"),
+            ),
+        }
+        counts = []
+        for name, df in panels.items():
+            df.write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/{name}")
+            counts.append((name, star.sales.sparkSession.read.parquet(f"{out_dir.rstrip('/')}/{name}").count()))
+    finally:
+        base.unpersist()
+    return star.sales.sparkSession.createDataFrame(counts, "dataset string, rows bigint")

@@ -8,7 +8,7 @@ columns come in another order reads the same.  Quantity cells stay text until
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dispensary.functions.cells import cell_quantity, clean_cell, is_plain_decimal
@@ -74,13 +74,15 @@ def typed_feed(raw: DataFrame, codes: list[str] = FEED_CODES) -> DataFrame:
     return raw.select([cell_quantity(F.col(c)).alias(c) if c in codes else F.col(c) for c in raw.columns])
 
 
-def count_non_numeric_cells(raw: DataFrame, codes: list[str] = FEED_CODES) -> DataFrame:
-    """One row: the number of non-blank quantity cells that are not plain decimals."""
-    exprs = [
-        F.count_if(clean_cell(F.col(c)).isNotNull() & (clean_cell(F.col(c)) != "") & ~is_plain_decimal(F.col(c)))
-        for c in codes
-    ]
-    total = exprs[0]
-    for e in exprs[1:]:
-        total = total + e
-    return raw.agg(total.cast("bigint").alias("non_numeric_cells"))
+def non_numeric_cells(codes: list[str] = FEED_CODES) -> Column:
+    """Aggregate: the number of non-blank quantity cells that are not plain decimals.
+
+    Meant for ``DataFrame.observe``, so the count is taken while the rows
+    flow through the job that reads them, without a second scan.
+    """
+    total = None
+    for c in codes:
+        s = clean_cell(F.col(c))
+        e = F.count_if(s.isNotNull() & (s != "") & ~is_plain_decimal(F.col(c)))
+        total = e if total is None else total + e
+    return total.cast("bigint")

@@ -76,7 +76,7 @@ def load_warehouse(wh: Warehouse, star: Star) -> DataFrame:
     wh.create_if_missing()
     tables = {k: model.conform(v, model.TABLE_COLUMNS[k]) for k, v in star.tables().items()}
     batch = Star(**tables)
-    violations = validate(batch, wh).checkpoint()
+    violations = validate(batch, wh)
     wh.append_side("violations", violations)
     stored = wh.star().tables()
     for table in LOAD_ORDER:

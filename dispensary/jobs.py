@@ -366,3 +366,60 @@ FROM sales s JOIN products p ON s.product_id = p.product_id
 JOIN customers c ON s.customer_id = c.customer_id JOIN regions r ON c.region_id = r.region_id
 GROUP BY r.region_name, p.category
 """
+
+
+# ------------------------------------------------------------ streaming
+def _stored_file_pattern(tables_dir: str, name: str) -> str:
+    """A file-stream path for one stored table file.
+
+    File streams watch folders; a one-letter character class turns the file
+    name into a pattern whose folder is the tables folder.
+    """
+    return f"{tables_dir.rstrip('/')}/[{name[0]}]{name[1:]}.parquet"
+
+
+def _feed_source(tables_dir: str) -> str:
+    return _stored_file_pattern(tables_dir, "hourly_feed")
+
+
+def _fact_source(tables_dir: str) -> str:
+    return _stored_file_pattern(tables_dir, "sales_fact")
+
+
+def stream_feed_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from dispensary.streaming import jobs as streams
+
+    star = read_star(spark, tables_dir)
+    return streams.stream_feed_ingest(
+        spark, _feed_source(tables_dir), fresh_folder(spark, "feed-ingest"), star.products, star.customers
+    )
+
+
+def stream_kpi_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from dispensary.streaming import jobs as streams
+
+    products = read_star(spark, tables_dir).products
+    return streams.stream_kpi_summary(spark, _feed_source(tables_dir), fresh_folder(spark, "feed-kpis"), products)
+
+
+def stream_hourly_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from dispensary.streaming import jobs as streams
+
+    products = read_star(spark, tables_dir).products
+    return streams.stream_hourly_revenue(
+        spark, _feed_source(tables_dir), fresh_folder(spark, "feed-hourly"), products, lateness_days=45
+    )
+
+
+def stream_customer_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from dispensary.streaming import jobs as streams
+
+    return streams.stream_customer_activity(spark, _fact_source(tables_dir), fresh_folder(spark, "customer-activity"))
+
+
+def stream_monthly_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from dispensary.streaming import jobs as streams
+
+    return streams.stream_monthly_revenue(
+        spark, _fact_source(tables_dir), fresh_folder(spark, "monthly-stream"), delay_days=30
+    )

@@ -112,3 +112,24 @@ def number_within_groups(df: DataFrame, groups: list[str], out: str, *order: Col
     tagged = df.withColumn("__pos", F.monotonically_increasing_id())
     w = Window.partitionBy(*groups).orderBy(*order, F.col("__pos"))
     return tagged.withColumn(out, F.row_number().over(w).cast("bigint")).drop("__pos")
+
+
+def running_max_before(
+    df: DataFrame, key: str, value: str, out: str = "before", partitions: int | None = None
+) -> DataFrame:
+    """Add ``out`` = max of ``value`` over rows whose ``key`` is strictly smaller (NULL for the first).
+
+    ``key`` must be unique.  Same scheme as :func:`running_sum`: a running max
+    inside each range partition plus the max of all earlier partitions.
+    """
+    n = _partitions(df, partitions)
+    ranged = df.repartitionByRange(n, F.col(key).asc()).withColumn("__part", F.spark_partition_id())
+    within = Window.partitionBy("__part").orderBy(F.col(key).asc()).rowsBetween(Window.unboundedPreceding, -1)
+    local = ranged.withColumn("__local", F.max(value).over(within))
+    tops = ranged.groupBy("__part").agg(F.max(value).alias("__t"))
+    offsets = tops.select(
+        "__part", F.max("__t").over(Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)).alias("__off")
+    )
+    # One row per range partition: bounded by the partition count.
+    joined = local.join(F.broadcast(offsets), "__part")
+    return joined.withColumn(out, F.greatest(F.col("__local"), F.col("__off"))).drop("__part", "__local", "__off")

@@ -12,8 +12,14 @@ row to one task.  These helpers keep the work spread out:
 
 The offsets table has exactly as many rows as there are range partitions, so
 its broadcast size is bounded by the partition count, not by the data.
-Both branches read the same range exchange, which Spark reuses, so the local
-indexes and the offsets always agree.
+
+The local values and the partition totals are two branches over the range
+exchange, and they must see the same partition boundaries.  Spark draws range
+boundaries from a sample seeded per exchange, so two plannings of the
+exchange can disagree; the range-partitioned rows are therefore written once
+as a reliable checkpoint in the shared checkpoint folder, and both branches
+read that one copy.  The checkpoint also cuts the lineage, so a lost executor
+re-reads it instead of re-sampling.
 """
 
 from __future__ import annotations
@@ -34,6 +40,22 @@ def _sort_cols(order: list) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in order]
 
 
+def _ranged(df: DataFrame, n: int, keys: list[Column]) -> DataFrame:
+    """Range-partition on ``keys``."""
+    return df.repartitionByRange(n, *keys)
+
+
+def _materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once as a reliable checkpoint and return the copy (computed once, read by all branches)."""
+    from pyspark import StorageLevel
+
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return kept.checkpoint(eager=True)
+    finally:
+        kept.unpersist()
+
+
 def consecutive_ids(
     df: DataFrame,
     order: list,
@@ -50,12 +72,13 @@ def consecutive_ids(
     n = _partitions(df, partitions)
     keys = _sort_cols(order)
     ranged = (
-        df.repartitionByRange(n, *keys)
+        _ranged(df, n, keys)
         .sortWithinPartitions(*keys)
         .withColumn("__mid", F.monotonically_increasing_id())
         .withColumn("__part", F.shiftright(F.col("__mid"), LOCAL_BITS))
         .withColumn("__local", F.col("__mid").bitwiseAND(F.lit((1 << LOCAL_BITS) - 1)))
     )
+    ranged = _materialize(ranged)
     counts = ranged.groupBy("__part").agg(F.count(F.lit(1)).alias("__n"))
     offsets = counts.select(
         "__part",
@@ -85,7 +108,7 @@ def running_sum(
     """
     n = _partitions(df, partitions)
     k = F.col(key).desc() if descending else F.col(key).asc()
-    ranged = df.repartitionByRange(n, k).withColumn("__part", F.spark_partition_id())
+    ranged = _materialize(_ranged(df, n, [k]).withColumn("__part", F.spark_partition_id()))
     within = Window.partitionBy("__part").orderBy(k).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = ranged.withColumn("__local", F.sum(value).over(within))
     totals = ranged.groupBy("__part").agg(F.sum(value).alias("__t"))
@@ -123,7 +146,7 @@ def running_max_before(
     inside each range partition plus the max of all earlier partitions.
     """
     n = _partitions(df, partitions)
-    ranged = df.repartitionByRange(n, F.col(key).asc()).withColumn("__part", F.spark_partition_id())
+    ranged = _materialize(_ranged(df, n, [F.col(key).asc()]).withColumn("__part", F.spark_partition_id()))
     within = Window.partitionBy("__part").orderBy(F.col(key).asc()).rowsBetween(Window.unboundedPreceding, -1)
     local = ranged.withColumn("__local", F.max(value).over(within))
     tops = ranged.groupBy("__part").agg(F.max(value).alias("__t"))

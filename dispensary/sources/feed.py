@@ -21,6 +21,9 @@ LINE_COLUMNS = [("feed_file", "string"), ("line_no", "bigint"), ("arrived_at", "
 # Calendar columns as the source wrote them.
 CALENDAR_COLUMNS = [("year", "int"), ("month", "int"), ("hour", "int"), ("weekday_name", "string")]
 
+# All columns of a stored feed table, quantity cells as text.
+FEED_COLUMNS = [*LINE_COLUMNS, ("datum", "string"), *[(c, "string") for c in FEED_CODES], *CALENDAR_COLUMNS]
+
 # Header names of a delivered CSV file and the feed column each one fills.
 CSV_HEADER_NAMES = {"datum": "datum", "Year": "year", "Month": "month", "Hour": "hour", "Weekday Name": "weekday_name"}
 

@@ -18,10 +18,10 @@ from dispensary.functions.numeric import as_double, div_round
 from dispensary.functions.timeparse import parse_datetime
 from dispensary.operators import quality, transform
 from dispensary.operators.numbering import consecutive_ids, running_max_before
-from dispensary.sources.feed import CALENDAR_COLUMNS, FEED_CODES, LINE_COLUMNS
+from dispensary.sources.feed import FEED_COLUMNS
 from dispensary.streaming.state import BatchLog, VersionedTable, run_stream
 
-FEED_SCHEMA = model.ddl([*LINE_COLUMNS, ("datum", "string"), *[(c, "string") for c in FEED_CODES], *CALENDAR_COLUMNS])
+FEED_SCHEMA = model.ddl(FEED_COLUMNS)
 SALES_SCHEMA = model.ddl(model.SALES_COLUMNS)
 LINE_KEYS = ["feed_file", "line_no"]
 

@@ -423,3 +423,22 @@ def stream_monthly_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     return streams.stream_monthly_revenue(
         spark, _fact_source(tables_dir), fresh_folder(spark, "monthly-stream"), delay_days=30
     )
+
+
+# ------------------------------------------------------------ corrections
+def revenue_by_repaired_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from dispensary.plans import corrections
+
+    return corrections.revenue_by_repaired_month(read_star(spark, tables_dir))
+
+
+def late_sale_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from dispensary.plans import corrections
+
+    return corrections.late_sale_lines(read_star(spark, tables_dir), delay_days=30)
+
+
+def therapeutic_class_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from dispensary.plans import corrections
+
+    return corrections.therapeutic_class_mix(read_star(spark, tables_dir))

@@ -62,7 +62,7 @@ def check_unique(star: Star, keys: list[tuple[str, str]] = UNIQUE_KEYS, existing
     return _union(frames)
 
 
-def _dangling(child: DataFrame, child_id: str, ref: str, parent: DataFrame, parent_key: str, edge: str) -> DataFrame:
+def dangling_references(child: DataFrame, child_id: str, ref: str, parent: DataFrame, parent_key: str, edge: str) -> DataFrame:
     """Child rows whose non-NULL reference has no parent.
 
     Missing reference values are found on distinct values first (a partial
@@ -81,9 +81,9 @@ def check_foreign_keys(star: Star) -> DataFrame:
     """edge, child_id, missing_id for customers without a region and sales without product or customer."""
     return _union(
         [
-            _dangling(star.customers, "customer_id", "region_id", star.regions, "region_id", "customer_region"),
-            _dangling(star.sales, "sale_id", "product_id", star.products, "product_id", "sale_product"),
-            _dangling(star.sales, "sale_id", "customer_id", star.customers, "customer_id", "sale_customer"),
+            dangling_references(star.customers, "customer_id", "region_id", star.regions, "region_id", "customer_region"),
+            dangling_references(star.sales, "sale_id", "product_id", star.products, "product_id", "sale_product"),
+            dangling_references(star.sales, "sale_id", "customer_id", star.customers, "customer_id", "sale_customer"),
         ]
     )
 

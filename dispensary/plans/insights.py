@@ -226,14 +226,16 @@ FROM d LEFT JOIN h ON d.date_key = h.date_key
 def promotion_sales_lift(promotions: DataFrame, star: Star) -> DataFrame:
     """Revenue of each promoted product during its campaign against the equally long period before.
 
-    The fact is first reduced to revenue per product, customer region and
-    calendar day -- a table sized by products x regions x days, not by lines --
-    and each promotion then sums the days of its two windows.
+    The fact is first reduced to revenue per customer, product and day, then
+    placed in the customer's region and reduced again to product x region x
+    day -- a table sized by the calendar and the dimensions, not by lines --
+    and each promotion sums the days of its two windows.
     """
-    sales = star.sales.join(star.customers.select("customer_id", "region_id"), "customer_id", "left")
-    daily = sales.groupBy("product_id", "region_id", F.to_date("sale_datetime").alias("day")).agg(
+    per_customer_day = star.sales.groupBy("customer_id", "product_id", F.to_date("sale_datetime").alias("day")).agg(
         F.sum("revenue").alias("r")
     )
+    placed = per_customer_day.join(star.customers.select("customer_id", "region_id"), "customer_id", "left")
+    daily = placed.groupBy("product_id", "region_id", "day").agg(F.sum("r").alias("r"))
     last_day = star.sales.agg(F.max(F.to_date("sale_datetime"))).scalar()
     p = promotions.select(
         "promo_id",

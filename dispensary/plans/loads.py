@@ -48,16 +48,28 @@ def _key_already_stored(batch: DataFrame, stored: DataFrame, key: str) -> bool:
 
 
 def validate(star: Star, wh: Warehouse) -> DataFrame:
-    """All violations of a batch as one table: check, table_name, detail, rows."""
+    """All violations of a batch as one table: check, table_name, detail, rows.
+
+    Keys are checked for repeats within the batch; repeats of stored keys are
+    the refusal test of :func:`load_warehouse`, which avoids re-reading every
+    stored key.  References may point to parents in the batch or already
+    stored.
+    """
+    stored = wh.star()
+    regions = star.regions.unionByName(stored.regions)
+    products = star.products.unionByName(stored.products)
+    customers = star.customers.unionByName(stored.customers)
     nn = quality.check_not_null(star).select(
         F.lit("not_null").alias("check"), "table_name", F.col("column_name").alias("detail"), F.col("null_count").alias("rows")
     )
-    uq = quality.check_unique(star, existing=wh.star()).select(
+    uq = quality.check_unique(star).select(
         F.lit("unique").alias("check"), "table_name", F.concat_ws("=", "key_column", "key_value").alias("detail"),
         F.col("occurrences").alias("rows"),
     )
     fk = (
-        quality.check_foreign_keys(star)
+        quality.dangling_references(star.customers, "customer_id", "region_id", regions, "region_id", "customer_region")
+        .unionByName(quality.dangling_references(star.sales, "sale_id", "product_id", products, "product_id", "sale_product"))
+        .unionByName(quality.dangling_references(star.sales, "sale_id", "customer_id", customers, "customer_id", "sale_customer"))
         .groupBy("edge")
         .agg(F.count(F.lit(1)).alias("rows"))
         .select(F.lit("foreign_key").alias("check"), F.col("edge").alias("table_name"), F.lit("").alias("detail"), "rows")
@@ -65,12 +77,13 @@ def validate(star: Star, wh: Warehouse) -> DataFrame:
     return nn.unionByName(uq).unionByName(fk)
 
 
-def load_warehouse(wh: Warehouse, star: Star) -> DataFrame:
-    """Append the four tables after validating them; report rows written per table.
+def load_warehouse(wh: Warehouse, star: Star, mode: str = "append") -> DataFrame:
+    """Load the four tables after validating them; report rows written per table.
 
     Violations are written to the warehouse's ``violations`` table and the
-    load goes ahead.  If any key of the batch is already stored, nothing is
-    written and every table reports 0.
+    load goes ahead.  In ``append`` mode, if any key of the batch is already
+    stored, nothing is written and every table reports 0.  ``overwrite``
+    replaces the four tables (dimensions first, the fact last).
     """
     spark = wh.spark
     wh.create_if_missing()
@@ -78,6 +91,10 @@ def load_warehouse(wh: Warehouse, star: Star) -> DataFrame:
     batch = Star(**tables)
     violations = validate(batch, wh)
     wh.append_side("violations", violations)
+    if mode == "overwrite":
+        return _report(spark, {table: wh.replace(table, tables[table]) for table in LOAD_ORDER})
+    if mode != "append":
+        raise ValueError(f"unknown load mode {mode!r}")
     stored = wh.star().tables()
     for table in LOAD_ORDER:
         for key in KEY_OF[table]:
@@ -142,3 +159,22 @@ def upsert_customers(wh: Warehouse, updates: DataFrame) -> DataFrame:
     """Merge change messages into the stored customers table in place and return it."""
     wh.replace("customers", history.current_customers(wh.read("customers"), updates))
     return wh.read("customers")
+
+
+def run_pipeline(
+    spark: SparkSession,
+    csv_path: str,
+    warehouse_root: str,
+    products: DataFrame,
+    regions: DataFrame,
+    customers: DataFrame,
+    day_first: bool = False,
+) -> DataFrame:
+    """The whole run from delivered CSV files: create the warehouse, read, build, validate, load.
+
+    Returns the rows each table holds afterwards.
+    """
+    from dispensary.sources.feed import read_feed_csv
+
+    wh = Warehouse(spark, warehouse_root)
+    return warehouse_load_from_feed(wh, read_feed_csv(spark, csv_path), products, regions, customers, day_first)

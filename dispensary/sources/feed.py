@@ -68,6 +68,11 @@ def read_feed_csv(spark: SparkSession, path: str, codes: list[str] = FEED_CODES)
     return raw_feed(numbered, codes)
 
 
+def read_wide_csv(spark: SparkSession, path: str, codes: list[str] = FEED_CODES) -> DataFrame:
+    """Delivered CSV files read by header name into typed columns (see :func:`read_feed_csv`)."""
+    return typed_feed(read_feed_csv(spark, path, codes), codes)
+
+
 def typed_feed(raw: DataFrame, codes: list[str] = FEED_CODES) -> DataFrame:
     """The feed with each quantity cell read as ``decimal(20,9)``; non-numbers become NULL.
 

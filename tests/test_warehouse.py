@@ -94,3 +94,35 @@ def test_defaults_fill_only_absent_columns(spark):
     assert quality.apply_defaults(df, {"country": "Serbia"}).first().country == "Serbia"
     present = spark.createDataFrame([(1, "North", None, "Urban")], model.ddl(model.REGIONS_COLUMNS))
     assert quality.apply_defaults(present, {"country": "Serbia"}).first().country is None
+
+
+def test_csv_to_warehouse_to_report(spark, sf0001):
+    import datetime as dt
+    import os
+
+    from dispensary.plans import reports
+
+    star = read_star(spark, sf0001)
+    folder = tempfile.mkdtemp(prefix="run-")
+    # Invented deliveries for one outlet, one junk hour among them.
+    with open(os.path.join(folder, "2025-01.csv"), "w") as f:
+        f.write("datum,M01AB,M01AE,N02BA,N02BE,N05B,N05C,R03,R06,Year,Month,Hour,Weekday Name\n")
+        for h in range(5):
+            f.write(f"1/2/2025 {h}:00,1,0,0.5,0,0,0,0,2,2025,1,{h},Thursday\n")
+        f.write("n/a,1,1,1,1,1,1,1,1,2025,1,5,Thursday\n")
+    root = tempfile.mkdtemp(prefix="run-") + "/wh"
+    counts = {r.table_name: r.rows_loaded for r in loads.run_pipeline(spark, folder, root, star.products, star.regions, star.customers).collect()}
+    assert counts["sales"] == 15
+    wh = Warehouse(spark, root)
+    assert wh.read_side("quarantine").count() == 1
+    top = reports.top_products(wh.star()).collect()
+    assert {r.product_id for r in top} == {1, 3, 8}
+    assert wh.read("sales").agg(F.min("sale_datetime")).first()[0] == dt.datetime(2025, 1, 2, 0)
+
+
+def test_overwrite_mode_replaces_tables(spark, sf0001):
+    star = read_star(spark, sf0001)
+    wh = _fresh(spark)
+    loads.load_warehouse(wh, star)
+    again = {r.table_name: r.rows_loaded for r in loads.load_warehouse(wh, star, mode="overwrite").collect()}
+    assert again["sales"] == star.sales.count() == wh.read("sales").count()

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -103,19 +103,49 @@ def conform(df: DataFrame, columns: list[tuple[str, str]]) -> DataFrame:
     return df.select([F.col(c).cast(t).alias(c) for c, t in columns])
 
 
-@dataclass(frozen=True)
 class Star:
-    """The warehouse: three dimensions and the sales fact, as lazy DataFrames."""
+    """The warehouse: three dimensions and the sales fact, as lazy DataFrames.
 
-    products: DataFrame
-    regions: DataFrame
-    customers: DataFrame
-    sales: DataFrame
+    Tables may be given directly or by a ``loader`` called with a table name
+    the first time that table is used, so a report touching only the fact
+    never resolves the dimensions.
+    """
+
+    NAMES = ("products", "regions", "customers", "sales")
+
+    def __init__(
+        self,
+        products: DataFrame | None = None,
+        regions: DataFrame | None = None,
+        customers: DataFrame | None = None,
+        sales: DataFrame | None = None,
+        loader: Callable[[str], DataFrame] | None = None,
+    ):
+        self._tables = {"products": products, "regions": regions, "customers": customers, "sales": sales}
+        self._loader = loader
+
+    def _get(self, name: str) -> DataFrame:
+        if self._tables[name] is None:
+            if self._loader is None:
+                raise ValueError(f"the star has no {name} table")
+            self._tables[name] = self._loader(name)
+        return self._tables[name]
+
+    @property
+    def products(self) -> DataFrame:
+        return self._get("products")
+
+    @property
+    def regions(self) -> DataFrame:
+        return self._get("regions")
+
+    @property
+    def customers(self) -> DataFrame:
+        return self._get("customers")
+
+    @property
+    def sales(self) -> DataFrame:
+        return self._get("sales")
 
     def tables(self) -> dict[str, DataFrame]:
-        return {
-            "products": self.products,
-            "regions": self.regions,
-            "customers": self.customers,
-            "sales": self.sales,
-        }
+        return {name: self._get(name) for name in self.NAMES}

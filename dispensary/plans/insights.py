@@ -165,9 +165,14 @@ FROM s WHERE start_hour <= 19 ORDER BY span DESC, start_hour LIMIT 1
 
 
 def pair_basket_share(star: Star) -> DataFrame:
-    """For each pair of known products, the baskets (customer, day) holding both and their share of all baskets."""
-    baskets = star.sales.select("customer_id", F.to_date("sale_datetime").alias("day"), "product_id")
-    held = baskets.join(star.products.select("product_id"), "product_id", "left_semi").distinct()
+    """For each pair of known products, the baskets (customer, day) holding both and their share of all baskets.
+
+    The fact is reduced once to the distinct products of each basket; the pair
+    self-join and the count of all baskets both read that table, so a basket
+    contributes at most one row per product however many lines it has.
+    """
+    contents = star.sales.select("customer_id", F.to_date("sale_datetime").alias("day"), "product_id").distinct()
+    held = contents.join(star.products.select("product_id"), "product_id", "left_semi")
     a, b = held.alias("a"), held.alias("b")
     pairs = a.join(
         b,
@@ -178,7 +183,7 @@ def pair_basket_share(star: Star) -> DataFrame:
     counted = pairs.groupBy(
         F.col("a.product_id").alias("product_a_id"), F.col("b.product_id").alias("product_b_id")
     ).agg(F.count(F.lit(1)).alias("baskets"))
-    all_baskets = baskets.select("customer_id", "day").distinct().agg(F.count(F.lit(1))).scalar()
+    all_baskets = contents.select("customer_id", "day").distinct().agg(F.count(F.lit(1))).scalar()
     return counted.select("product_a_id", "product_b_id", "baskets", pct_round(F.col("baskets"), all_baskets).alias("basket_pct"))
 
 

@@ -38,8 +38,10 @@ def raw_feed(df: DataFrame, codes: list[str] = FEED_CODES) -> DataFrame:
 
 
 def read_feed_table(spark: SparkSession, path: str, codes: list[str] = FEED_CODES) -> DataFrame:
-    """A stored feed table (Parquet) with quantity cells as text."""
-    return raw_feed(spark.read.parquet(path), codes)
+    """A stored feed table (Parquet) with quantity cells as text, read with the feed's declared schema."""
+    columns = [*LINE_COLUMNS, ("datum", "string"), *[(c, "string") for c in codes], *CALENDAR_COLUMNS]
+    schema = ", ".join(f"{c} {t}" for c, t in columns)
+    return raw_feed(spark.read.schema(schema).parquet(path), codes)
 
 
 def read_feed_csv(spark: SparkSession, path: str, codes: list[str] = FEED_CODES) -> DataFrame:

@@ -16,24 +16,26 @@ STORED_NAMES = {
 }
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """A Parquet table ``<folder>/<name>.parquet`` (a file or a folder of files)."""
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+def read_table(spark: SparkSession, folder: str, name: str, columns: list[tuple[str, str]] | None = None) -> DataFrame:
+    """A Parquet table ``<folder>/<name>.parquet`` (a file or a folder of files).
+
+    With ``columns``, the declared schema is given to the reader, so no file
+    footers are read to infer it -- with thousands of files that inference is
+    a job of its own -- and columns bind by name.
+    """
+    reader = spark.read.schema(model.ddl(columns)) if columns else spark.read
+    df = reader.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    return model.conform(df, columns) if columns else df
 
 
 def read_star(spark: SparkSession, folder: str) -> Star:
-    """The four warehouse tables of a folder, each conformed to its schema by name."""
-    return Star(
-        products=model.conform(read_table(spark, folder, "products"), model.PRODUCTS_COLUMNS),
-        regions=model.conform(read_table(spark, folder, "regions"), model.REGIONS_COLUMNS),
-        customers=model.conform(read_table(spark, folder, "customers"), model.CUSTOMERS_COLUMNS),
-        sales=model.conform(read_table(spark, folder, "sales_fact"), model.SALES_COLUMNS),
-    )
+    """The four warehouse tables of a folder, each read with its declared schema when first used."""
+    return Star(loader=lambda name: read_table(spark, folder, STORED_NAMES[name], model.TABLE_COLUMNS[name]))
 
 
 def read_customer_updates(spark: SparkSession, folder: str) -> DataFrame:
-    return model.conform(read_table(spark, folder, "customer_updates"), model.CUSTOMER_UPDATES_COLUMNS)
+    return read_table(spark, folder, "customer_updates", model.CUSTOMER_UPDATES_COLUMNS)
 
 
 def read_promotions(spark: SparkSession, folder: str) -> DataFrame:
-    return model.conform(read_table(spark, folder, "promotions"), model.PROMOTIONS_COLUMNS)
+    return read_table(spark, folder, "promotions", model.PROMOTIONS_COLUMNS)

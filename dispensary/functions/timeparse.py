@@ -4,9 +4,10 @@ The feed writes hours as ``M/d/yyyy H:mm``, some lines as ISO
 ``yyyy-MM-dd HH:mm:ss``, some with seconds, and a few as junk.  Formats are
 tried in a fixed order and the first that yields a valid calendar time wins:
 ISO, then the preferred numeric order, then the other order, each with
-seconds, minutes or the date alone.  Parsing is done with regular expressions
-and ``try_make_timestamp_ntz``, so it is vectorised, needs no time zone and
-turns every invalid value into NULL.
+seconds, minutes or the date alone.  Parsing is done with one
+regular-expression match per layout, one split into numeric parts and
+``try_make_timestamp_ntz``, so it is vectorised, needs no time zone and turns
+every invalid value into NULL.
 """
 
 from __future__ import annotations
@@ -20,9 +21,8 @@ ISO_PATTERN = r"^(\d{4})-(\d{1,2})-(\d{1,2})(?: (\d{1,2}):(\d{2})(?::(\d{2}))?)?
 SLASH_PATTERN = r"^(\d{1,2})/(\d{1,2})/(\d{4})(?: (\d{1,2}):(\d{2})(?::(\d{2}))?)?$"
 
 
-def _group(s: Column, pattern: str, idx: int, default: int | None = None) -> Column:
-    g = F.regexp_extract(s, pattern, idx)
-    value = F.when(g != "", g.cast("int"))
+def _part(parts: Column, idx: int, default: int | None = None) -> Column:
+    value = F.try_element_at(parts, F.lit(idx)).try_cast("int")
     return F.coalesce(value, F.lit(default)) if default is not None else value
 
 
@@ -34,25 +34,20 @@ def parse_datetime(text: Column, day_first: bool) -> Column:
     """Whole-second ``timestamp_ntz`` of a mixed-format date-time string.
 
     Surrounding blanks are ignored; a date alone means midnight; anything else,
-    blank or NULL gives NULL.
+    blank or NULL gives NULL.  Each value is matched against the two layouts
+    and split once into its numeric parts; invalid calendar values give NULL.
     """
     s = F.trim(text)
-    iso = _make(
-        _group(s, ISO_PATTERN, 1),
-        _group(s, ISO_PATTERN, 2),
-        _group(s, ISO_PATTERN, 3),
-        _group(s, ISO_PATTERN, 4, 0),
-        _group(s, ISO_PATTERN, 5, 0),
-        _group(s, ISO_PATTERN, 6, 0),
+    parts = F.split(s, "[-/: ]")
+    iso = F.when(
+        s.rlike(ISO_PATTERN),
+        _make(_part(parts, 1), _part(parts, 2), _part(parts, 3), _part(parts, 4, 0), _part(parts, 5, 0), _part(parts, 6, 0)),
     )
-    first = _group(s, SLASH_PATTERN, 1)
-    second = _group(s, SLASH_PATTERN, 2)
-    year = _group(s, SLASH_PATTERN, 3)
-    hh = _group(s, SLASH_PATTERN, 4, 0)
-    mi = _group(s, SLASH_PATTERN, 5, 0)
-    ss = _group(s, SLASH_PATTERN, 6, 0)
-    month_first = _make(year, first, second, hh, mi, ss)
-    day_first_ts = _make(year, second, first, hh, mi, ss)
+    first, second, year = _part(parts, 1), _part(parts, 2), _part(parts, 3)
+    hh, mi, ss = _part(parts, 4, 0), _part(parts, 5, 0), _part(parts, 6, 0)
+    slash = s.rlike(SLASH_PATTERN)
+    month_first = F.when(slash, _make(year, first, second, hh, mi, ss))
+    day_first_ts = F.when(slash, _make(year, second, first, hh, mi, ss))
     preferred, other = (day_first_ts, month_first) if day_first else (month_first, day_first_ts)
     return F.coalesce(iso, preferred, other)
 

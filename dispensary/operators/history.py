@@ -3,15 +3,19 @@
 Change messages carry only the columns that changed (NULL means unchanged)
 and are applied per customer in order of ``changed_at`` then ``update_id``.
 Repeated messages (same ``update_id``) are copies and apply once; messages
-for customers the dimension does not hold are ignored.  All work is keyed by
-customer, so it spreads over customers; a customer's own history is small.
+for customers the dimension does not hold are ignored.  Histories are
+ordered globally (customer, then time) and processed over range partitions,
+so one customer with a large share of the messages or sales is still spread
+over many tasks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dispensary.operators.numbering import carry_forward, consecutive_ids
+
 TRACKED = ["customer_name", "customer_type", "region_id"]
 
 
@@ -25,6 +29,10 @@ def customer_history(customers: DataFrame, updates: DataFrame) -> DataFrame:
 
     Version 1 is the stored row (valid_from NULL); each applied message makes
     the next version, carrying forward the last non-NULL value of each column.
+    Versions are numbered over one global order (customer, then time), values
+    are carried forward with a distributed running maximum, and the next
+    version's start is found by joining on the consecutive position, so no
+    customer's history is ever sorted in a single task.
     """
     base = customers.select(
         "customer_id", F.lit(None).cast("timestamp_ntz").alias("changed_at"), F.lit(None).cast("bigint").alias("update_id"),
@@ -33,15 +41,22 @@ def customer_history(customers: DataFrame, updates: DataFrame) -> DataFrame:
     changes = known_updates(customers, updates).select(
         "customer_id", "changed_at", "update_id", *TRACKED, F.lit(1).alias("__step")
     )
-    events = base.unionByName(changes)
-    order = Window.partitionBy("customer_id").orderBy("__step", "changed_at", "update_id")
-    running = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return events.select(
+    order = ["customer_id", "__step", "changed_at", "update_id"]
+    events = consecutive_ids(base.unionByName(changes), order, out="__seq")
+    carried = carry_forward(events, order, "customer_id", TRACKED)
+    first = carried.groupBy("customer_id").agg(F.min("__seq").alias("__first"))
+    following = carried.select(
+        F.col("customer_id").alias("__c"), (F.col("__seq") - 1).alias("__seq"), F.col("changed_at").alias("valid_to")
+    )
+    nxt = carried.join(
+        following, (carried["__seq"] == following["__seq"]) & (carried["customer_id"] == following["__c"]), "left"
+    ).drop(following["__seq"])
+    return nxt.join(first, "customer_id").select(
         "customer_id",
-        F.row_number().over(order).cast("int").alias("version"),
+        (F.col("__seq") - F.col("__first") + 1).cast("int").alias("version"),
         F.col("changed_at").alias("valid_from"),
-        F.lead("changed_at").over(order).alias("valid_to"),
-        *[F.last(c, ignorenulls=True).over(running).alias(c) for c in TRACKED],
+        "valid_to",
+        *TRACKED,
     )
 
 
@@ -61,44 +76,56 @@ def current_customers(customers: DataFrame, updates: DataFrame) -> DataFrame:
     )
 
 
-def region_intervals(customers: DataFrame, updates: DataFrame) -> DataFrame:
-    """customer_id, valid_from, valid_to, region_id: the customer's region over time.
-
-    Before the first region change the stored region holds (valid_from NULL);
-    at one instant the message with the higher update_id wins.
-    """
-    changes = (
-        known_updates(customers, updates)
-        .where(F.col("region_id").isNotNull())
-        .groupBy("customer_id", "changed_at")
-        .agg(F.max(F.struct("update_id", "region_id")).alias("m"))
-        .select("customer_id", F.col("changed_at").alias("valid_from"), F.col("m.region_id").alias("region_id"))
-    )
-    w = Window.partitionBy("customer_id").orderBy("valid_from")
-    timed = changes.withColumn("valid_to", F.lead("valid_from").over(w))
-    first = changes.groupBy("customer_id").agg(F.min("valid_from").alias("valid_to"))
-    initial = customers.join(first, "customer_id", "left").select(
-        "customer_id", F.lit(None).cast("timestamp_ntz").alias("valid_from"), "valid_to", "region_id"
-    )
-    return initial.unionByName(timed.select("customer_id", "valid_from", "valid_to", "region_id"))
-
-
 def region_revenue_point_in_time(sales: DataFrame, customers: DataFrame, updates: DataFrame, regions: DataFrame) -> DataFrame:
     """Revenue and distinct sales per region, using each customer's region at the time of the sale.
 
-    The fact is reduced to one row per customer and sale time first, so the
-    interval join sees customer-hours, not lines, and a hot customer is no
-    hot key.
+    An as-of lookup without a range join: the fact, reduced to one row per
+    customer and sale time, is merged into one time line per customer with
+    the stored region (first) and every region change; a distributed running
+    maximum carries the latest region forward to each sale.  A change at the
+    same instant as a sale applies to it; at one instant the higher update id
+    wins.  Neither a hot customer nor a customer with many changes makes a
+    large join or a single-task sort.
     """
     per = sales.groupBy("customer_id", "sale_datetime").agg(
         F.sum("revenue").alias("r"), F.count_distinct("sale_id").alias("n")
     )
-    iv = region_intervals(customers, updates)
-    ts = F.col("sale_datetime")
-    inside = (F.col("valid_from").isNull() | (F.col("valid_from") <= ts)) & (F.col("valid_to").isNull() | (ts < F.col("valid_to")))
-    placed = per.join(iv, "customer_id").where(inside)
+    stored = customers.select(
+        "customer_id",
+        F.lit(None).cast("timestamp_ntz").alias("t"),
+        F.lit(0).alias("__kind"),
+        F.lit(None).cast("bigint").alias("__uid"),
+        "region_id",
+        F.lit(None).cast("decimal(38,2)").alias("r"),
+        F.lit(None).cast("bigint").alias("n"),
+    )
+    moves = (
+        known_updates(customers, updates)
+        .where(F.col("region_id").isNotNull())
+        .select(
+            "customer_id",
+            F.col("changed_at").alias("t"),
+            F.lit(1).alias("__kind"),
+            F.col("update_id").alias("__uid"),
+            "region_id",
+            F.lit(None).cast("decimal(38,2)").alias("r"),
+            F.lit(None).cast("bigint").alias("n"),
+        )
+    )
+    sold = per.select(
+        "customer_id",
+        F.col("sale_datetime").alias("t"),
+        F.lit(2).alias("__kind"),
+        F.lit(None).cast("bigint").alias("__uid"),
+        F.lit(None).cast("bigint").alias("region_id"),
+        F.col("r").cast("decimal(38,2)").alias("r"),
+        "n",
+    )
+    timeline = stored.unionByName(moves).unionByName(sold)
+    placed = carry_forward(timeline, ["customer_id", "t", "__kind", "__uid"], "customer_id", ["region_id"])
     return (
-        placed.join(regions.select("region_id", "region_name"), "region_id")
+        placed.where(F.col("__kind") == 2)
+        .join(regions.select("region_id", "region_name"), "region_id")
         .groupBy("region_name")
         .agg(F.sum("r").cast("double").alias("revenue"), F.sum("n").cast("bigint").alias("transactions"))
     )

@@ -16,10 +16,10 @@ its broadcast size is bounded by the partition count, not by the data.
 The local values and the partition totals are two branches over the range
 exchange, and they must see the same partition boundaries.  Spark draws range
 boundaries from a sample seeded per exchange, so two plannings of the
-exchange can disagree; the range-partitioned rows are therefore written once
-as a reliable checkpoint in the shared checkpoint folder, and both branches
-read that one copy.  The checkpoint also cuts the lineage, so a lost executor
-re-reads it instead of re-sampling.
+exchange can disagree; the range-partitioned rows, tagged with their
+partition, are therefore written once as a Parquet table in the shared
+checkpoint folder, and both branches read that one copy.  The written table
+also cuts the lineage, so a lost executor re-reads it instead of re-sampling.
 """
 
 from __future__ import annotations
@@ -46,14 +46,18 @@ def _ranged(df: DataFrame, n: int, keys: list[Column]) -> DataFrame:
 
 
 def _materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` once as a reliable checkpoint and return the copy (computed once, read by all branches)."""
-    from pyspark import StorageLevel
+    """Write ``df`` once as a Parquet table in the shared folder and read it back.
 
-    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        return kept.checkpoint(eager=True)
-    finally:
-        kept.unpersist()
+    One job computes and writes the rows; every later branch reads the same
+    copy, and the lineage is cut there, so a lost executor re-reads files
+    instead of re-sampling range boundaries.
+    """
+    from dispensary.session import fresh_folder
+
+    spark = df.sparkSession
+    path = fresh_folder(spark, "stage")
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def consecutive_ids(
@@ -156,3 +160,43 @@ def running_max_before(
     # One row per range partition: bounded by the partition count.
     joined = local.join(F.broadcast(offsets), "__part")
     return joined.withColumn(out, F.greatest(F.col("__local"), F.col("__off"))).drop("__part", "__local", "__off")
+
+
+def carry_forward(
+    df: DataFrame,
+    order: list,
+    group: str,
+    values: list[str],
+    id_out: str = "__pos",
+    partitions: int | None = None,
+) -> DataFrame:
+    """For each row, the latest non-NULL value of each column in ``values`` among rows of its ``group`` up to it.
+
+    Rows are ordered by ``order``, whose first column must be ``group``.  This
+    is an as-of lookup done as a running maximum over one global order, so a
+    group holding a large share of all rows is still spread over many range
+    partitions instead of being sorted in one task.  Adds ``id_out``, the
+    row's position in the order (increasing, not gapless), and replaces each
+    value column by its carried-forward value.
+    """
+    n = _partitions(df, partitions)
+    keys = _sort_cols(order)
+    ranged = _materialize(
+        _ranged(df, n, keys)
+        .sortWithinPartitions(*keys)
+        .withColumn(id_out, F.monotonically_increasing_id())
+        .withColumn("__part", F.shiftright(F.col(id_out), LOCAL_BITS))
+    )
+    tags = {v: F.when(F.col(v).isNotNull(), F.struct(F.col(id_out).alias("p"), F.col(group).alias("g"), F.col(v).alias("v"))) for v in values}
+    upto = Window.partitionBy("__part").orderBy(id_out).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = ranged.select("*", *[F.max(t).over(upto).alias(f"__l_{v}") for v, t in tags.items()])
+    last = ranged.groupBy("__part").agg(*[F.max(t).alias(f"__t_{v}") for v, t in tags.items()])
+    before = Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = last.select("__part", *[F.max(f"__t_{v}").over(before).alias(f"__o_{v}") for v in values])
+    # One row per range partition: bounded by the partition count.
+    joined = local.join(F.broadcast(offsets), "__part")
+    out = joined
+    for v in values:
+        latest = F.coalesce(F.col(f"__l_{v}"), F.col(f"__o_{v}"))
+        out = out.withColumn(v, F.when(latest["g"].eqNullSafe(F.col(group)), latest["v"]))
+    return out.drop("__part", *[f"__l_{v}" for v in values], *[f"__o_{v}" for v in values])

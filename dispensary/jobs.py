@@ -10,7 +10,6 @@ sub-folder of the session's shared checkpoint folder.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from dispensary import model
 from dispensary.operators import approx, history, quality, transform

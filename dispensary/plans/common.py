@@ -26,9 +26,3 @@ def per_customer(sales: DataFrame) -> DataFrame:
         F.sum("quantity").alias("units"),
     )
 
-
-def with_region(customer_agg: DataFrame, customers: DataFrame, regions: DataFrame) -> DataFrame:
-    """Attach each customer's region through ``customers.region_id``; unmatched customers drop out."""
-    c = customers.select("customer_id", "region_id")
-    r = regions.select("region_id", "region_name", "zone")
-    return customer_agg.join(c, "customer_id").join(r, "region_id")

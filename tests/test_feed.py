@@ -85,7 +85,7 @@ def test_csv_columns_bind_by_header_name(spark):
     assert typed[1].m01ab is None and typed[0].weekday_name == "Thursday"
 
 
-def test_reference_sample_rows(spark):
+def test_one_feed_hour_gives_three_priced_lines(spark):
     products = spark.createDataFrame(
         [(1, "M01AB", "A", "Pain Relief", "NSAIDs", Decimal("12.50")), (2, "M01AE", "B", "Pain Relief", "NSAIDs", Decimal("15.75")),
          (3, "N02BA", "C", "Pain Relief", "Analgesics", Decimal("8.20")), (4, "N02BE", "D", "Pain Relief", "Analgesics", Decimal("6.50"))],

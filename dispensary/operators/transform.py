@@ -165,15 +165,23 @@ def first_deliveries(feed: DataFrame) -> DataFrame:
     return first.select("feed_file", "line_no", "__first.*")
 
 
-def draw_customers(lines: DataFrame, customers: DataFrame, seed: int = CUSTOMER_SEED) -> DataFrame:
+def numbered_customers(customers: DataFrame) -> DataFrame:
+    """customer_id and its ordinal ``__ord`` = 0..C-1 in id order, staged once for repeated draws."""
+    return consecutive_ids(customers.select("customer_id"), ["customer_id"], out="__ord", start=0)
+
+
+def draw_customers(
+    lines: DataFrame, customers: DataFrame, seed: int = CUSTOMER_SEED, numbered: DataFrame | None = None
+) -> DataFrame:
     """Give each (feed_file, line_no, product_code) an existing customer, the same on every run.
 
     Customers are numbered 0..C-1 in id order; a line's ordinal is a seeded
     hash modulo C, joined back to the numbered customers.  The join key is a
-    hash, so no customer becomes a hot key.
+    hash, so no customer becomes a hot key.  Pass ``numbered`` (from
+    :func:`numbered_customers`) to reuse one numbering across many batches.
     """
-    numbered = consecutive_ids(customers.select("customer_id"), ["customer_id"], out="__ord", start=0)
-    count = customers.agg(F.count(F.lit(1)).alias("n")).scalar()
+    numbered = numbered if numbered is not None else numbered_customers(customers)
+    count = numbered.agg(F.count(F.lit(1)).alias("n")).scalar()
     draw = uniform_int(count, seed, "feed_customer", F.col("feed_file"), F.col("line_no"), F.col("product_code"))
     return lines.withColumn("__ord", draw).join(numbered, "__ord").drop("__ord")
 

@@ -63,16 +63,21 @@ def stream_feed_ingest(
         spark, f"{root}/quarantine", "feed_file string, line_no bigint, arrived_at timestamp_ntz, datum string, reason string"
     )
 
+    # The customer dimension is static for the run: number it once for every batch's draws.
+    numbered = transform.numbered_customers(customers)
+
     def process(batch: DataFrame, batch_id: int) -> None:
         fresh = _new_lines(batch, ledger, batch_id).persist()
         try:
             quarantine.write(batch_id, quality.quarantine_lines(fresh, day_first).where(F.col("reason") == "bad_datum"))
             top = fact.read(before=batch_id).agg(F.max("sale_id")).first()[0] or 0
-            lines = transform.draw_customers(transform.feed_sale_lines(fresh, products, day_first), customers)
-            numbered = consecutive_ids(
+            lines = transform.draw_customers(
+                transform.feed_sale_lines(fresh, products, day_first), customers, numbered=numbered
+            )
+            with_ids = consecutive_ids(
                 lines, ["sale_datetime", "product_id", "feed_file", "line_no"], out="sale_id", start=top + 1
             )
-            fact.write(batch_id, model.conform(numbered, model.SALES_COLUMNS))
+            fact.write(batch_id, model.conform(with_ids, model.SALES_COLUMNS))
             ledger.write(batch_id, fresh.select(*LINE_KEYS))
         finally:
             fresh.unpersist()

@@ -441,3 +441,9 @@ def therapeutic_class_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     from dispensary.plans import corrections
 
     return corrections.therapeutic_class_mix(read_star(spark, tables_dir))
+
+
+def repaired_month_over_month_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from dispensary.plans import corrections
+
+    return corrections.repaired_month_over_month_growth(read_star(spark, tables_dir))

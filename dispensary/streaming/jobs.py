@@ -22,6 +22,18 @@ from dispensary.streaming.state import BatchLog, VersionedTable, run_stream
 FEED_SCHEMA = model.ddl(FEED_COLUMNS)
 SALES_SCHEMA = model.ddl(model.SALES_COLUMNS)
 LINE_KEYS = ["feed_file", "line_no"]
+# The ledger of loaded lines is partitioned by a hash bucket of the file name, so a batch
+# reads only the buckets of the files it holds instead of the whole history.
+LEDGER_BUCKETS = 16
+LEDGER_SCHEMA = "feed_file string, line_no bigint, bucket int"
+
+
+def _ledger(spark: SparkSession, root: str) -> BatchLog:
+    return BatchLog(spark, f"{root}/ledger", LEDGER_SCHEMA, partition_by=["bucket"])
+
+
+def _bucket() -> F.Column:
+    return F.pmod(F.xxhash64(F.col("feed_file")), F.lit(LEDGER_BUCKETS)).cast("int")
 
 
 def feed_stream(spark: SparkSession, source: str, max_files: int = 1) -> DataFrame:
@@ -35,9 +47,21 @@ def fact_stream(spark: SparkSession, source: str, max_files: int = 1) -> DataFra
 
 
 def _new_lines(batch: DataFrame, ledger: BatchLog, batch_id: int) -> DataFrame:
-    """The batch's lines (earliest copy of each) that no earlier batch loaded."""
-    first = transform.first_deliveries(batch)
-    return first.join(ledger.read(before=batch_id), LINE_KEYS, "left_anti")
+    """The batch's lines (earliest copy of each) that no earlier batch loaded.
+
+    Only the ledger buckets of this batch's files are read: the semi join on
+    the bucket lets Spark prune the other ledger partitions.
+    """
+    first = transform.first_deliveries(batch).withColumn("bucket", _bucket())
+    buckets = first.select("bucket").distinct()
+    seen = ledger.read(before=batch_id).join(buckets, "bucket", "left_semi")
+    return first.join(seen, ["bucket", *LINE_KEYS], "left_anti").drop("bucket")
+
+
+def _record(ledger: BatchLog, batch_id: int, fresh: DataFrame) -> None:
+    """Record the batch's loaded lines, one file per ledger bucket."""
+    keys = fresh.select(*LINE_KEYS, _bucket().alias("bucket"))
+    ledger.write(batch_id, keys.repartition(LEDGER_BUCKETS, "bucket"))
 
 
 # ------------------------------------------------------------ feed ingest
@@ -58,7 +82,7 @@ def stream_feed_ingest(
     """
     root = state_dir.rstrip("/")
     fact = BatchLog(spark, f"{root}/fact", SALES_SCHEMA, partition_by=["year", "month"])
-    ledger = BatchLog(spark, f"{root}/ledger", "feed_file string, line_no bigint")
+    ledger = _ledger(spark, root)
     quarantine = BatchLog(
         spark, f"{root}/quarantine", "feed_file string, line_no bigint, arrived_at timestamp_ntz, datum string, reason string"
     )
@@ -78,7 +102,7 @@ def stream_feed_ingest(
                 lines, ["sale_datetime", "product_id", "feed_file", "line_no"], out="sale_id", start=top + 1
             )
             fact.write(batch_id, model.conform(with_ids, model.SALES_COLUMNS))
-            ledger.write(batch_id, fresh.select(*LINE_KEYS))
+            _record(ledger, batch_id, fresh)
         finally:
             fresh.unpersist()
 
@@ -96,7 +120,7 @@ def stream_kpi_summary(
     the catalog, not by the stream.
     """
     root = state_dir.rstrip("/")
-    ledger = BatchLog(spark, f"{root}/ledger", "feed_file string, line_no bigint")
+    ledger = _ledger(spark, root)
     state = VersionedTable(spark, f"{root}/per_product", "product_code string, revenue decimal(38,2), lines bigint")
 
     def process(batch: DataFrame, batch_id: int) -> None:
@@ -111,7 +135,7 @@ def stream_kpi_summary(
                 .agg(F.sum("revenue").cast("decimal(38,2)").alias("revenue"), F.sum("lines").cast("bigint").alias("lines"))
             )
             state.write(batch_id, merged)
-            ledger.write(batch_id, fresh.select(*LINE_KEYS))
+            _record(ledger, batch_id, fresh)
         finally:
             fresh.unpersist()
 
@@ -148,7 +172,7 @@ def stream_hourly_revenue(
     state only holds hours still inside the lateness window.
     """
     root = state_dir.rstrip("/")
-    ledger = BatchLog(spark, f"{root}/ledger", "feed_file string, line_no bigint")
+    ledger = _ledger(spark, root)
     schema = "hour_start timestamp_ntz, product_code string, units decimal(38,9), revenue decimal(38,2), lines bigint"
     open_hours = VersionedTable(spark, f"{root}/open", schema)
     clock = VersionedTable(spark, f"{root}/clock", "latest_arrival timestamp_ntz")
@@ -186,7 +210,7 @@ def stream_hourly_revenue(
             open_hours.write(batch_id, merged.where(~(deadline < latest) | latest.isNull()))
             clock.write(batch_id, now)
             now.unpersist()
-            ledger.write(batch_id, fresh.select(*LINE_KEYS))
+            _record(ledger, batch_id, fresh)
         finally:
             fresh.unpersist()
 

@@ -9,6 +9,7 @@ would silently duplicate a stored row.
 from __future__ import annotations
 
 import logging
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -129,6 +130,20 @@ def warehouse_load_from_feed(
     return _report(wh.spark, counts)
 
 
+def recover_loads(wh: Warehouse) -> None:
+    """Finish publishing loads whose lines were recorded but whose files are still staged."""
+    staged = wh.staged_loads()
+    if not staged or not wh.exists("loaded_lines"):
+        return
+    committed = {
+        r.load_id
+        for r in wh.read_side("loaded_lines").where(F.col("load_id").isin(staged)).select("load_id").distinct().collect()
+    }
+    for load_id in staged:
+        if load_id in committed:
+            wh.publish("sales", load_id)
+
+
 def append_feed_to_fact(
     wh: Warehouse, feed: DataFrame, products: DataFrame, customers: DataFrame, day_first: bool = False
 ) -> DataFrame:
@@ -137,15 +152,24 @@ def append_feed_to_fact(
     Lines already recorded in ``loaded_lines`` are skipped, so running again
     over the same feed appends nothing.  New ids continue after the stored
     maximum, in order of time, product, file and line.
+
+    The load survives a failure at any point: the new fact rows are first
+    written to a staging folder, then the loaded lines are recorded with the
+    load's id (the commit point), then the staged files are moved into the
+    fact.  A run that finds a recorded but unpublished load finishes moving
+    it before doing anything else; a load that failed before its lines were
+    recorded is not part of the fact and its lines are loaded again.
     """
+    recover_loads(wh)
+    load_id = uuid.uuid4().hex
     top = wh.read("sales").agg(F.max("sale_id")).first()[0] or 0
-    seen = wh.read_side("loaded_lines") if wh.exists("loaded_lines") else None
+    seen = wh.read_side("loaded_lines").select("feed_file", "line_no") if wh.exists("loaded_lines") else None
     fresh = feed if seen is None else feed.join(seen, ["feed_file", "line_no"], "left_anti")
     lines = transform.draw_customers(transform.feed_sale_lines(fresh, products, day_first), customers)
     numbered = consecutive_ids(lines, ["sale_datetime", "product_id", "feed_file", "line_no"], out="sale_id", start=top + 1)
-    batch = model.conform(numbered, model.SALES_COLUMNS).checkpoint()
-    wh.append("sales", batch)
-    wh.append_side("loaded_lines", fresh.select("feed_file", "line_no").distinct())
+    wh.stage("sales", model.conform(numbered, model.SALES_COLUMNS), load_id)
+    wh.append_side("loaded_lines", fresh.select("feed_file", "line_no").distinct().withColumn("load_id", F.lit(load_id)))
+    wh.publish("sales", load_id)
     return wh.read("sales").where(F.col("sale_id") > F.lit(top))
 
 

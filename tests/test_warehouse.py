@@ -126,3 +126,27 @@ def test_overwrite_mode_replaces_tables(spark, sf0001):
     loads.load_warehouse(wh, star)
     again = {r.table_name: r.rows_loaded for r in loads.load_warehouse(wh, star, mode="overwrite").collect()}
     assert again["sales"] == star.sales.count() == wh.read("sales").count()
+
+
+def test_append_survives_failure_after_commit(spark, sf0001, monkeypatch):
+    star = read_star(spark, sf0001)
+    feed = spark.read.parquet(f"{sf0001}/hourly_feed.parquet")
+    wh = _fresh(spark)
+    wh.append("sales", star.sales)
+
+    def fail(self, table, load_id):
+        raise RuntimeError("simulated loss after the lines were recorded")
+
+    monkeypatch.setattr(Warehouse, "publish", fail)
+    try:
+        loads.append_feed_to_fact(wh, feed, star.products, star.customers)
+    except RuntimeError:
+        pass
+    monkeypatch.undo()
+    assert wh.read("sales").count() == star.sales.count()
+    # The next run publishes the recorded load and appends nothing new.
+    assert loads.append_feed_to_fact(wh, feed, star.products, star.customers).count() == 0
+    fresh_wh = _fresh(spark)
+    fresh_wh.append("sales", star.sales)
+    expected = loads.append_feed_to_fact(fresh_wh, feed, star.products, star.customers).count()
+    assert wh.read("sales").count() == star.sales.count() + expected

@@ -42,8 +42,9 @@ def heavy_customers(sales: DataFrame, share: float = 0.01) -> DataFrame:
 
     Counts come from a hash aggregate whose partial counts are combined on the
     map side, so the result is exact at the cost of one small shuffle of
-    per-partition counts; the threshold is a scalar subquery on the row count.
+    per-partition counts; the threshold is a scalar subquery summing those
+    counts, so the fact is scanned once.
     """
     counts = sales.groupBy("customer_id").agg(F.count(F.lit(1)).alias("lines"))
-    total = sales.agg(F.count(F.lit(1)).alias("n")).scalar()
+    total = counts.agg(F.sum("lines").alias("n")).scalar()
     return counts.where(F.col("lines") > total * F.lit(float(share)))

@@ -447,3 +447,9 @@ def repaired_month_over_month_growth(spark: SparkSession, tables_dir: str) -> Da
     from dispensary.plans import corrections
 
     return corrections.repaired_month_over_month_growth(read_star(spark, tables_dir))
+
+
+def late_line_impact_by_product(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from dispensary.plans import corrections
+
+    return corrections.late_line_impact_by_product(read_star(spark, tables_dir), delay_days=30)

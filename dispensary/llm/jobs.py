@@ -9,7 +9,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dispensary.llm import curriculum, line_dedup, near_copies, packing, quality_model
+from dispensary.llm import (
+    archives,
+    curriculum,
+    extraction,
+    likeness,
+    line_dedup,
+    near_copies,
+    ngram_model,
+    packing,
+    quality_model,
+    quality_rules,
+)
+from dispensary.session import fresh_folder
 
 
 def read_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -60,3 +72,45 @@ def near_copy_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"),
         F.col("component").alias("component_id"),
     )
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write all pages to web archives and read every record back."""
+    folder = fresh_folder(spark, "archives")
+    archives.write_archives(read_pages(spark, tables_dir), folder)
+    records = archives.read_archives(spark, folder, payloads=False).where("record_type != 'gap'")
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def rule_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Text statistics of each document, and whether readable rules learned from labels keep it."""
+    labels = spark.read.parquet(f"{tables_dir}/labels.parquet").select("doc_id", "quality")
+    judged = quality_rules.judge(read_documents(spark, tables_dir).select("doc_id", "text"), labels)
+    return judged.select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"
+    )
+
+
+def document_likeness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's fingerprint, and how alike it is to an edited version and to the next document."""
+    compared = likeness.compare_with_next(read_documents(spark, tables_dir).select("doc_id", "text"))
+    return compared.withColumns({c: F.lower(F.hex(c)) for c in ("fingerprint", "edited_fingerprint")})
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    texts = extraction.extract(read_pages(spark, tables_dir))
+    return texts.select("page_id", "url", "text", F.char_length("text").cast("bigint").alias("n_chars"))
+
+
+def language_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How probable each document is under a model of four fifths of the corpus.
+
+    Held out are the documents whose id, as text, has a CRC-32 that leaves 1 when divided by 5.
+    """
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 1
+    docs = read_documents(spark, tables_dir).select("doc_id", "text")
+    scored = ngram_model.score_texts(docs, ~held_out)
+    return scored.select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )

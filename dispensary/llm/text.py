@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import string
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -30,3 +31,29 @@ def ascii_lower(text: Column) -> Column:
 def words_of(text: str | None) -> list[bytes]:
     """The lower-cased words of a text as UTF-8; none for a missing text."""
     return (text or "").encode("utf-8", "surrogatepass").translate(LOWER).split()
+
+
+ODD = np.uint64(0x9E3779B97F4A7C15)
+
+
+def mixed(x: np.ndarray) -> np.ndarray:
+    """Spread each 64-bit number over all its bits."""
+    x = (x ^ (x >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9)
+    return x ^ (x >> np.uint64(29))
+
+
+def word_hashes(text: str) -> np.ndarray:
+    """64-bit hashes of a text's lower-cased words, computed on its bytes at once."""
+    raw = np.frombuffer(text.encode("utf-8", "surrogatepass").translate(LOWER), dtype=np.uint8)
+    inside = np.concatenate(([False], (raw != 32) & ((raw < 9) | (raw > 13)), [False]))
+    edges = np.flatnonzero(inside[1:] != inside[:-1])
+    starts, ends = edges[::2], edges[1::2]
+    if not len(starts):
+        return np.empty(0, np.uint64)
+    # A word's hash is a sum over its bytes, each mixed with its place in the word.
+    begins = np.zeros(len(raw), dtype=np.int64)
+    begins[starts] = np.diff(starts, prepend=0)
+    place = (np.arange(len(raw)) - np.cumsum(begins)).astype(np.uint64)
+    code = mixed((raw.astype(np.uint64) + np.uint64(1)) * ODD + place * np.uint64(0xD6E8FEB86659FD93))
+    total = np.concatenate((np.zeros(1, np.uint64), np.cumsum(code, dtype=np.uint64)))
+    return mixed(total[ends] - total[starts])

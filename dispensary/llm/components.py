@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -21,6 +21,16 @@ def local_components(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
             return label
 
 
+def _with_lowest(links: DataFrame, low: Column) -> DataFrame:
+    """Add ``low``, an aggregate over the links of ``a``.
+
+    The join is on a struct: the aggregate is then exchanged once more, and Spark can split the
+    links of a node that a large share of them has.
+    """
+    lowest = links.groupBy("a").agg(low.alias("low")).select(F.struct("a").alias("of"), "low")
+    return links.join(lowest, F.struct("a") == F.col("of"))
+
+
 def components(edges: DataFrame) -> DataFrame:
     """Each linked node with the smallest node of its component: columns ``node``, ``root``.
 
@@ -37,8 +47,6 @@ def components(edges: DataFrame) -> DataFrame:
             return links.select(F.col("a").alias("node"), F.col("b").alias("root"))
         state = now
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        lowest = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low"))
-        larger = both.join(lowest, "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
-        lowest = larger.groupBy("a").agg(F.min("b").alias("low"))
-        smaller = larger.join(lowest, "a").select(F.explode(F.array("a", "b")).alias("a"), F.col("low").alias("b"))
+        larger = _with_lowest(both, F.least(F.min("b"), F.col("a"))).where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
+        smaller = _with_lowest(larger, F.min("b")).select(F.explode(F.array("a", "b")).alias("a"), F.col("low").alias("b"))
         links = smaller.where("a > b").distinct().checkpoint()

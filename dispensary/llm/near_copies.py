@@ -116,14 +116,15 @@ def _candidates(codes: DataFrame, radius: int) -> DataFrame:
     A code goes to the tile pairs whose bit numbers differ by the radius at most.
     """
     blocks = codes.select("code", F.explode(_blocks(F.col("code"), radius)).alias("block"))
-    sizes = blocks.groupBy("block").agg(F.count("*").alias("rows")).where("rows > 1")
+    # Joined by a struct, the sizes are exchanged once more, and Spark can split a large block.
+    sizes = blocks.groupBy("block").agg(F.count("*").alias("rows")).where("rows > 1").select(F.struct("block").alias("of"), "rows")
     split = F.ceil(F.col("rows") / BLOCK_ROWS).cast("int")
     ones = F.bit_count("code")
     own = ones * split + F.pmod(F.xxhash64("code"), split)
     others = F.sequence(F.greatest(F.lit(0), ones - radius) * split, (ones + radius + 1) * split - 1)
     pairs = F.transform(others, lambda other: F.xxhash64("block", F.least(own, other), F.greatest(own, other)))
     whole = F.array("block")
-    return blocks.join(sizes, "block").select("code", F.explode(F.when(split == 1, whole).otherwise(pairs)).alias("block"))
+    return blocks.join(sizes, F.struct("block") == F.col("of")).select("code", F.explode(F.when(split == 1, whole).otherwise(pairs)).alias("block"))
 
 
 def near_copy_groups(

@@ -133,13 +133,14 @@ def verdict(rules: list[Rule]) -> Column:
 
 
 def _cuts(labelled: DataFrame) -> dict[str, list[float]]:
-    """Candidate thresholds: percentiles of each measure among all texts and among the poor."""
+    """Candidate thresholds: midway between neighbouring percentiles, of all texts and of the poor."""
     steps = [k / 20 for k in range(21)]
     found = labelled.agg(
         *(F.percentile_approx(measure(m), steps, 1000).alias(f"{m} all") for m in MEASURES),
         *(F.percentile_approx(F.when(F.col("poor"), measure(m)), steps, 1000).alias(f"{m} poor") for m in MEASURES),
     ).first()
-    return {m: sorted({*(found[f"{m} all"] or ()), *(found[f"{m} poor"] or ())}) for m in MEASURES}
+    values = {m: sorted({*(found[f"{m} all"] or ()), *(found[f"{m} poor"] or ())}) for m in MEASURES}
+    return {m: [(a + b) / 2 for a, b in zip(v, v[1:])] for m, v in values.items()}
 
 
 def _purity(poor: float, fine: float) -> float:

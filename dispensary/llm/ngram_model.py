@@ -7,7 +7,8 @@ counts nor look-ups of a frequent word meet in one task:
 2. Each shard counts its pairs, and sends what it knows of each word to that word's shard.
 3. Word shards add up the words' figures and return them to the shards that asked.
 4. Each shard holds its counts in sorted hash arrays, memory-mapped from an unnamed file,
-   looks up every pair of every document, and returns a partial sum for each document.
+   looks up every pair of every document, and returns partial sums for each batch's documents.
+5. The sums of each batch are added up by document.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import zstandard
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -81,10 +83,10 @@ def _pairs(batches: Iterator[pd.DataFrame], shards: int) -> Iterator[pd.DataFram
             words, at = np.unique(np.concatenate((before[own], word[own])), return_inverse=True)
             holders, counts = np.unique(doc[own], return_counts=True)
             data = _pack(ids[holders].view(np.uint64), trains[holders], counts, words, at[: b - a], at[b - a :])
-            rows.append((int(shard[own[0]]), data))
-        return pd.DataFrame(rows, columns=["shard", "pairs"])
+            rows.append((int(shard[own[0]]), batch_id, data))
+        return pd.DataFrame(rows, columns=["shard", "batch", "pairs"])
 
-    waiting, tokens = [], 0
+    waiting, tokens, batch_id = [], 0, TaskContext.get().partitionId() << 32
     for batch in batches:
         for doc_id, text, train in zip(batch["id"], batch["text"], batch["train"]):
             hashes = word_hashes(text if isinstance(text, str) else "")
@@ -92,7 +94,7 @@ def _pairs(batches: Iterator[pd.DataFrame], shards: int) -> Iterator[pd.DataFram
             tokens += len(hashes) + 1
             if tokens >= SHARD_TOKENS:
                 yield packed(waiting)
-                waiting, tokens = [], 0
+                waiting, tokens, batch_id = [], 0, batch_id + 1
     if waiting:
         yield packed(waiting)
 
@@ -162,9 +164,9 @@ def discounts(n1: float, n2: float, n3: float, n4: float) -> np.ndarray:
     return np.array([0, *np.clip(raw, 0.05, [1, 2, 3])])
 
 
-def _score(packed: pd.Series, answers: pd.Series, totals: np.ndarray) -> pd.DataFrame:
-    """Partial sums of the shard's pairs for each document."""
-    own = Shard(packed)
+def _score(packed: pd.DataFrame, answers: pd.Series, totals: np.ndarray) -> pd.DataFrame:
+    """Partial sums of the shard's pairs for each batch of documents."""
+    own = Shard(packed["pairs"])
     tokens, words, pairs = totals[:3].astype(float)
     after = discounts(*totals[3:7])
     taken = discounts(*totals[7:11])
@@ -180,23 +182,29 @@ def _score(packed: pd.Series, answers: pd.Series, totals: np.ndarray) -> pd.Data
     known = _mapped(own.known)
     higher = _mapped((own.counts - taken[np.minimum(own.counts, 3)]) / begins[own.known // len(own.words)])
     rows = []
-    for (ids, counts), pair in zip(own.docs, own.pairs):
+    for batch_id, (ids, counts), pair in zip(packed["batch"], own.docs, own.pairs):
         before, word = np.divmod(pair, len(own.words))
         chance = left[before] * lower[word]
         if len(known):
             place = np.minimum(np.searchsorted(known, pair), len(known) - 1)
             chance += np.where(known[place] == pair, higher[place], 0)
         sums = lambda x: np.add.reduceat(x, np.cumsum(counts) - counts)
-        rows.append(
-            pd.DataFrame(
-                {
-                    "id": ids, "copies": sums((own.words == END)[word].astype(np.int64)), "n_tokens": counts.astype(np.int64),
-                    "n_known": sums((count > 0)[word].astype(np.int64)),
-                    "train_tokens": int(totals[0]), "base_score": sums(base[word]), "score": sums(np.log10(chance)),
-                }
-            )
-        )
-    return pd.concat(rows)
+        found = [sums((own.words == END)[word].astype(np.int64)), counts, sums((count > 0)[word].astype(np.int64))]
+        scores = [sums(x).astype(np.float32) for x in (base[word], np.log10(chance))]
+        rows.append((batch_id, int(tokens), _pack(ids.view(np.uint64), *found, *scores)))
+    return pd.DataFrame(rows, columns=["batch", "train_tokens", "sums"])
+
+
+SUMS = ["copies", "n_tokens", "n_known", "base_score", "score"]
+
+
+def _added(batch: pd.DataFrame) -> pd.DataFrame:
+    """The sums of one batch's documents over all shards."""
+    parts = [_unpack(x) for x in batch["sums"]]
+    ids, at = np.unique(np.concatenate([p[0] for p in parts]), return_inverse=True)
+    sums = {c: np.bincount(at, np.concatenate([p[1 + k] for p in parts])) for k, c in enumerate(SUMS)}
+    found = pd.DataFrame({"id": ids.view(np.int64), "train_tokens": batch["train_tokens"].iloc[0], **sums})
+    return found.astype({c: "int64" for c in SUMS[:3]})
 
 
 def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -216,7 +224,7 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
     rows = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"), F.coalesce(training, F.lit(False)).alias("train"))
     letters = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shards = max(1, letters // (6 * SHARD_TOKENS))
-    pairs = rows.mapInPandas(lambda batches: _pairs(batches, shards), "shard int, pairs binary")
+    pairs = rows.mapInPandas(lambda batches: _pairs(batches, shards), "shard int, batch bigint, pairs binary")
     asked = pairs.groupBy("shard").applyInPandas(
         lambda key, own: _ask(int(key[0]), own["pairs"], shards), "home int, shard int, figures binary"
     )
@@ -224,11 +232,18 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
     totals = answers.agg(F.array(*(F.sum(F.get("sums", F.lit(k))) for k in range(TOTALS))))
     # The sums join as a subquery of the same plan, so the word pairs are shuffled once for all steps.
     told = answers.select("shard", "figures").withColumn("totals", totals.scalar())
-    schema = "id bigint, copies bigint, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double"
     parts = (
         pairs.groupBy("shard")
         .cogroup(told.groupBy("shard"))
-        .applyInPandas(lambda own, found: _score(own["pairs"], found["figures"], np.array(found["totals"][0])), schema)
+        .applyInPandas(
+            lambda own, found: _score(own, found["figures"], np.array(found["totals"][0])),
+            "batch bigint, train_tokens bigint, sums binary",
+        )
+        .groupBy("batch")
+        .applyInPandas(
+            _added,
+            "id bigint, train_tokens bigint, copies bigint, n_tokens bigint, n_known bigint, base_score double, score double",
+        )
     )
     each = lambda c: (F.sum(c) / F.sum("copies")).alias(c)
     whole = lambda c: (F.sum(c) / F.sum("copies")).cast("bigint").alias(c)

@@ -2,7 +2,7 @@
 
 The package turns wide hourly product-sales feeds into a validated warehouse
 star (products, regions, customers, sales) and answers business questions over
-it.  Every operator is a lazy DataFrame function built from Spark built-ins, so
+it.  Operators are DataFrame functions built from Spark built-ins, so
 Catalyst prunes columns, pushes filters into the Parquet scan and plans the
 shuffles; nothing collects fact rows to the driver.
 

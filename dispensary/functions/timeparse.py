@@ -15,10 +15,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Seconds stop at 59: a time with second 60 is not a valid one.
 # ISO date with optional time; month, day and hour may have one or two digits.
-ISO_PATTERN = r"^(\d{4})-(\d{1,2})-(\d{1,2})(?: (\d{1,2}):(\d{2})(?::(\d{2}))?)?$"
+ISO_PATTERN = r"^(\d{4})-(\d{1,2})-(\d{1,2})(?: (\d{1,2}):(\d{2})(?::([0-5]\d))?)?$"
 # Numeric date with slashes (month and day in either order) and optional time.
-SLASH_PATTERN = r"^(\d{1,2})/(\d{1,2})/(\d{4})(?: (\d{1,2}):(\d{2})(?::(\d{2}))?)?$"
+SLASH_PATTERN = r"^(\d{1,2})/(\d{1,2})/(\d{4})(?: (\d{1,2}):(\d{2})(?::([0-5]\d))?)?$"
 
 
 def _part(parts: Column, idx: int, default: int | None = None) -> Column:

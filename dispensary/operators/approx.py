@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from dispensary.functions.calendar import year_month
 
-# HLL sketch size: 2^12 buckets, about 1.6% relative standard error; sketches
+# HLL sketch size: 2^14 buckets, about 0.8% relative standard error; sketches
 # hold exact coupon lists for small counts.
-HLL_LG_K = 12
+HLL_LG_K = 14
 # Rank accuracy of the quantile sketch: rank error about 1/accuracy of the rows.
 QUANTILE_ACCURACY = 1000
 

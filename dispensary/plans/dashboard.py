@@ -208,10 +208,11 @@ def dashboard_base(sales: DataFrame) -> DataFrame:
 
 
 def refresh(star: Star, out_dir: str) -> DataFrame:
-    """Recompute the dashboard's datasets from one shared pass over the fact.
+    """Recompute the ten datasets of the dashboard.
 
-    The fact is reduced once (:func:`dashboard_base`), kept for the run, and
-    each panel is written as its own Parquet table under ``out_dir``.  Returns
+    For seven of them the fact is reduced once (:func:`dashboard_base`) and kept
+    for the run; Pareto customers, cross-sell pairs and monthly growth run as
+    their own reports.  Each is written as its own Parquet table under ``out_dir``.  Returns
     one row per panel with the rows written.
     """
     base = dashboard_base(star.sales).persist()
@@ -249,6 +250,9 @@ def refresh(star: Star, out_dir: str) -> DataFrame:
                 round2(F.col("r")).alias("monetary"),
                 reports._segment(F.col("r"), F.col("sales"), 50000, None, 20000, 5000).alias("segment"),
             ),
+            "pareto_customers": reports.pareto_customers(star),
+            "cross_sell_pairs": reports.cross_sell_pairs(star),
+            "month_over_month_rounded": month_over_month_rounded(star),
         }
         counts = []
         for name, df in panels.items():

@@ -78,21 +78,29 @@ def validate(star: Star, wh: Warehouse) -> DataFrame:
     return nn.unionByName(uq).unionByName(fk)
 
 
-def load_warehouse(wh: Warehouse, star: Star, mode: str = "append") -> DataFrame:
+def load_warehouse(wh: Warehouse, star: Star, mode: str = "append", sides: dict[str, DataFrame] | None = None) -> DataFrame:
     """Load the four tables after validating them; report rows written per table.
 
     Violations are written to the warehouse's ``violations`` table and the
     load goes ahead.  In ``append`` mode, if any key of the batch is already
-    stored, nothing is written and every table reports 0.  ``overwrite``
+    stored, no table changes and every table reports 0.  ``overwrite``
     replaces the four tables (dimensions first, the fact last).
+
+    An appending load is all or nothing: its rows, and those of ``sides`` for
+    side tables, are staged under one load id, the id is recorded in
+    ``committed_loads``, and then the staged files move into the tables.  A
+    load that fails before the record leaves no trace in the tables; one that
+    fails later is finished by the next run.
     """
     spark = wh.spark
     wh.create_if_missing()
+    recover_loads(wh)
     tables = {k: model.conform(v, model.TABLE_COLUMNS[k]) for k, v in star.tables().items()}
     batch = Star(**tables)
-    violations = validate(batch, wh)
-    wh.append_side("violations", violations)
+    sides = {"violations": validate(batch, wh), **(sides or {})}
     if mode == "overwrite":
+        for side, rows in sides.items():
+            wh.append_side(side, rows)
         return _report(spark, {table: wh.replace(table, tables[table]) for table in LOAD_ORDER})
     if mode != "append":
         raise ValueError(f"unknown load mode {mode!r}")
@@ -102,10 +110,19 @@ def load_warehouse(wh: Warehouse, star: Star, mode: str = "append") -> DataFrame
             if _key_already_stored(tables[table], stored[table], key):
                 log.warning("load refused: %s.%s repeats a stored key", table, key)
                 return _report(spark, {})
-    counts = {table: wh.append(table, tables[table]) for table in LOAD_ORDER}
+    load_id = uuid.uuid4().hex
+    counts = {table: wh.stage(table, rows, load_id) for table, rows in {**sides, **tables}.items()}
+    wh.append_side("committed_loads", spark.createDataFrame([(load_id,)], "load_id string"))
+    publish_load(wh, load_id)
     return _report(spark, counts)
 
 
+def publish_load(wh: Warehouse, load_id: str) -> None:
+    """Move all staged files of a committed load into their tables, the fact last."""
+    for table in ["violations", "quarantine", *LOAD_ORDER]:
+        wh.publish(table, load_id)
+
+
 def quarantine_feed(wh: Warehouse, feed: DataFrame, day_first: bool = False) -> DataFrame:
     """Write feed lines that cannot be loaded to the ``quarantine`` table and return it."""
     lines = quality.quarantine_lines(feed, day_first)
@@ -119,29 +136,29 @@ def warehouse_load_from_feed(
     """Create the warehouse, build the fact from the feed, validate, load; report rows per table.
 
     Lines whose datum does not parse go to the quarantine table instead of the
-    fact.  The report gives the rows each table holds after the run.
+    fact, unless the load is refused.  The report gives the rows each table
+    holds after the run.
     """
     wh.create_if_missing()
     quarantined = quality.quarantine_lines(feed, day_first).where(F.col("reason") == "bad_datum")
-    wh.append_side("quarantine", quarantined)
     star = transform.build_star(feed, products, regions, customers, day_first)
-    load_warehouse(wh, star)
+    load_warehouse(wh, star, sides={"quarantine": quarantined})
     counts = {t: wh.read(t).count() for t in LOAD_ORDER}
     return _report(wh.spark, counts)
 
 
 def recover_loads(wh: Warehouse) -> None:
-    """Finish publishing loads whose lines were recorded but whose files are still staged."""
+    """Finish publishing loads that were recorded but whose files are still staged."""
     staged = wh.staged_loads()
-    if not staged or not wh.exists("loaded_lines"):
-        return
     committed = {
         r.load_id
-        for r in wh.read_side("loaded_lines").where(F.col("load_id").isin(staged)).select("load_id").distinct().collect()
+        for record in ("loaded_lines", "committed_loads")
+        if staged and wh.exists(record)
+        for r in wh.read_side(record).where(F.col("load_id").isin(staged)).select("load_id").distinct().collect()
     }
     for load_id in staged:
         if load_id in committed:
-            wh.publish("sales", load_id)
+            publish_load(wh, load_id)
 
 
 def append_feed_to_fact(
@@ -168,8 +185,10 @@ def append_feed_to_fact(
     lines = transform.draw_customers(transform.feed_sale_lines(fresh, products, day_first), customers)
     numbered = consecutive_ids(lines, ["sale_datetime", "product_id", "feed_file", "line_no"], out="sale_id", start=top + 1)
     wh.stage("sales", model.conform(numbered, model.SALES_COLUMNS), load_id)
+    # Recorded as loaded below, unreadable lines would otherwise be lost.
+    wh.stage("quarantine", quality.quarantine_lines(fresh, day_first).where(F.col("reason") == "bad_datum"), load_id)
     wh.append_side("loaded_lines", fresh.select("feed_file", "line_no").distinct().withColumn("load_id", F.lit(load_id)))
-    wh.publish("sales", load_id)
+    publish_load(wh, load_id)
     return wh.read("sales").where(F.col("sale_id") > F.lit(top))
 
 

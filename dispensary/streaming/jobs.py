@@ -178,6 +178,10 @@ def stream_hourly_revenue(
     clock = VersionedTable(spark, f"{root}/clock", "latest_arrival timestamp_ntz")
     closed = BatchLog(spark, f"{root}/closed", schema)
     lateness = F.make_dt_interval(F.lit(lateness_days))
+    # Wall-clock arithmetic: truncating would give a timestamp in the session's zone.
+    hour_start = F.col("sale_datetime") - F.make_dt_interval(
+        mins=F.minute("sale_datetime"), secs=F.second("sale_datetime").cast("decimal(18,6)")
+    )
 
     def process(batch: DataFrame, batch_id: int) -> None:
         fresh = _new_lines(batch, ledger, batch_id).persist()
@@ -186,7 +190,7 @@ def stream_hourly_revenue(
                 fresh.select(*LINE_KEYS, "arrived_at"), LINE_KEYS
             )
             on_time = lines.where(F.col("arrived_at") <= F.col("sale_datetime") + lateness)
-            delta = on_time.groupBy(F.date_trunc("hour", "sale_datetime").alias("hour_start"), "product_code").agg(
+            delta = on_time.groupBy(hour_start.alias("hour_start"), "product_code").agg(
                 F.sum("quantity").alias("units"), F.sum("revenue").alias("revenue"), F.count(F.lit(1)).alias("lines")
             )
             merged = (
@@ -215,7 +219,17 @@ def stream_hourly_revenue(
             fresh.unpersist()
 
     run_stream(feed_stream(spark, source, max_files), process, f"{root}/checkpoint", "stream_hourly_revenue")
-    return closed.read().unionByName(open_hours.latest())
+    # A file that lands out of order can reopen a closed hour; its parts are added up here.
+    return (
+        closed.read()
+        .unionByName(open_hours.latest())
+        .groupBy("hour_start", "product_code")
+        .agg(
+            F.sum("units").cast("decimal(38,9)").alias("units"),
+            F.sum("revenue").cast("decimal(38,2)").alias("revenue"),
+            F.sum("lines").cast("bigint").alias("lines"),
+        )
+    )
 
 
 # ------------------------------------------------------------ fact streams

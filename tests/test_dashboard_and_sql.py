@@ -28,6 +28,10 @@ def test_refresh_panels_equal_individual_datasets(spark, odd):
     assert _same(read("monthly_revenue"), dashboard.monthly_revenue(star))
     assert _same(read("hourly_revenue"), dashboard.hourly_revenue(star))
     assert _same(read("customer_segments_by_revenue"), dashboard.customer_segments_by_revenue(star))
+    assert _same(read("pareto_customers"), reports.pareto_customers(star))
+    assert _same(read("cross_sell_pairs"), reports.cross_sell_pairs(star))
+    assert _same(read("month_over_month_rounded"), dashboard.month_over_month_rounded(star))
+    assert len(written) == 10
     assert written["monthly_revenue"] == dashboard.monthly_revenue(star).count()
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from dispensary import model
@@ -150,3 +151,37 @@ def test_append_survives_failure_after_commit(spark, sf0001, monkeypatch):
     fresh_wh.append("sales", star.sales)
     expected = loads.append_feed_to_fact(fresh_wh, feed, star.products, star.customers).count()
     assert wh.read("sales").count() == star.sales.count() + expected
+
+
+def test_interrupted_load_is_finished_and_refused_load_changes_nothing(spark, sf0001, monkeypatch):
+    star = read_star(spark, sf0001)
+    wh, publish = _fresh(spark), Warehouse.publish
+
+    def fail(self, table, load_id):
+        if table == "sales":
+            raise RuntimeError("simulated loss between customers and sales")
+        publish(self, table, load_id)
+
+    monkeypatch.setattr(Warehouse, "publish", fail)
+    with pytest.raises(RuntimeError, match="between customers and sales"):
+        loads.load_warehouse(wh, star)
+    monkeypatch.undo()
+    assert wh.read("customers").count() == star.customers.count() and wh.read("sales").count() == 0
+    sizes = lambda: {t: wh.read(t).count() for t in [*loads.LOAD_ORDER, "violations"]}
+    # The retry finishes the first load and then refuses the repeated keys.
+    assert {r.rows_loaded for r in loads.load_warehouse(wh, star).collect()} == {0}
+    before = sizes()
+    assert before["sales"] == star.sales.count()
+    loads.load_warehouse(wh, star)
+    assert sizes() == before
+
+
+def test_unreadable_lines_are_quarantined_once(spark, sf0001):
+    star = read_star(spark, sf0001)
+    feed = spark.read.parquet(f"{sf0001}/hourly_feed.parquet").limit(50).withColumn("datum", F.lit("1/2/2014 8:00:60"))
+    wh = _fresh(spark)
+    wh.create_if_missing()
+    assert loads.append_feed_to_fact(wh, feed, star.products, star.customers).count() == 0
+    assert wh.read_side("quarantine").count() == feed.count()
+    loads.append_feed_to_fact(wh, feed, star.products, star.customers)
+    assert wh.read_side("quarantine").count() == feed.count()

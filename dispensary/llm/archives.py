@@ -11,6 +11,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dispensary.session import fresh_folder
+
 #: Payloads from this size on are stored once; later copies refer to it.
 REVISIT_BYTES = 1000
 #: Records in a file at most; readers take whole files.
@@ -38,13 +40,15 @@ def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url_c
         F.col(id_col).alias("id"), F.regexp_replace(url_col, r"\s", "%20").alias("url"), html.alias("html"), F.sha1(html).alias("digest")
     )
     large = F.octet_length("html") >= REVISIT_BYTES
-    # Keyed by a struct, the counts are exchanged once more, and Spark can split a payload
-    # that a large share of all pages has.
-    first = (
+    # The payloads with copies are written first: Spark then knows their size, and shuffles the
+    # pages only if there are too many to broadcast. The struct as key makes Spark exchange them
+    # once more in that case, so that it can split a payload that a large share of all pages has.
+    spark, copied = pages.sparkSession, fresh_folder(pages.sparkSession, "copied-payloads")
+    (
         rows.where(large).groupBy("digest").agg(F.max("id").alias("response"), F.count("*").alias("copies"))
-        .where("copies > 1").select(F.struct("digest").alias("payload"), "response")
+        .where("copies > 1").select(F.struct("digest").alias("payload"), "response").write.parquet(copied)
     )
-    joined = rows.join(first, F.struct("digest") == F.col("payload"), "left")
+    joined = rows.join(spark.read.parquet(copied), F.struct("digest") == F.col("payload"), "left")
     revisit = F.coalesce(F.col("response") != F.col("id"), F.lit(False))
 
     def line(name: str, value: Column) -> Column:

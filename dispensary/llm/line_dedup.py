@@ -44,14 +44,16 @@ def drop_shared_lines(
         .where(F.char_length("key") >= min_chars)
         .select("id", "version", "pos", F.xxhash64("key").alias("h1"), F.xxhash64(F.lit(1), "key").alias("h2"))
     )
+    # Joined by a struct, the shared lines are exchanged once more, and Spark can split a line
+    # that a large share of all documents has.
     shared = (
         keyed.groupBy("h1", "h2")
         .agg(F.count_distinct("id").alias("docs"), F.max("id").alias("keeper"))
         .where(F.col("docs") >= min_docs)
-        .drop("docs")
+        .select(F.struct("h1", "h2").alias("line"), "keeper")
     )
     dropped = (
-        keyed.join(shared, ["h1", "h2"])
+        keyed.join(shared, F.struct("h1", "h2") == F.col("line"))
         .where(~F.col("id").eqNullSafe(F.col("keeper")))
         .groupBy(F.col("id").alias("__id"), F.col("version").alias("__version"))
         .agg(F.array_sort(F.collect_set("pos")).alias("__dropped"))

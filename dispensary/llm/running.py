@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Rows that one task sorts for a running total; larger groups are split.
-ROWS_PER_BUCKET = 100_000
+ROWS_PER_BUCKET = 10_000
 
 
 def running_total(df: DataFrame, group: str, value: Column, order: Column, out: str, rows: int) -> DataFrame:

@@ -15,7 +15,7 @@ from dispensary import model
 from dispensary.operators import approx, history, quality, transform
 from dispensary.plans import dashboard, insights, loads, reports
 from dispensary.session import fresh_folder
-from dispensary.sources.feed import FEED_CODES, non_numeric_cells, read_feed_table, typed_feed
+from dispensary.sources.feed import FEED_CODES, read_feed_table, report_non_numeric, typed_feed
 from dispensary.sources.tables import read_customer_updates, read_promotions, read_star, read_table
 from dispensary.sources import warehouse
 from dispensary.sources.warehouse import Warehouse
@@ -161,6 +161,11 @@ def promotion_sales_lift(spark: SparkSession, tables_dir: str) -> DataFrame:
     return insights.promotion_sales_lift(read_promotions(spark, tables_dir), read_star(spark, tables_dir))
 
 
+def promotion_overlap_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    booked = read_promotions(spark, tables_dir).unionByName(read_promotions(spark, tables_dir, "team_promotions"))
+    return insights.promotion_overlap_report(booked, read_star(spark, tables_dir))
+
+
 # ---------------------------------------------------------- approximate
 def approx_distinct_customers_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approx.approx_distinct_customers_by_month(read_star(spark, tables_dir).sales)
@@ -216,7 +221,8 @@ def _feed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def read_wide_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    raw = _feed(spark, tables_dir).observe("feed_cells", non_numeric_cells(FEED_CODES).alias("non_numeric_cells"))
+    raw = _feed(spark, tables_dir)
+    report_non_numeric(raw)
     columns = ["feed_file", "line_no", "arrived_at", "datum", *FEED_CODES, "year", "month", "hour", "weekday_name"]
     return typed_feed(raw).select(columns)
 

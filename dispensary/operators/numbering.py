@@ -146,12 +146,13 @@ def running_max_before(
 ) -> DataFrame:
     """Add ``out`` = max of ``value`` over rows whose ``key`` is strictly smaller (NULL for the first).
 
-    ``key`` must be unique.  Same scheme as :func:`running_sum`: a running max
-    inside each range partition plus the max of all earlier partitions.
+    ``key`` is a whole number and may repeat; rows that share it do not see each other.  Same
+    scheme as :func:`running_sum`: a running max inside each range partition plus the max of all
+    earlier partitions.  Equal keys always share a partition.
     """
     n = _partitions(df, partitions)
     ranged = _materialize(_ranged(df, n, [F.col(key).asc()]).withColumn("__part", F.spark_partition_id()))
-    within = Window.partitionBy("__part").orderBy(F.col(key).asc()).rowsBetween(Window.unboundedPreceding, -1)
+    within = Window.partitionBy("__part").orderBy(F.col(key).asc()).rangeBetween(Window.unboundedPreceding, -1)
     local = ranged.withColumn("__local", F.max(value).over(within))
     tops = ranged.groupBy("__part").agg(F.max(value).alias("__t"))
     offsets = tops.select(

@@ -18,7 +18,7 @@ from dispensary.functions.hashing import uniform_choice, uniform_int
 from dispensary.functions.timeparse import parse_datetime
 from dispensary.model import CUSTOMER_TYPES, SALES_COLUMNS, Star, conform
 from dispensary.operators.numbering import consecutive_ids
-from dispensary.sources.feed import FEED_CODES
+from dispensary.sources.feed import FEED_CODES, report_non_numeric
 
 CUSTOMER_SEED = 42
 
@@ -158,11 +158,16 @@ def first_deliveries(feed: DataFrame) -> DataFrame:
 
     A re-delivered file repeats its lines with a later ``arrived_at``; the
     earliest copy wins, remaining ties broken by the line's content so the
-    choice is repeatable.  One hash aggregation, partially combined map-side.
+    choice is repeatable.  A count of the line keys finds the files with
+    repeated lines; only those files are grouped, all others pass unshuffled.
     """
-    others = [c for c in feed.columns if c not in ("feed_file", "line_no", "arrived_at")]
-    first = feed.groupBy("feed_file", "line_no").agg(F.min(F.struct("arrived_at", *others)).alias("__first"))
-    return first.select("feed_file", "line_no", "__first.*")
+    keys = ["feed_file", "line_no"]
+    others = [c for c in feed.columns if c not in (*keys, "arrived_at")]
+    again = feed.groupBy(*keys).count().where("count > 1").select(F.col("feed_file").alias("__again")).distinct()
+    same = F.col("feed_file").eqNullSafe(F.col("__again"))
+    once = feed.join(again, same, "left_anti").select(*keys, "arrived_at", *others)
+    copies = feed.join(again, same, "left_semi").groupBy(*keys).agg(F.min(F.struct("arrived_at", *others)).alias("__first"))
+    return once.unionByName(copies.select(*keys, "__first.*"))
 
 
 def numbered_customers(customers: DataFrame) -> DataFrame:
@@ -243,7 +248,11 @@ def build_sales(
 
 
 def build_star(feed: DataFrame, products: DataFrame, regions: DataFrame, customers: DataFrame, day_first: bool = False) -> Star:
-    """The warehouse star: the given dimensions and the fact built from the feed."""
+    """The warehouse star: the given dimensions and the fact built from the feed.
+
+    The cells dropped because they are no numbers are counted and logged.
+    """
+    report_non_numeric(feed)
     return Star(products=products, regions=regions, customers=customers, sales=build_sales(feed, products, customers, day_first))
 
 

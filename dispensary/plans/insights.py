@@ -228,19 +228,26 @@ FROM d LEFT JOIN h ON d.date_key = h.date_key
 """
 
 
+def _daily_revenue(star: Star, windows: DataFrame) -> DataFrame:
+    """Revenue per product, customer's region and day, on the days that ``windows`` cover.
+
+    ``windows`` has the columns ``w_product``, ``w_first`` and ``w_last``.  Sale lines outside them are left
+    out before anything is shuffled; the result is sized by calendar and dimensions, not by lines.
+    """
+    day = F.to_date("sale_datetime")
+    covered = (F.col("product_id") == F.col("w_product")) & (day >= F.col("w_first")) & (day <= F.col("w_last"))
+    claimed = star.sales.select("customer_id", "product_id", "sale_datetime", "revenue").join(windows, covered, "left_semi")
+    per_customer = claimed.groupBy("customer_id", "product_id", day.alias("day")).agg(F.sum("revenue").alias("r"))
+    placed = per_customer.join(star.customers.select("customer_id", "region_id"), "customer_id", "left")
+    return placed.groupBy("product_id", "region_id", "day").agg(F.sum("r").alias("r"))
+
+
 def promotion_sales_lift(promotions: DataFrame, star: Star) -> DataFrame:
     """Revenue of each promoted product during its campaign against the equally long period before.
 
-    The fact is first reduced to revenue per customer, product and day, then
-    placed in the customer's region and reduced again to product x region x
-    day -- a table sized by the calendar and the dimensions, not by lines --
-    and each promotion sums the days of its two windows.
+    The fact is first reduced to revenue per product, region and day, from which each promotion
+    sums the days of its two windows.
     """
-    per_customer_day = star.sales.groupBy("customer_id", "product_id", F.to_date("sale_datetime").alias("day")).agg(
-        F.sum("revenue").alias("r")
-    )
-    placed = per_customer_day.join(star.customers.select("customer_id", "region_id"), "customer_id", "left")
-    daily = placed.groupBy("product_id", "region_id", "day").agg(F.sum("r").alias("r"))
     last_day = star.sales.agg(F.max(F.to_date("sale_datetime"))).scalar()
     p = promotions.select(
         "promo_id",
@@ -251,6 +258,9 @@ def promotion_sales_lift(promotions: DataFrame, star: Star) -> DataFrame:
     ).withColumn("days", F.datediff("ends", "starts_on") + 1)
     p = p.withColumn("base_start", F.date_sub("starts_on", F.greatest(F.col("days"), F.lit(0)).cast("int")))
     valid = F.col("days") > 0
+    daily = _daily_revenue(
+        star, p.where(valid).select(F.col("p_product").alias("w_product"), F.col("base_start").alias("w_first"), F.col("ends").alias("w_last"))
+    )
     match = (
         (F.col("product_id") == F.col("p_product"))
         & (F.col("p_region").isNull() | (F.col("region_id") == F.col("p_region")))
@@ -290,3 +300,61 @@ SELECT p.promo_id, CAST(CASE WHEN days > 0 THEN days ELSE 0 END AS INTEGER) AS d
        CASE WHEN days > 0 THEN {R('100 * (coalesce(promo, 0) - coalesce(base, 0))', 'coalesce(base, 0)')} END AS lift_pct
 FROM p LEFT JOIN a ON p.promo_id = a.promo_id
 """
+
+
+def promotion_overlap_report(promotions: DataFrame, star: Star) -> DataFrame:
+    """Pairs of campaigns for one product that share days, and the revenue that both or several claim.
+
+    A campaign without an end goes on; one that ends before it starts is ignored.  It claims the
+    sales of its product on its days, in its region if it has one.  ``shared_revenue`` is what both
+    campaigns of a pair claim, ``contested_revenue`` what two or more campaigns of the product claim.
+    """
+    end = F.coalesce(F.col("ends_on"), F.lit("9999-12-31").cast("date"))
+    p = promotions.select("promo_id", F.col("product_id").alias("w_product"), F.col("region_id").alias("w_region"),
+                          F.col("starts_on").alias("w_first"), end.alias("w_last"), "ends_on").where("w_last >= w_first").distinct()
+    daily = _daily_revenue(star, p)
+
+    def claims(c: str) -> F.Column:
+        of = lambda name: F.col(f"{c}.{name}")
+        here = of("w_region").isNull() | (of("w_region") == F.col("region_id"))
+        return (of("w_product") == F.col("product_id")) & here & (F.col("day") >= of("w_first")) & (F.col("day") <= of("w_last"))
+
+    a, b = p.alias("a"), p.alias("b")
+    pairs = a.join(
+        b,
+        (F.col("a.w_product") == F.col("b.w_product")) & (F.col("a.promo_id") < F.col("b.promo_id"))
+        & (F.col("a.w_first") <= F.col("b.w_last")) & (F.col("b.w_first") <= F.col("a.w_last")),
+    )
+    money = lambda c: F.coalesce(F.sum(c), F.lit(0)).cast("decimal(38,2)")
+    # Pairs without a sale stay: the join keeps them with no revenue.
+    shared = pairs.join(daily, claims("a") & claims("b"), "left").groupBy(
+        F.col("a.w_product").alias("product_id"), F.col("a.promo_id").alias("promo_a"), F.col("b.promo_id").alias("promo_b"),
+        F.greatest("a.w_first", "b.w_first").alias("overlap_from"), F.least("a.ends_on", "b.ends_on").alias("overlap_to"),
+    ).agg(money("r").alias("shared_revenue"))
+    contested = (
+        daily.join(p.alias("c"), claims("c")).groupBy("product_id", "region_id", "day")
+        .agg(F.count_distinct("promo_id").alias("campaigns"), F.max("r").alias("r")).where("campaigns > 1")
+        .groupBy("product_id").agg(money("r").alias("contested"))
+    )
+    return shared.join(contested, "product_id", "left").select(
+        *shared.columns, F.coalesce("contested", F.lit(0)).cast("decimal(38,2)").alias("contested_revenue")
+    )
+
+
+PROMOTION_OVERLAP_REPORT_SQL = """
+WITH p AS (SELECT promo_id, product_id, region_id, starts_on, ends_on FROM promotions
+           UNION SELECT promo_id, product_id, region_id, starts_on, ends_on FROM team_promotions),
+v AS (SELECT *, coalesce(ends_on, DATE '9999-12-31') AS last_on FROM p WHERE ends_on IS NULL OR ends_on >= starts_on),
+s AS (SELECT row_number() OVER () AS n, s.product_id, c.region_id, CAST(s.sale_datetime AS DATE) AS day, s.revenue
+      FROM sales_fact s LEFT JOIN customers c ON s.customer_id = c.customer_id),
+k AS (SELECT s.n, s.product_id, s.revenue, v.promo_id FROM s JOIN v ON s.product_id = v.product_id
+      AND s.day BETWEEN v.starts_on AND v.last_on AND (v.region_id IS NULL OR v.region_id = s.region_id)),
+c AS (SELECT product_id, SUM(revenue) AS r FROM (SELECT n, product_id, ANY_VALUE(revenue) AS revenue FROM k
+      GROUP BY n, product_id HAVING COUNT(*) > 1) GROUP BY product_id),
+h AS (SELECT a.promo_id AS a, b.promo_id AS b, SUM(a.revenue) AS r FROM k a JOIN k b ON a.n = b.n AND a.promo_id < b.promo_id GROUP BY 1, 2)
+SELECT a.product_id, a.promo_id AS promo_a, b.promo_id AS promo_b, greatest(a.starts_on, b.starts_on) AS overlap_from,
+       least(a.ends_on, b.ends_on) AS overlap_to, CAST(coalesce(h.r, 0) AS DECIMAL(38,2)) AS shared_revenue,
+       CAST(coalesce(c.r, 0) AS DECIMAL(38,2)) AS contested_revenue
+FROM v a JOIN v b ON a.product_id = b.product_id AND a.promo_id < b.promo_id AND a.starts_on <= b.last_on AND b.starts_on <= a.last_on
+LEFT JOIN h ON h.a = a.promo_id AND h.b = b.promo_id LEFT JOIN c ON c.product_id = a.product_id
+"""

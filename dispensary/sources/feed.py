@@ -8,11 +8,15 @@ columns come in another order reads the same.  Quantity cells stay text until
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dispensary.functions.cells import cell_quantity, clean_cell, is_plain_decimal
 
+log = logging.getLogger(__name__)
+
 # The feed's eight product-code columns; upper-cased they equal products.product_code.
 FEED_CODES = ["m01ab", "m01ae", "n02ba", "n02be", "n05b", "n05c", "r03", "r06"]
 
@@ -85,14 +89,20 @@ def typed_feed(raw: DataFrame, codes: list[str] = FEED_CODES) -> DataFrame:
 
 
 def non_numeric_cells(codes: list[str] = FEED_CODES) -> Column:
-    """Aggregate: the number of non-blank quantity cells that are not plain decimals.
-
-    Meant for ``DataFrame.observe``, so the count is taken while the rows
-    flow through the job that reads them, without a second scan.
-    """
+    """Aggregate: the number of non-blank quantity cells that are not plain decimals."""
     total = None
     for c in codes:
         s = clean_cell(F.col(c))
         e = F.count_if(s.isNotNull() & (s != "") & ~is_plain_decimal(F.col(c)))
         total = e if total is None else total + e
     return total.cast("bigint")
+
+
+def report_non_numeric(feed: DataFrame, codes: list[str] = FEED_CODES) -> int:
+    """Count the non-blank quantity cells that are no plain decimals, log the number and return it.
+
+    A scan of the quantity columns alone.
+    """
+    found = feed.agg(non_numeric_cells(codes)).first()[0]
+    log.warning("%d quantity cells are not numeric and count as missing", found)
+    return found

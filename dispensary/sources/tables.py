@@ -37,5 +37,5 @@ def read_customer_updates(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "customer_updates", model.CUSTOMER_UPDATES_COLUMNS)
 
 
-def read_promotions(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "promotions", model.PROMOTIONS_COLUMNS)
+def read_promotions(spark: SparkSession, folder: str, name: str = "promotions") -> DataFrame:
+    return read_table(spark, folder, name, model.PROMOTIONS_COLUMNS)

@@ -25,6 +25,8 @@ LINE_KEYS = ["feed_file", "line_no"]
 # The ledger of loaded lines is partitioned by a hash bucket of the file name, so a batch
 # reads only the buckets of the files it holds instead of the whole history.
 LEDGER_BUCKETS = 16
+# Landed files that a batch takes at most; what a batch costs beyond its files is then paid rarely.
+FILES_PER_BATCH = 1000
 LEDGER_SCHEMA = "feed_file string, line_no bigint, bucket int"
 
 
@@ -36,12 +38,12 @@ def _bucket() -> F.Column:
     return F.pmod(F.xxhash64(F.col("feed_file")), F.lit(LEDGER_BUCKETS)).cast("int")
 
 
-def feed_stream(spark: SparkSession, source: str, max_files: int = 1) -> DataFrame:
+def feed_stream(spark: SparkSession, source: str, max_files: int = FILES_PER_BATCH) -> DataFrame:
     """The feed landing folder (or file pattern) as a stream, bound by column name."""
     return spark.readStream.schema(FEED_SCHEMA).option("maxFilesPerTrigger", max_files).parquet(source)
 
 
-def fact_stream(spark: SparkSession, source: str, max_files: int = 1) -> DataFrame:
+def fact_stream(spark: SparkSession, source: str, max_files: int = FILES_PER_BATCH) -> DataFrame:
     """Fact files as a stream, bound by column name."""
     return spark.readStream.schema(SALES_SCHEMA).option("maxFilesPerTrigger", max_files).parquet(source)
 
@@ -49,19 +51,19 @@ def fact_stream(spark: SparkSession, source: str, max_files: int = 1) -> DataFra
 def _new_lines(batch: DataFrame, ledger: BatchLog, batch_id: int) -> DataFrame:
     """The batch's lines (earliest copy of each) that no earlier batch loaded.
 
-    Only the ledger buckets of this batch's files are read: the semi join on
-    the bucket lets Spark prune the other ledger partitions.
+    Only the ledger partitions of this batch's files are read: their numbers,
+    ``LEDGER_BUCKETS`` at most, are part of the scan's filter.
     """
     first = transform.first_deliveries(batch).withColumn("bucket", _bucket())
-    buckets = first.select("bucket").distinct()
-    seen = ledger.read(before=batch_id).join(buckets, "bucket", "left_semi")
+    buckets = [r.bucket for r in batch.select(_bucket().alias("bucket")).distinct().collect()]
+    seen = ledger.read(before=batch_id).where(F.col("bucket").isin(buckets))
     return first.join(seen, ["bucket", *LINE_KEYS], "left_anti").drop("bucket")
 
 
 def _record(ledger: BatchLog, batch_id: int, fresh: DataFrame) -> None:
-    """Record the batch's loaded lines, one file per ledger bucket."""
+    """Record the batch's loaded lines, the lines of a delivered file together."""
     keys = fresh.select(*LINE_KEYS, _bucket().alias("bucket"))
-    ledger.write(batch_id, keys.repartition(LEDGER_BUCKETS, "bucket"))
+    ledger.write(batch_id, keys.repartition("bucket", "feed_file"))
 
 
 # ------------------------------------------------------------ feed ingest
@@ -72,7 +74,7 @@ def stream_feed_ingest(
     products: DataFrame,
     customers: DataFrame,
     day_first: bool = False,
-    max_files: int = 1,
+    max_files: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Append each landed feed file's sale lines to the fact; returns the fact written so far.
 
@@ -112,7 +114,7 @@ def stream_feed_ingest(
 
 # ------------------------------------------------------------ feed KPIs
 def stream_kpi_summary(
-    spark: SparkSession, source: str, state_dir: str, products: DataFrame, day_first: bool = False, max_files: int = 1
+    spark: SparkSession, source: str, state_dir: str, products: DataFrame, day_first: bool = False, max_files: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Headline KPIs of the feed's sale lines, kept current batch by batch.
 
@@ -162,7 +164,7 @@ def stream_hourly_revenue(
     products: DataFrame,
     lateness_days: int = 45,
     day_first: bool = False,
-    max_files: int = 1,
+    max_files: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Revenue, units and lines per sale hour and product code, closing hours that can no longer change.
 
@@ -233,7 +235,7 @@ def stream_hourly_revenue(
 
 
 # ------------------------------------------------------------ fact streams
-def stream_customer_activity(spark: SparkSession, source: str, state_dir: str, max_files: int = 1) -> DataFrame:
+def stream_customer_activity(spark: SparkSession, source: str, state_dir: str, max_files: int = FILES_PER_BATCH) -> DataFrame:
     """Per customer: lines, revenue and latest sale time, kept by Spark's streaming aggregation state.
 
     The aggregation's state lives in the checkpoint's state store, so a
@@ -262,7 +264,7 @@ def stream_customer_activity(spark: SparkSession, source: str, state_dir: str, m
 
 
 def stream_monthly_revenue(
-    spark: SparkSession, source: str, state_dir: str, delay_days: int = 30, max_files: int = 1
+    spark: SparkSession, source: str, state_dir: str, delay_days: int = 30, max_files: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Monthly revenue over a fact stream in sale_id order, dropping rows too far behind the stream.
 
@@ -280,9 +282,7 @@ def stream_monthly_revenue(
         rows = batch.select("sale_id", "sale_datetime", "revenue").persist()
         try:
             carried = clock.before(batch_id).agg(F.max("latest").alias("latest")).scalar()
-            per_id = rows.groupBy("sale_id").agg(F.max("sale_datetime").alias("t"))
-            bounds = running_max_before(per_id, "sale_id", "t", out="before")
-            judged = rows.join(bounds.select("sale_id", "before"), "sale_id").withColumn(
+            judged = running_max_before(rows, "sale_id", "sale_datetime").withColumn(
                 "latest", F.greatest(F.col("before"), carried)
             )
             dropped = F.col("latest").isNotNull() & (F.col("sale_datetime") < F.col("latest") - delay)

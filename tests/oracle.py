@@ -8,7 +8,7 @@ import os
 import duckdb
 
 TABLES = [
-    "sales_fact", "products", "customers", "regions", "hourly_feed", "customer_updates", "promotions",
+    "sales_fact", "products", "customers", "regions", "hourly_feed", "customer_updates", "promotions", "team_promotions",
 ]
 
 

@@ -13,7 +13,7 @@ from dispensary import jobs, model
 from dispensary.functions.cells import cell_quantity
 from dispensary.functions.timeparse import parse_datetime
 from dispensary.operators import transform
-from dispensary.sources.feed import FEED_COLUMNS, read_feed_csv, read_feed_table, typed_feed
+from dispensary.sources.feed import FEED_CODES, FEED_COLUMNS, read_feed_csv, read_feed_table, report_non_numeric, typed_feed
 from dispensary.sources.tables import read_star
 
 
@@ -125,3 +125,17 @@ def test_build_customers_names_by_rank(spark, sf001):
 def test_read_wide_feed_keeps_every_stored_row(spark, sf001):
     raw = read_feed_table(spark, os.path.join(sf001, "hourly_feed.parquet"))
     assert jobs.read_wide_feed(spark, sf001).count() == raw.count()
+
+
+def test_cells_that_are_no_numbers_are_counted(spark, caplog):
+    cells = ["1", "NaN", " 2 ", "", None, "1,5", "0", "-1"]  # made up for the test
+    feed = spark.createDataFrame([tuple(cells)], ", ".join(f"{c} string" for c in FEED_CODES))
+    assert report_non_numeric(feed) == 2
+    assert "2 quantity cells are not numeric" in caplog.text
+
+
+def test_first_delivery_of_each_line(spark):
+    rows = [("a", 1, 2, "late"), ("a", 1, 1, "early"), ("a", 2, 2, "only"), ("b", 1, 5, "x"), (None, 1, 3, "z"), (None, 1, 3, "y")]
+    feed = spark.createDataFrame(rows, "feed_file string, line_no bigint, arrived_at int, datum string")
+    got = {tuple(r) for r in transform.first_deliveries(feed).collect()}
+    assert got == {("a", 1, 1, "early"), ("a", 2, 2, "only"), ("b", 1, 5, "x"), (None, 1, 3, "y")}

@@ -36,13 +36,13 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of each document a mix of sources weighted 5, 2, 1 takes, in training order.
 
     ``position`` is the progress of training (0 to 1) at which the document first comes up,
-    null if it is not taken.
+    null if it is not taken; documents that share a position follow by id.
     """
     docs = read_documents(spark, tables_dir).select("doc_id", "text", "source")
     return (
         curriculum.plan_mix(docs)
         .select("doc_id", "size", "source_size", "target", "taken", F.get("copies", F.lit(0))["position"].alias("position"))
-        .orderBy("position")
+        .orderBy("position", "doc_id")
     )
 
 

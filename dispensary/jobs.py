@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dispensary import model
 from dispensary.operators import approx, history, quality, transform
-from dispensary.plans import dashboard, insights, loads, reports
+from dispensary.plans import dashboard, insights, loads, maintenance, planning, reports
 from dispensary.session import fresh_folder
 from dispensary.sources.feed import FEED_CODES, read_feed_table, report_non_numeric, typed_feed
 from dispensary.sources.tables import read_customer_updates, read_promotions, read_star, read_table
@@ -364,6 +364,19 @@ def dashboard_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dashboard.refresh(read_star(spark, tables_dir), fresh_folder(spark, "dashboard"))
 
 
+def clean_sales_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    wh = _copy_of_warehouse(spark, tables_dir, "clean", ["sales"])
+    star = read_star(spark, tables_dir)
+    return maintenance.clean_sales_fact(wh, star.products, star.customers)
+
+
+def nightly_warehouse_update(spark: SparkSession, tables_dir: str) -> DataFrame:
+    wh = _copy_of_warehouse(spark, tables_dir, "nightly", ["customers", "sales"])
+    maintenance.refresh_monthly_sales(wh)
+    updates, products = read_customer_updates(spark, tables_dir), read_star(spark, tables_dir).products
+    return maintenance.nightly_update(wh, _feed(spark, tables_dir), updates, products)
+
+
 # A statement over the four warehouse tables that the run_sql job executes.
 RUN_SQL_EXAMPLE = """
 SELECT r.region_name, p.category, SUM(s.revenue) AS revenue, COUNT(*) AS lines
@@ -430,6 +443,23 @@ def stream_monthly_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+# ------------------------------------------------------------ planning
+def sales_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return planning.sales_cube(read_star(spark, tables_dir))
+
+
+def customer_cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return planning.customer_cohort_retention(read_star(spark, tables_dir).sales)
+
+
+def demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return planning.demand_forecast(read_star(spark, tables_dir).sales)
+
+
+def product_suppliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return planning.product_suppliers(*[read_table(spark, tables_dir, t) for t in ("lineitem", "part", "supplier")])
+
+
 # ------------------------------------------------------------ corrections
 def revenue_by_repaired_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     from dispensary.plans import corrections

@@ -9,6 +9,7 @@ import duckdb
 
 TABLES = [
     "sales_fact", "products", "customers", "regions", "hourly_feed", "customer_updates", "promotions", "team_promotions",
+    "lineitem", "part", "supplier",
 ]
 
 

@@ -80,14 +80,21 @@ def region_revenue_point_in_time(sales: DataFrame, customers: DataFrame, updates
     """Revenue and distinct sales per region, using each customer's region at the time of the sale.
 
     An as-of lookup without a range join: the fact, reduced to one row per
-    customer and sale time, is merged into one time line per customer with
+    customer, or per customer and sale time for those whose region changed, is
+    merged into one time line per customer with
     the stored region (first) and every region change; a distributed running
     maximum carries the latest region forward to each sale.  A change at the
     same instant as a sale applies to it; at one instant the higher update id
     wins.  Neither a hot customer nor a customer with many changes makes a
     large join or a single-task sort.
     """
-    per = sales.groupBy("customer_id", "sale_datetime").agg(
+    moved = (
+        known_updates(customers, updates).where(F.col("region_id").isNotNull()).select("customer_id").distinct()
+        .withColumn("moved", F.lit(True))
+    )
+    # The time of a sale matters only for customers whose region ever changed.
+    time = F.when(F.col("moved"), F.col("sale_datetime"))
+    per = sales.join(moved, "customer_id", "left").groupBy("customer_id", time.alias("t")).agg(
         F.sum("revenue").alias("r"), F.count_distinct("sale_id").alias("n")
     )
     stored = customers.select(
@@ -114,7 +121,7 @@ def region_revenue_point_in_time(sales: DataFrame, customers: DataFrame, updates
     )
     sold = per.select(
         "customer_id",
-        F.col("sale_datetime").alias("t"),
+        "t",
         F.lit(2).alias("__kind"),
         F.lit(None).cast("bigint").alias("__uid"),
         F.lit(None).cast("bigint").alias("region_id"),

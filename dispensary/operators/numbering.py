@@ -52,10 +52,10 @@ def _materialize(df: DataFrame) -> DataFrame:
     copy, and the lineage is cut there, so a lost executor re-reads files
     instead of re-sampling range boundaries.
     """
-    from dispensary.session import fresh_folder
+    from dispensary.session import intermediate_folder
 
     spark = df.sparkSession
-    path = fresh_folder(spark, "stage")
+    path = intermediate_folder(spark)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 

@@ -192,33 +192,24 @@ def regional_revenue_exact(star: Star) -> DataFrame:
 
 
 def dashboard_base(sales: DataFrame) -> DataFrame:
-    """The fact reduced once to one row per customer, product, day and stored hour.
-
-    Every dashboard panel is an aggregate of this table.  Distinct sale counts
-    add up across its rows because all copies of a sale share customer,
-    product, time and hour.
-    """
-    return sales.groupBy(
-        "customer_id", "product_id", F.to_date("sale_datetime").alias("day"), year_month(F.col("sale_datetime")).alias("month"), "hour"
-    ).agg(
-        F.sum("revenue").alias("r"),
-        F.count(F.lit(1)).alias("rows"),
-        F.count_distinct("sale_id").alias("sales"),
+    """The fact reduced to one row per product, month and stored hour, however many sales there are."""
+    return sales.groupBy("product_id", year_month(F.col("sale_datetime")).alias("month"), "hour").agg(
+        F.sum("revenue").alias("r"), F.count(F.lit(1)).alias("rows")
     )
 
 
 def refresh(star: Star, out_dir: str) -> DataFrame:
     """Recompute the ten datasets of the dashboard.
 
-    For seven of them the fact is reduced once (:func:`dashboard_base`) and kept
-    for the run; Pareto customers, cross-sell pairs and monthly growth run as
+    Seven of them come from two small tables kept for the run: :func:`dashboard_base`
+    and the totals of each customer.  Pareto customers, cross-sell pairs and monthly growth run as
     their own reports.  Each is written as its own Parquet table under ``out_dir``.  Returns
     one row per panel with the rows written.
     """
     base = dashboard_base(star.sales).persist()
+    by_customer = star.sales.groupBy("customer_id").agg(F.sum("revenue").alias("r"), F.count_distinct("sale_id").alias("sales")).persist()
     try:
         c = star.customers.select("customer_id", "customer_type", "region_id", "customer_name")
-        by_customer = base.groupBy("customer_id").agg(F.sum("r").alias("r"), F.sum("sales").alias("sales"))
         with_customer = by_customer.join(c, "customer_id")
         panels = {
             "kpi_summary": base.agg(
@@ -260,4 +251,5 @@ def refresh(star: Star, out_dir: str) -> DataFrame:
             counts.append((name, star.sales.sparkSession.read.parquet(f"{out_dir.rstrip('/')}/{name}").count()))
     finally:
         base.unpersist()
+        by_customer.unpersist()
     return star.sales.sparkSession.createDataFrame(counts, "dataset string, rows bigint")

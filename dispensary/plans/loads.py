@@ -18,6 +18,7 @@ from dispensary import model
 from dispensary.model import Star
 from dispensary.operators import history, quality, transform
 from dispensary.operators.numbering import consecutive_ids
+from dispensary.session import temporary_tables
 from dispensary.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -100,7 +101,7 @@ def load_warehouse(wh: Warehouse, star: Star, mode: str = "append", sides: dict[
     sides = {"violations": validate(batch, wh), **(sides or {})}
     if mode == "overwrite":
         for side, rows in sides.items():
-            wh.append_side(side, rows)
+            wh.append(side, rows)
         return _report(spark, {table: wh.replace(table, tables[table]) for table in LOAD_ORDER})
     if mode != "append":
         raise ValueError(f"unknown load mode {mode!r}")
@@ -112,7 +113,7 @@ def load_warehouse(wh: Warehouse, star: Star, mode: str = "append", sides: dict[
                 return _report(spark, {})
     load_id = uuid.uuid4().hex
     counts = {table: wh.stage(table, rows, load_id) for table, rows in {**sides, **tables}.items()}
-    wh.append_side("committed_loads", spark.createDataFrame([(load_id,)], "load_id string"))
+    wh.append("committed_loads", spark.createDataFrame([(load_id,)], "load_id string"))
     publish_load(wh, load_id)
     return _report(spark, counts)
 
@@ -126,8 +127,8 @@ def publish_load(wh: Warehouse, load_id: str) -> None:
 def quarantine_feed(wh: Warehouse, feed: DataFrame, day_first: bool = False) -> DataFrame:
     """Write feed lines that cannot be loaded to the ``quarantine`` table and return it."""
     lines = quality.quarantine_lines(feed, day_first)
-    wh.append_side("quarantine", lines)
-    return wh.read_side("quarantine")
+    wh.append("quarantine", lines)
+    return wh.read("quarantine")
 
 
 def warehouse_load_from_feed(
@@ -141,8 +142,9 @@ def warehouse_load_from_feed(
     """
     wh.create_if_missing()
     quarantined = quality.quarantine_lines(feed, day_first).where(F.col("reason") == "bad_datum")
-    star = transform.build_star(feed, products, regions, customers, day_first)
-    load_warehouse(wh, star, sides={"quarantine": quarantined})
+    with temporary_tables(wh.spark):
+        star = transform.build_star(feed, products, regions, customers, day_first)
+        load_warehouse(wh, star, sides={"quarantine": quarantined})
     counts = {t: wh.read(t).count() for t in LOAD_ORDER}
     return _report(wh.spark, counts)
 
@@ -154,7 +156,7 @@ def recover_loads(wh: Warehouse) -> None:
         r.load_id
         for record in ("loaded_lines", "committed_loads")
         if staged and wh.exists(record)
-        for r in wh.read_side(record).where(F.col("load_id").isin(staged)).select("load_id").distinct().collect()
+        for r in wh.read(record).where(F.col("load_id").isin(staged)).select("load_id").distinct().collect()
     }
     for load_id in staged:
         if load_id in committed:
@@ -180,14 +182,15 @@ def append_feed_to_fact(
     recover_loads(wh)
     load_id = uuid.uuid4().hex
     top = wh.read("sales").agg(F.max("sale_id")).first()[0] or 0
-    seen = wh.read_side("loaded_lines").select("feed_file", "line_no") if wh.exists("loaded_lines") else None
+    seen = wh.read("loaded_lines").select("feed_file", "line_no") if wh.exists("loaded_lines") else None
     fresh = feed if seen is None else feed.join(seen, ["feed_file", "line_no"], "left_anti")
-    lines = transform.draw_customers(transform.feed_sale_lines(fresh, products, day_first), customers)
-    numbered = consecutive_ids(lines, ["sale_datetime", "product_id", "feed_file", "line_no"], out="sale_id", start=top + 1)
-    wh.stage("sales", model.conform(numbered, model.SALES_COLUMNS), load_id)
+    with temporary_tables(wh.spark):
+        lines = transform.draw_customers(transform.feed_sale_lines(fresh, products, day_first), customers)
+        numbered = consecutive_ids(lines, ["sale_datetime", "product_id", "feed_file", "line_no"], out="sale_id", start=top + 1)
+        wh.stage("sales", model.conform(numbered, model.SALES_COLUMNS), load_id)
     # Recorded as loaded below, unreadable lines would otherwise be lost.
     wh.stage("quarantine", quality.quarantine_lines(fresh, day_first).where(F.col("reason") == "bad_datum"), load_id)
-    wh.append_side("loaded_lines", fresh.select("feed_file", "line_no").distinct().withColumn("load_id", F.lit(load_id)))
+    wh.append("loaded_lines", fresh.select("feed_file", "line_no").distinct().withColumn("load_id", F.lit(load_id)))
     publish_load(wh, load_id)
     return wh.read("sales").where(F.col("sale_id") > F.lit(top))
 

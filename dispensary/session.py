@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import SparkSession
 
@@ -48,3 +51,32 @@ def shared_folder(spark: SparkSession) -> str:
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unique sub-folder of the shared folder for one run of one job."""
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+_temporary: ContextVar[list[str] | None] = ContextVar("temporary", default=None)
+
+
+def intermediate_folder(spark: SparkSession) -> str:
+    """A new folder for an intermediate table, removed at the end of an enclosing :func:`temporary_tables`."""
+    path = fresh_folder(spark, "stage")
+    made = _temporary.get()
+    if made is not None:
+        made.append(path)
+    return path
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove the intermediate tables made in this block when it ends.
+
+    For runs that write their result: a DataFrame that leaves the block must not read such a table.
+    """
+    made: list[str] = []
+    token = _temporary.set(made)
+    try:
+        yield
+    finally:
+        _temporary.reset(token)
+        for folder in made:
+            path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)

@@ -16,6 +16,7 @@ from dispensary.functions.calendar import year_month
 from dispensary.functions.numeric import as_double, div_round
 from dispensary.operators import quality, transform
 from dispensary.operators.numbering import consecutive_ids, running_max_before
+from dispensary.session import temporary_tables
 from dispensary.sources.feed import FEED_COLUMNS
 from dispensary.streaming.state import BatchLog, VersionedTable, run_stream
 
@@ -84,6 +85,7 @@ def stream_feed_ingest(
     """
     root = state_dir.rstrip("/")
     fact = BatchLog(spark, f"{root}/fact", SALES_SCHEMA, partition_by=["year", "month"])
+    ids = VersionedTable(spark, f"{root}/ids", "last_id bigint")
     ledger = _ledger(spark, root)
     quarantine = BatchLog(
         spark, f"{root}/quarantine", "feed_file string, line_no bigint, arrived_at timestamp_ntz, datum string, reason string"
@@ -96,14 +98,16 @@ def stream_feed_ingest(
         fresh = _new_lines(batch, ledger, batch_id).persist()
         try:
             quarantine.write(batch_id, quality.quarantine_lines(fresh, day_first).where(F.col("reason") == "bad_datum"))
-            top = fact.read(before=batch_id).agg(F.max("sale_id")).first()[0] or 0
-            lines = transform.draw_customers(
-                transform.feed_sale_lines(fresh, products, day_first), customers, numbered=numbered
-            )
-            with_ids = consecutive_ids(
-                lines, ["sale_datetime", "product_id", "feed_file", "line_no"], out="sale_id", start=top + 1
-            )
-            fact.write(batch_id, model.conform(with_ids, model.SALES_COLUMNS))
+            top = ids.before(batch_id).agg(F.max("last_id")).first()[0] or 0
+            with temporary_tables(spark):
+                lines = transform.draw_customers(
+                    transform.feed_sale_lines(fresh, products, day_first), customers, numbered=numbered
+                )
+                with_ids = consecutive_ids(
+                    lines, ["sale_datetime", "product_id", "feed_file", "line_no"], out="sale_id", start=top + 1
+                )
+                fact.write(batch_id, model.conform(with_ids, model.SALES_COLUMNS))
+                ids.write(batch_id, with_ids.agg(F.coalesce(F.max("sale_id"), F.lit(top)).alias("last_id")))
             _record(ledger, batch_id, fresh)
         finally:
             fresh.unpersist()
@@ -282,26 +286,27 @@ def stream_monthly_revenue(
         rows = batch.select("sale_id", "sale_datetime", "revenue").persist()
         try:
             carried = clock.before(batch_id).agg(F.max("latest").alias("latest")).scalar()
-            judged = running_max_before(rows, "sale_id", "sale_datetime").withColumn(
-                "latest", F.greatest(F.col("before"), carried)
-            )
-            dropped = F.col("latest").isNotNull() & (F.col("sale_datetime") < F.col("latest") - delay)
-            delta = judged.groupBy(year_month(F.col("sale_datetime")).alias("month")).agg(
-                F.sum(F.when(~dropped, F.col("revenue"))).alias("revenue"),
-                F.count_if(~dropped).alias("lines"),
-                F.count_if(dropped).alias("dropped"),
-            )
-            merged = (
-                monthly.before(batch_id)
-                .unionByName(delta)
-                .groupBy("month")
-                .agg(
-                    F.sum("revenue").cast("decimal(38,2)").alias("revenue"),
-                    F.sum("lines").cast("bigint").alias("lines"),
-                    F.sum("dropped").cast("bigint").alias("dropped"),
+            with temporary_tables(spark):
+                judged = running_max_before(rows, "sale_id", "sale_datetime").withColumn(
+                    "latest", F.greatest(F.col("before"), carried)
                 )
-            )
-            monthly.write(batch_id, merged)
+                dropped = F.col("latest").isNotNull() & (F.col("sale_datetime") < F.col("latest") - delay)
+                delta = judged.groupBy(year_month(F.col("sale_datetime")).alias("month")).agg(
+                    F.sum(F.when(~dropped, F.col("revenue"))).alias("revenue"),
+                    F.count_if(~dropped).alias("lines"),
+                    F.count_if(dropped).alias("dropped"),
+                )
+                merged = (
+                    monthly.before(batch_id)
+                    .unionByName(delta)
+                    .groupBy("month")
+                    .agg(
+                        F.sum("revenue").cast("decimal(38,2)").alias("revenue"),
+                        F.sum("lines").cast("bigint").alias("lines"),
+                        F.sum("dropped").cast("bigint").alias("dropped"),
+                    )
+                )
+                monthly.write(batch_id, merged)
             clock.write(
                 batch_id,
                 clock.before(batch_id).unionByName(rows.agg(F.max("sale_datetime").alias("latest"))).agg(F.max("latest").alias("latest")),

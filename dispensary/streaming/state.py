@@ -18,6 +18,8 @@ class VersionedTable:
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
+        # Versions written by this object: the only ones it may remove.
+        self._written: set[int] = set()
 
     def _versions(self) -> list[int]:
         jvm = self.spark._jvm
@@ -43,7 +45,14 @@ class VersionedTable:
         return self.before(1 << 62)
 
     def write(self, batch_id: int, df: DataFrame) -> None:
+        """Write the batch's version; only the one before it is still needed, should the batch run again."""
         df.write.mode("overwrite").parquet(f"{self.root}/v={batch_id}")
+        for old in [v for v in self._versions() if v < batch_id][:-1]:
+            if old in self._written:
+                path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.root}/v={old}")
+                path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
+                self._written.remove(old)
+        self._written.add(batch_id)
 
 
 class BatchLog:

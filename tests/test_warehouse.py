@@ -115,7 +115,7 @@ def test_csv_to_warehouse_to_report(spark, sf0001):
     counts = {r.table_name: r.rows_loaded for r in loads.run_pipeline(spark, folder, root, star.products, star.regions, star.customers).collect()}
     assert counts["sales"] == 15
     wh = Warehouse(spark, root)
-    assert wh.read_side("quarantine").count() == 1
+    assert wh.read("quarantine").count() == 1
     top = reports.top_products(wh.star()).collect()
     assert {r.product_id for r in top} == {1, 3, 8}
     assert wh.read("sales").agg(F.min("sale_datetime")).first()[0] == dt.datetime(2025, 1, 2, 0)
@@ -135,10 +135,10 @@ def test_append_survives_failure_after_commit(spark, sf0001, monkeypatch):
     wh = _fresh(spark)
     wh.append("sales", star.sales)
 
-    def fail(self, table, load_id):
+    def fail(wh, load_id):
         raise RuntimeError("simulated loss after the lines were recorded")
 
-    monkeypatch.setattr(Warehouse, "publish", fail)
+    monkeypatch.setattr(loads, "publish_load", fail)
     try:
         loads.append_feed_to_fact(wh, feed, star.products, star.customers)
     except RuntimeError:
@@ -155,14 +155,14 @@ def test_append_survives_failure_after_commit(spark, sf0001, monkeypatch):
 
 def test_interrupted_load_is_finished_and_refused_load_changes_nothing(spark, sf0001, monkeypatch):
     star = read_star(spark, sf0001)
-    wh, publish = _fresh(spark), Warehouse.publish
+    wh = _fresh(spark)
 
-    def fail(self, table, load_id):
-        if table == "sales":
-            raise RuntimeError("simulated loss between customers and sales")
-        publish(self, table, load_id)
+    def fail(wh, load_id):
+        for table in ["violations", "products", "regions", "customers"]:
+            wh.publish(table, load_id)
+        raise RuntimeError("simulated loss between customers and sales")
 
-    monkeypatch.setattr(Warehouse, "publish", fail)
+    monkeypatch.setattr(loads, "publish_load", fail)
     with pytest.raises(RuntimeError, match="between customers and sales"):
         loads.load_warehouse(wh, star)
     monkeypatch.undo()
@@ -182,6 +182,6 @@ def test_unreadable_lines_are_quarantined_once(spark, sf0001):
     wh = _fresh(spark)
     wh.create_if_missing()
     assert loads.append_feed_to_fact(wh, feed, star.products, star.customers).count() == 0
-    assert wh.read_side("quarantine").count() == feed.count()
+    assert wh.read("quarantine").count() == feed.count()
     loads.append_feed_to_fact(wh, feed, star.products, star.customers)
-    assert wh.read_side("quarantine").count() == feed.count()
+    assert wh.read("quarantine").count() == feed.count()

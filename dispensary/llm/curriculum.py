@@ -60,13 +60,21 @@ def capped_targets(shares: np.ndarray, sizes: np.ndarray, budget: float, max_rep
     return targets
 
 
+def _once(value: Column, formula: Callable[[Column], Column]) -> Column:
+    """A formula of a value that is computed once, however often the formula uses it."""
+    return F.get(F.transform(F.array(value), formula), F.lit(0))
+
+
 def _position(fraction: Column) -> Column:
     """Invert a source's cumulative demand: the progress at which that fraction of it is reached."""
     curve = F.col("__curve")
-    step = F.least(F.size(F.filter(curve, lambda x: x <= fraction)), F.lit(STEPS)) - 1
-    low, high = F.get(curve, step), F.get(curve, step + 1)
-    inside = F.when(high > low, (fraction - low) / (high - low)).otherwise(F.lit(0.0))
-    return (step + inside) / STEPS
+
+    def within(step: Column) -> Column:
+        low, high = F.get(curve, step), F.get(curve, step + 1)
+        inside = F.when(high > low, (fraction - low) / (high - low)).otherwise(F.lit(0.0))
+        return (step + inside) / STEPS
+
+    return _once(F.least(F.size(F.filter(curve, lambda x: x <= fraction)), F.lit(STEPS)) - 1, within)
 
 
 def plan_mix(
@@ -113,12 +121,12 @@ def plan_mix(
     )
     last = F.round("target").cast("bigint")
 
-    def copy(k: Column) -> Column:
-        begin = F.col("__start") + k * F.col("source_size")
-        words = F.greatest(F.lit(0), F.least(F.col("size"), last - begin))
-        return F.struct(_position(F.try_divide(begin, F.col("target"))).alias("position"), words.alias("words"))
+    def copy(begin: Column) -> Column:
+        position = _once(F.try_divide(begin, F.col("target")), _position)
+        return F.struct(position.alias("position"), F.least(F.col("size"), last - begin).alias("words"))
 
-    copies = F.filter(F.transform(F.sequence(F.lit(0), F.lit(max_repeats - 1)), copy), lambda c: c["words"] > 0)
+    begins = F.transform(F.sequence(F.lit(0), F.lit(max_repeats - 1)), lambda k: F.col("__start") + k * F.col("source_size"))
+    copies = F.transform(F.filter(begins, lambda begin: (F.col("size") > 0) & (begin < last)), copy)
     return (
         start.withColumn("copies", copies)
         .withColumn("taken", F.aggregate("copies", F.lit(0).cast("bigint"), lambda n, c: n + c["words"]))

@@ -89,7 +89,7 @@ def load_warehouse(wh: Warehouse, star: Star, mode: str = "append", sides: dict[
 
     An appending load is all or nothing: its rows, and those of ``sides`` for
     side tables, are staged under one load id, the id is recorded in
-    ``committed_loads``, and then the staged files move into the tables.  A
+    ``committed_loads``, and then the staged folders move into the tables.  A
     load that fails before the record leaves no trace in the tables; one that
     fails later is finished by the next run.
     """
@@ -119,7 +119,7 @@ def load_warehouse(wh: Warehouse, star: Star, mode: str = "append", sides: dict[
 
 
 def publish_load(wh: Warehouse, load_id: str) -> None:
-    """Move all staged files of a committed load into their tables, the fact last."""
+    """Move all staged rows of a committed load into their tables, the fact last."""
     for table in ["violations", "quarantine", *LOAD_ORDER]:
         wh.publish(table, load_id)
 
@@ -174,7 +174,7 @@ def append_feed_to_fact(
 
     The load survives a failure at any point: the new fact rows are first
     written to a staging folder, then the loaded lines are recorded with the
-    load's id (the commit point), then the staged files are moved into the
+    load's id (the commit point), then the staged folder is moved into the
     fact.  A run that finds a recorded but unpublished load finishes moving
     it before doing anything else; a load that failed before its lines were
     recorded is not part of the fact and its lines are loaded again.

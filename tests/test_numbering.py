@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import os
 import random
+from urllib.parse import urlparse
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from dispensary.operators.numbering import carry_forward, consecutive_ids, running_max_before, running_sum
+from dispensary.session import temporary_tables
 
 
 def _rows(n: int = 3000, seed: int = 7):
@@ -45,3 +48,11 @@ def test_carry_forward_matches_last_non_null_per_group(spark):
     want = df.select("k", F.last("a", ignorenulls=True).over(w).alias("a"), F.last("b", ignorenulls=True).over(w).alias("b"))
     assert got.select("k", "a", "b").exceptAll(want).count() == 0
     assert want.exceptAll(got.select("k", "a", "b")).count() == 0
+
+
+def test_intermediate_tables_are_removed_after_the_run(spark):
+    with temporary_tables(spark):
+        numbered = consecutive_ids(spark.range(20), ["id"])
+        files = numbered.inputFiles()
+        assert numbered.count() == 20 and all(os.path.exists(urlparse(f).path) for f in files)
+    assert files and not any(os.path.exists(urlparse(f).path) for f in files)

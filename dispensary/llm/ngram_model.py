@@ -1,14 +1,15 @@
 """Scoring texts with an interpolated, modified Kneser-Ney bigram model of the corpus itself.
 
-The corpus is cut into shards by a hash of each pair of neighbouring words, so that neither
-counts nor look-ups of a frequent word meet in one task:
+The corpus is cut into shards by a hash of each pair of neighbouring words.  A batch of documents
+sends each of its different pairs once, with a count, so that neither counts nor look-ups of a
+frequent word or pair meet in one task:
 
-1. Each batch of documents sends every shard its word pairs, packed as arrays.
-2. Each shard counts its pairs, and sends what it knows of each word to that word's shard.
+1. Each batch of documents sends every shard its different word pairs, packed as arrays.
+2. Each shard adds up its pairs' counts, and sends what it knows of each word to that word's shard.
 3. Word shards add up the words' figures and return them to the shards that asked.
 4. Each shard holds its counts in sorted hash arrays, memory-mapped from an unnamed file,
-   looks up every pair of every document, and returns partial sums for each batch's documents.
-5. The sums of each batch are added up by document.
+   looks up the pairs of every batch, and returns their probabilities.
+5. Each batch adds up the probabilities of its documents' pairs.
 """
 
 from __future__ import annotations
@@ -28,7 +29,8 @@ from dispensary.llm.text import ODD, mixed, word_hashes
 
 #: Word pairs that one shard holds, on average, and that a batch of documents gathers.
 SHARD_TOKENS = 4_000_000
-START, END = np.uint64(1), np.uint64(2)
+#: Stands before the first word of a document and after its last.
+EDGE = np.uint64(1)
 #: Figures of a word: its count, the different words before it, the pairs it begins, and how
 #: many different pairs it begins once, twice and more often.
 FIGURES = 6
@@ -65,25 +67,43 @@ def _mapped(array: np.ndarray) -> np.ndarray:
         return np.memmap(file, dtype=array.dtype, mode="r", shape=array.shape)
 
 
+def _different(words: np.ndarray, word: np.ndarray, shards: int) -> tuple[np.ndarray, ...]:
+    """Different pairs of a batch, sorted by shard.
+
+    Returns the places of their words, their shards, which of them are the first to end in their
+    word, and each token's pair.
+    """
+    pairs, at = np.unique(np.roll(word, 1).astype(np.int64) * len(words) + word, return_inverse=True)
+    before, after = np.divmod(pairs, len(words))
+    shard = ((mixed(words[before] * ODD + words[after]) >> np.uint64(32)) % np.uint64(shards)).astype(np.int64)
+    order = np.argsort(shard, kind="stable")
+    place = np.empty_like(order)
+    place[order] = np.arange(len(order))
+    before, after, first = before[order], after[order], np.zeros(len(order), dtype=bool)
+    first[np.unique(after, return_index=True)[1]] = True
+    return before, after, shard[order], first, place[at]
+
+
 def _pairs(batches: Iterator[pd.DataFrame], shards: int) -> Iterator[pd.DataFrame]:
-    """Word pairs of the documents, packed for each shard."""
+    """Different word pairs of each batch, packed for each shard, and its documents under a negative number."""
 
     def packed(docs: list[tuple[int, bool, np.ndarray]]) -> pd.DataFrame:
-        before = np.concatenate([np.append(START, h) for *_, h in docs])
-        word = np.concatenate([np.append(h, END) for *_, h in docs])
-        doc = np.repeat(np.arange(len(docs)), [len(h) + 1 for *_, h in docs])
+        words, word, often = np.unique(np.concatenate([x for *_, h in docs for x in (h, [EDGE])]), return_inverse=True, return_counts=True)
+        order = np.argsort(-often, kind="stable")  # frequent words get small numbers, which compress well
+        rank = np.empty_like(order)
+        rank[order] = np.arange(len(order))
+        words, word = words[order], rank[word]
         ids = np.array([i for i, *_ in docs], dtype=np.int64)
-        trains = np.array([t for _, t, _ in docs], dtype=np.uint8)
-        shard = ((mixed(before * ODD + word) >> np.uint64(32)) % np.uint64(shards)).astype(np.int32)
-        order = np.argsort(shard, kind="stable")
-        cuts = np.flatnonzero(np.diff(shard[order], prepend=-1, append=shards))
-        rows = []
+        lengths = np.array([len(h) + 1 for *_, h in docs])
+        trains = np.repeat([t for _, t, _ in docs], lengths)
+        rows = [(~batch_id, batch_id, _pack(ids.view(np.uint64), lengths, words, word))]
+        before, after, shard, first, at = _different(words, word, shards)
+        counts = np.bincount(at[trains], minlength=len(shard))
+        cuts = np.flatnonzero(np.diff(shard, prepend=-1, append=shards))
         for a, b in zip(cuts, cuts[1:]):
-            own = order[a:b]
-            words, at = np.unique(np.concatenate((before[own], word[own])), return_inverse=True)
-            holders, counts = np.unique(doc[own], return_counts=True)
-            data = _pack(ids[holders].view(np.uint64), trains[holders], counts, words, at[: b - a], at[b - a :])
-            rows.append((int(shard[own[0]]), batch_id, data))
+            own, places = np.unique(np.concatenate((before[a:b], after[a:b])), return_inverse=True)
+            steps = np.diff(places[: b - a], prepend=0)  # pairs are sorted by their first word
+            rows.append((int(shard[a]), batch_id, _pack(words[own], steps, places[b - a :], counts[a:b], first[a:b].view(np.uint8))))
         return pd.DataFrame(rows, columns=["shard", "batch", "pairs"])
 
     waiting, tokens, batch_id = [], 0, TaskContext.get().partitionId() << 32
@@ -104,19 +124,18 @@ MISSING = -(2**63)
 
 
 class Shard:
-    """One shard's pairs: sorted words, sorted different pairs of training documents, and their counts."""
+    """One shard's pairs: sorted words, each batch's pairs, and the sorted pairs of training documents with their counts."""
 
     def __init__(self, packed: pd.Series):
         parts = [_unpack(x) for x in packed]
-        self.words = np.unique(np.concatenate([p[3] for p in parts]))
-        self.docs, self.pairs, trained = [], [], []
-        for ids, trains, counts, words, before, word in parts:
+        self.words = np.unique(np.concatenate([p[0] for p in parts]))
+        self.pairs, self.first = [], [p[4].astype(bool) for p in parts]
+        for words, steps, after, *_ in parts:
             place = np.searchsorted(self.words, words).astype(np.int64)
-            pair = place[before] * len(self.words) + place[word]
-            self.docs.append((ids.view(np.int64), counts.astype(np.int64)))
-            self.pairs.append(pair)
-            trained.append(pair[np.repeat(trains, counts).astype(bool)])
-        self.known, self.counts = np.unique(np.concatenate(trained), return_counts=True)
+            self.pairs.append(place[np.cumsum(steps, dtype=np.int64)] * len(self.words) + place[after])
+        counts = np.concatenate([p[3] for p in parts])
+        self.known, at = np.unique(np.concatenate(self.pairs)[counts > 0], return_inverse=True)
+        self.counts = np.bincount(at, counts[counts > 0], minlength=len(self.known)).astype(np.int64)
 
     def figures(self) -> np.ndarray:
         """What this shard adds to the figures of its words: one row a figure."""
@@ -129,6 +148,8 @@ class Shard:
 
 def _ask(shard: int, packed: pd.Series, shards: int) -> pd.DataFrame:
     """The shard's figures, for the shards of its words."""
+    if shard < 0:  # documents, which only their batch needs
+        return pd.DataFrame(columns=["home", "shard", "figures"])
     own = Shard(packed)
     figures, home = own.figures(), (own.words % np.uint64(shards)).astype(np.int64)
     found = np.array([(own.counts == k).sum() for k in (1, 2, 3, 4)])
@@ -165,7 +186,7 @@ def discounts(n1: float, n2: float, n3: float, n4: float) -> np.ndarray:
 
 
 def _score(packed: pd.DataFrame, answers: pd.Series, totals: np.ndarray) -> pd.DataFrame:
-    """Partial sums of the shard's pairs for each batch of documents."""
+    """What the model knows of each batch's pairs in this shard."""
     own = Shard(packed["pairs"])
     tokens, words, pairs = totals[:3].astype(float)
     after = discounts(*totals[3:7])
@@ -182,29 +203,41 @@ def _score(packed: pd.DataFrame, answers: pd.Series, totals: np.ndarray) -> pd.D
     known = _mapped(own.known)
     higher = _mapped((own.counts - taken[np.minimum(own.counts, 3)]) / begins[own.known // len(own.words)])
     rows = []
-    for batch_id, (ids, counts), pair in zip(packed["batch"], own.docs, own.pairs):
+    for shard, batch_id, pair, first in zip(packed["shard"], packed["batch"], own.pairs, own.first):
         before, word = np.divmod(pair, len(own.words))
         chance = left[before] * lower[word]
         if len(known):
             place = np.minimum(np.searchsorted(known, pair), len(known) - 1)
             chance += np.where(known[place] == pair, higher[place], 0)
-        sums = lambda x: np.add.reduceat(x, np.cumsum(counts) - counts)
-        found = [sums((own.words == END)[word].astype(np.int64)), counts, sums((count > 0)[word].astype(np.int64))]
-        scores = [sums(x).astype(np.float32) for x in (base[word], np.log10(chance))]
-        rows.append((batch_id, int(tokens), _pack(ids.view(np.uint64), *found, *scores)))
-    return pd.DataFrame(rows, columns=["batch", "train_tokens", "sums"])
+        ends = word[first]  # what concerns a word alone is told once a batch
+        found = _pack((count > 0)[ends].astype(np.uint8), base[ends].astype(np.float32), np.log10(chance).astype(np.float32))
+        rows.append((~batch_id, shard, int(tokens), found))
+    return pd.DataFrame(rows, columns=["docs", "shard", "train_tokens", "found"])
 
 
-SUMS = ["copies", "n_tokens", "n_known", "base_score", "score"]
+def _told(packed: pd.DataFrame, found: pd.DataFrame) -> pd.DataFrame:
+    """A shard's answers to all batches; nothing for documents."""
+    if packed["shard"].iloc[0] < 0:
+        return pd.DataFrame(columns=["docs", "shard", "train_tokens", "found"])
+    return _score(packed, found["figures"], np.array(found["totals"].iloc[0]))
 
 
-def _added(batch: pd.DataFrame) -> pd.DataFrame:
-    """The sums of one batch's documents over all shards."""
-    parts = [_unpack(x) for x in batch["sums"]]
-    ids, at = np.unique(np.concatenate([p[0] for p in parts]), return_inverse=True)
-    sums = {c: np.bincount(at, np.concatenate([p[1 + k] for p in parts])) for k, c in enumerate(SUMS)}
-    found = pd.DataFrame({"id": ids.view(np.int64), "train_tokens": batch["train_tokens"].iloc[0], **sums})
-    return found.astype({c: "int64" for c in SUMS[:3]})
+def _added(docs: pd.DataFrame, told: pd.DataFrame, shards: int) -> pd.DataFrame:
+    """The sums of one batch's documents over all their pairs; nothing for a shard's pairs."""
+    if not len(told):
+        return pd.DataFrame(columns=["id", "train_tokens", *SUMS])
+    ids, lengths, words, word = _unpack(docs["pairs"].iloc[0])
+    _, after, _, first, at = _different(words, word, shards)
+    lengths = lengths.astype(np.int64)
+    known, base, chance = map(np.concatenate, zip(*map(_unpack, told.sort_values("shard")["found"])))
+    own = np.empty((2, len(words)))
+    own[:, after[first]] = known, base
+    sums = [np.add.reduceat(x.astype(float), np.cumsum(lengths) - lengths) for x in (own[0][word], own[1][word], chance[at])]
+    found = pd.DataFrame({"id": ids.view(np.int64), "train_tokens": told["train_tokens"].iloc[0], **dict(zip(SUMS, [lengths, *sums]))})
+    return found.astype({"n_known": "int64"})
+
+
+SUMS = ["n_tokens", "n_known", "base_score", "score"]
 
 
 def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -224,31 +257,25 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
     rows = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"), F.coalesce(training, F.lit(False)).alias("train"))
     letters = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shards = max(1, letters // (6 * SHARD_TOKENS))
-    pairs = rows.mapInPandas(lambda batches: _pairs(batches, shards), "shard int, batch bigint, pairs binary")
+    pairs = rows.mapInPandas(lambda batches: _pairs(batches, shards), "shard bigint, batch bigint, pairs binary")
     asked = pairs.groupBy("shard").applyInPandas(
-        lambda key, own: _ask(int(key[0]), own["pairs"], shards), "home int, shard int, figures binary"
+        lambda key, own: _ask(int(key[0]), own["pairs"], shards), "home bigint, shard bigint, figures binary"
     )
-    answers = asked.groupBy("home").applyInPandas(_answer, "shard int, figures binary, sums array<bigint>")
+    answers = asked.groupBy("home").applyInPandas(_answer, "shard bigint, figures binary, sums array<bigint>")
     totals = answers.agg(F.array(*(F.sum(F.get("sums", F.lit(k))) for k in range(TOTALS))))
     # The sums join as a subquery of the same plan, so the word pairs are shuffled once for all steps.
     told = answers.select("shard", "figures").withColumn("totals", totals.scalar())
-    parts = (
-        pairs.groupBy("shard")
-        .cogroup(told.groupBy("shard"))
-        .applyInPandas(
-            lambda own, found: _score(own, found["figures"], np.array(found["totals"][0])),
-            "batch bigint, train_tokens bigint, sums binary",
-        )
-        .groupBy("batch")
-        .applyInPandas(
-            _added,
-            "id bigint, train_tokens bigint, copies bigint, n_tokens bigint, n_known bigint, base_score double, score double",
-        )
+    scored = pairs.groupBy("shard").cogroup(told.groupBy("shard")).applyInPandas(
+        _told, "docs bigint, shard bigint, train_tokens bigint, found binary"
+    )
+    added = pairs.groupBy("shard").cogroup(scored.groupBy("docs")).applyInPandas(
+        lambda docs, found: _added(docs, found, shards),
+        "id bigint, train_tokens bigint, n_tokens bigint, n_known bigint, base_score double, score double",
     )
-    each = lambda c: (F.sum(c) / F.sum("copies")).alias(c)
-    whole = lambda c: (F.sum(c) / F.sum("copies")).cast("bigint").alias(c)
+    one = lambda c: F.avg(c).alias(c)
+    whole = lambda c: F.avg(c).cast("bigint").alias(c)
     return (
-        parts.groupBy("id")
-        .agg(whole("n_tokens"), whole("n_known"), F.max("train_tokens").alias("train_tokens"), each("base_score"), each("score"))
+        added.groupBy("id")
+        .agg(whole("n_tokens"), whole("n_known"), F.max("train_tokens").alias("train_tokens"), one("base_score"), one("score"))
         .select(F.when(F.col("id") != MISSING, F.col("id")).alias(id_col), "n_tokens", "n_known", "train_tokens", "base_score", "score")
     )

@@ -60,6 +60,16 @@ def test_scores_match_plain_model(spark, monkeypatch):
         assert r.score == pytest.approx(sum(log10(chance(v, w)) for v, w in zip(["<s>", *own], own)))
 
 
+def test_frequent_pair_is_sent_once_a_batch(spark):
+    docs = frame(spark, [(i, "a b " * 50) for i in range(300)]).repartition(10).selectExpr("doc_id AS id", "text", "true AS train")
+    sent = docs.mapInPandas(lambda x: ngram_model._pairs(x, 4), "shard bigint, batch bigint, pairs binary").where("shard >= 0").collect()
+    batches = {r.batch for r in sent}
+    counts = [ngram_model._unpack(r.pairs)[3] for r in sent]
+    assert len(batches) == 10
+    assert sum(map(len, counts)) == 4 * len(batches)  # edge a, a b, b a, b edge
+    assert sum(int(c.sum()) for c in counts) == 300 * 101
+
+
 def test_odd_tables(spark):
     assert score_texts(frame(spark, []), F.lit(True)).count() == 0
     alone = score_texts(frame(spark, [(1, "a b"), (2, "")]), F.lit(False)).collect()

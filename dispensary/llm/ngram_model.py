@@ -243,7 +243,7 @@ SUMS = ["n_tokens", "n_known", "base_score", "score"]
 def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Score every document with a model counted from those for which ``training`` is true.
 
-    Tokens are the text's words with A-Z lowered and one end.  Returns, for each id,
+    Tokens are the text's words with A-Z lowered and one end.  Returns, for each row,
 
     * ``n_tokens``, and ``n_known``, how many of them occur in training
     * ``train_tokens``, all tokens in training
@@ -251,8 +251,8 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
       training tokens, V of them different
     * ``score``, the log10 probability of the text under the model
 
-    A null or blank text has only its end.  Repeated rows train the model each time and give
-    one result.  Without training documents all tokens are equally improbable.
+    A null or blank text has only its end.  Each row trains the model and has its own result,
+    also if its id is missing or occurs again.  Without training documents all tokens are equally improbable.
     """
     rows = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"), F.coalesce(training, F.lit(False)).alias("train"))
     letters = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
@@ -272,10 +272,6 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
         lambda docs, found: _added(docs, found, shards),
         "id bigint, train_tokens bigint, n_tokens bigint, n_known bigint, base_score double, score double",
     )
-    one = lambda c: F.avg(c).alias(c)
-    whole = lambda c: F.avg(c).cast("bigint").alias(c)
-    return (
-        added.groupBy("id")
-        .agg(whole("n_tokens"), whole("n_known"), F.max("train_tokens").alias("train_tokens"), one("base_score"), one("score"))
-        .select(F.when(F.col("id") != MISSING, F.col("id")).alias(id_col), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+    return added.select(
+        F.when(F.col("id") != MISSING, F.col("id")).alias(id_col), "n_tokens", "n_known", "train_tokens", "base_score", "score"
     )

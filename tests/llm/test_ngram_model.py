@@ -74,7 +74,7 @@ def test_odd_tables(spark):
     assert score_texts(frame(spark, []), F.lit(True)).count() == 0
     alone = score_texts(frame(spark, [(1, "a b"), (2, "")]), F.lit(False)).collect()
     assert all(r.score == 0 and r.train_tokens == 0 for r in alone)
-    rows = [(1, "a b a"), (1, "a b a"), (None, "a"), (3, "b " * 100_000)]
+    rows = [(1, "a b a"), (1, "a b a"), (1, "b"), (None, "a"), (None, "a b"), (3, "b " * 100_000)]
     docs = frame(spark, rows).selectExpr("*", "1 as id", "2 as shard", "3 as pairs")
-    got = {r.doc_id: r.n_tokens for r in score_texts(docs, F.lit(True)).collect()}
-    assert got == {1: 4, None: 2, 3: 100_001}
+    got = Counter((r.doc_id, r.n_tokens) for r in score_texts(docs, F.lit(True)).collect())
+    assert got == {(1, 4): 2, (1, 2): 1, (None, 2): 1, (None, 3): 1, (3, 100_001): 1}

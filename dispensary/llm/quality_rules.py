@@ -133,11 +133,15 @@ def verdict(rules: list[Rule]) -> Column:
 
 
 def _cuts(labelled: DataFrame) -> dict[str, list[float]]:
-    """Candidate thresholds: midway between neighbouring percentiles, of all texts and of the poor."""
-    steps = [k / 20 for k in range(21)]
+    """Candidate thresholds: midway between neighbouring percentiles, of all texts and of the poor.
+
+    Percentiles lie closer together at both ends, where rare faults show.
+    """
+    ends = [0.001, 0.002, 0.005, 0.01, 0.02, 0.03]
+    steps = sorted([k / 20 for k in range(21)] + ends + [1 - x for x in ends])
     found = labelled.agg(
-        *(F.percentile_approx(measure(m), steps, 1000).alias(f"{m} all") for m in MEASURES),
-        *(F.percentile_approx(F.when(F.col("poor"), measure(m)), steps, 1000).alias(f"{m} poor") for m in MEASURES),
+        *(F.percentile_approx(measure(m), steps, 10_000).alias(f"{m} all") for m in MEASURES),
+        *(F.percentile_approx(F.when(F.col("poor"), measure(m)), steps, 10_000).alias(f"{m} poor") for m in MEASURES),
     ).first()
     values = {m: sorted({*(found[f"{m} all"] or ()), *(found[f"{m} poor"] or ())}) for m in MEASURES}
     return {m: [(a + b) / 2 for a, b in zip(v, v[1:])] for m, v in values.items()}
@@ -156,16 +160,16 @@ def learn_rules(
     its rows (by a hash of their counts) grow rules, one third prunes them.  A rule grows by the
     threshold with the largest information gain, is cut back to the conditions that are purest
     on the pruning rows, and joins the list if at least that share ``purity`` of what it covers
-    is poor there.  Rows it covers are set aside before the next rule.  Each step reads one
-    table of counts by measure and interval, computed over all labelled rows.
+    is poor there.  Rows it covers are set aside before the next rule, whose candidate thresholds
+    come from the rows that are left.  Each step reads one table of counts by measure and interval,
+    computed over all of these rows.
     """
-    cuts = _cuts(labelled)
     grows = F.pmod(F.xxhash64("n_words", "word_chars", "n_capitals"), F.lit(3)) > 0
-    interval = lambda m: F.size(F.filter(F.array(*map(F.lit, cuts[m])), lambda c: measure(m) > c))
-    slots = F.array(*(F.struct(F.lit(m).alias("measure"), interval(m).alias("interval")) for m in MEASURES if cuts[m]))
 
-    def counts(rule: Rule, rules: list[Rule]) -> dict[str, list[list[int]]]:
+    def counts(rule: Rule, rules: list[Rule], cuts: dict[str, list[float]]) -> dict[str, list[list[int]]]:
         """Per measure and interval: poor and fine growing rows, poor and fine pruning rows."""
+        interval = lambda m: F.size(F.filter(F.array(*map(F.lit, cuts[m])), lambda c: measure(m) > c))
+        slots = F.array(*(F.struct(F.lit(m).alias("measure"), interval(m).alias("interval")) for m in MEASURES if cuts[m]))
         sums = [F.count_if(a & b) for a in (F.col("grows"), ~F.col("grows")) for b in (F.col("poor"), ~F.col("poor"))]
         rows = (
             labelled.where(verdict(rules) & _all(rule))
@@ -178,11 +182,11 @@ def learn_rules(
         return table
 
     rules: list[Rule] = []
-    while len(rules) < max_rules and any(cuts.values()):
+    while len(rules) < max_rules and any((cuts := _cuts(labelled.where(verdict(rules)))).values()):
         rule: Rule = ()
         stages = []  # poor and fine pruning rows under each beginning of the rule
         while len(rule) < max_conditions:
-            table = counts(rule, rules)
+            table = counts(rule, rules, cuts)
             poor, fine = (sum(n[i] for n in next(t for m, t in table.items() if cuts[m])) for i in (0, 1))
             if poor < least or (rule and not fine):
                 break

@@ -44,6 +44,17 @@ def test_rules_hold_on_other_documents(spark):
     assert np.mean([r.kept for r in rows if not r.quality]) <= 0.2
 
 
+def test_rare_fault_gets_its_own_threshold(spark):
+    """Invented counts: 3% of the poor texts have many exclamation marks, and one of them extremely many."""
+    columns = "n_words n_symbols n_exclamations word_chars n_capitals n_dup_lines n_repeat_words n_bare poor".split()
+    row = lambda i, symbols, marks, poor: (100, symbols, marks, 500 + i % 97, i % 7, 0, 0, 0, poor)
+    rows = [row(i, 1, i % 3, False) for i in range(3000)] + [row(i, 30, i % 3, True) for i in range(1000)]
+    rows += [row(i, 1, 10 + i % 5 if i else 100_000, True) for i in range(30)]
+    counted = spark.createDataFrame(rows, columns)
+    kept = counted.where(verdict(learn_rules(counted)))
+    assert kept.where("poor").count() == 0 and kept.count() == 3000
+
+
 def test_rules_are_readable_expressions(spark):
     rule = (Condition("symbols", True, 0.5), Condition("word length", False, 4.0))
     assert [str(c) for c in rule] == ["symbols > 0.5", "word length <= 4"]

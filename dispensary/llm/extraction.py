@@ -23,6 +23,8 @@ INLINE = frozenset(
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose text is never shown as part of a page.
 HIDDEN = frozenset("head title script style noscript template svg iframe object select textarea button".split())
+#: Elements that can stand in a head; any other one, or text, ends it, as its end tag can be left out.
+IN_HEAD = frozenset("html base basefont bgsound link meta title style script noscript noframes template".split())
 #: Elements that another one of the same kind ends, up to the given containers.
 CLOSED_BY_NEXT = {"p": "", "li": "ul ol menu", "dt": "dl", "dd": "dl", "tr": "table", "td": "tr table", "th": "tr table", "option": "select"}
 
@@ -56,6 +58,8 @@ class Blocks(HTMLParser):
         self.parts, self.linked = [], 0
 
     def handle_starttag(self, tag, attrs):
+        if tag == "body" or (tag not in IN_HEAD and self.in_head()):
+            self.close_to("head", ())
         if tag in INLINE:
             self.links += tag == "a"
             if tag == "br":
@@ -74,6 +78,9 @@ class Blocks(HTMLParser):
         self.open.append((tag, frozenset(words), "data-main" in given))
         self.hidden += tag in HIDDEN
 
+    def in_head(self) -> bool:
+        return bool(self.open) and self.open[-1][0] == "head"
+
     def close_to(self, tag: str, containers: Iterable[str]) -> None:
         """Close the innermost open ``tag`` and all inside it, unless a container lies between."""
         for k in range(len(self.open) - 1, -1, -1):
@@ -92,6 +99,8 @@ class Blocks(HTMLParser):
         self.close_to(tag, ())
 
     def handle_data(self, data):
+        if self.in_head() and not data.isspace():
+            self.close_to("head", ())
         if not self.hidden:
             self.parts.append(data)
             self.linked += len(data) if self.links else 0

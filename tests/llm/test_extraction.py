@@ -17,6 +17,13 @@ def test_article_without_its_surroundings():
     assert main_text(PAGE, default_field()) == "Salt & pepper\nFirst part goes on.\nSecond été <p>.\nThird."
 
 
+@pytest.mark.parametrize("end", ["<body>", ""])
+def test_head_without_end_tag(end):
+    page = PAGE.replace("</head>\n<body>", end)
+    assert main_text(page, default_field()) == main_text(PAGE, default_field())
+    assert [b.text for b in blocks_of("<head><title>T</title><meta name=a>Text <b>goes</b> on")] == ["Text goes on"]
+
+
 def test_held_out_pages():
     wrong = total = 0
     for page in labelled_pages(210, seed=1234):

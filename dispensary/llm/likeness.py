@@ -20,28 +20,44 @@ SAMPLES = 64
 SHINGLE = 5
 #: Weight of a single word against a shingle; single words keep short texts comparable.
 WORD_WEIGHT = 0.2
-#: Random draws for each sample; a term's hash picks one.
-DRAWS = 1 << 16
+#: Equally probable ranges of c, and of r, that the first bits of a term's hash choose from.
+RANGES = 1 << 8
 #: Terms sampled at a time.
 BLOCK = 4096
 
 _EMPTY = np.uint64(0x51ED270B9F2A3C77)
 
 
+def _gamma(u: np.ndarray) -> np.ndarray:
+    """The value below which a gamma-distributed number of shape 2 lies with probability u."""
+    e = -np.log1p(-u)
+    s = np.sqrt(2 * e)
+    x = s * (1 + s * (1 / 3 + s / 36))  # Newton's method for x - ln(1 + x) = e, from the beginning of its series
+    for _ in range(2):
+        x = x - (x - np.log1p(x) - e) * (1 + 1 / np.maximum(x, 1e-300))
+    return x
+
+
 @lru_cache(maxsize=1)
-def _draws() -> tuple[np.ndarray, ...]:
-    """For each draw: r, ln c (r and c gamma-distributed) and a uniform b; for each sample, a multiplier."""
+def _bounds() -> tuple[np.ndarray, np.ndarray]:
+    """For each range of c and r, a value that ln c - r does not fall below; for each sample, a multiplier."""
+    edges = np.append(_gamma(np.arange(RANGES) / RANGES), np.inf)
+    with np.errstate(divide="ignore"):
+        least = np.log(edges[:-1])[:, None] - edges[1:]
     rng = np.random.Generator(np.random.PCG64(2011))
-    r, c, b = rng.gamma(2, size=DRAWS), rng.gamma(2, size=DRAWS), rng.random(DRAWS)
-    return r, np.log(c), b, rng.integers(2**63, size=SAMPLES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+    return (least - 1e-4).astype(np.float32).ravel(), rng.integers(2**63, size=SAMPLES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
-@lru_cache(maxsize=64)
-def _samples(weight: float) -> tuple[np.ndarray, np.ndarray]:
-    """ln a and t of every draw for a term of this weight; most terms share a few weights."""
-    r, c, b, _ = _draws()
-    t = np.floor(np.log(weight) / r + b)
-    return (c - r * (t - b + 1)).astype(np.float32), t.astype(np.int32)
+def _sampled(hashes: np.ndarray, logs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """ln a and t of terms with these hashes for a sample, and these logarithms of their weights."""
+    fine = mixed(mixed(hashes) * ODD)
+    later = mixed(fine * ODD + np.uint64(1))
+    part = lambda x: (x.astype(np.float64) + 0.5) / 2**32
+    c = _gamma(((hashes >> np.uint64(56)) + part(fine >> np.uint64(32))) / RANGES)
+    r = _gamma(((hashes >> np.uint64(48) & np.uint64(0xFF)) + part(fine & np.uint64(0xFFFFFFFF))) / RANGES)
+    b = part(later >> np.uint64(32))
+    t = np.floor(logs / r + b)
+    return np.log(c) - r * (t - b + 1), t
 
 
 def weighted_terms(text: str) -> tuple[np.ndarray, np.ndarray]:
@@ -65,24 +81,31 @@ def fingerprint(text: str | None) -> np.ndarray:
     t = floor(ln w / r + b) and ln a = ln c - r (t - b + 1); the term with the smallest a is
     sampled, together with its t.  Two texts draw the same sample with a probability equal to
     their generalised Jaccard similarity.  All texts without words are alike.
+
+    r, c and b come from the term's own hash for the sample.  As ln a is at least ln c - r - ln w, they
+    are computed only for terms whose first bits leave them a chance to be the smallest.
     """
     terms, weights = weighted_terms(text or "")
-    multipliers = _draws()[-1]
-    low, chosen = np.full(SAMPLES, np.inf, dtype=np.float32), np.zeros(SAMPLES, dtype=np.uint64)
-    every = np.arange(SAMPLES)
-    order = np.argsort(weights, kind="stable")
-    cuts = np.flatnonzero(np.diff(weights[order], prepend=0, append=np.inf))
-    for first, end in zip(cuts, cuts[1:]):
-        logs, steps = _samples(round(float(weights[order[first]]), 6))
-        for i in range(first, end, BLOCK):
-            own = terms[order[i : min(i + BLOCK, end)]]
-            draw = (own[:, None] * multipliers >> np.uint64(48)).astype(np.int32)
-            value = logs[draw]
-            best = value.argmin(axis=0)
-            found, t = value[best, every], steps[draw[best, every]]
-            less = found < low
-            low[less] = found[less]
-            chosen[less] = (own[best] + t.astype(np.uint64) * ODD)[less]
+    logs = np.log(weights)
+    bounds, multipliers = _bounds()
+    low, chosen = np.full(SAMPLES, np.inf), np.zeros(SAMPLES, dtype=np.uint64)
+    for i in range(0, len(terms), BLOCK):
+        own, log = terms[i : i + BLOCK], logs[i : i + BLOCK]
+        hashes = own[:, None] * multipliers
+        bound = bounds.take((hashes >> np.uint64(48)).view(np.int64), mode="clip")
+        bound -= log.astype(np.float32)[:, None]
+        # The terms with the lowest bound come first: what they reach rules out most others.
+        limit = bound.min(axis=0)
+        for _ in range(2):
+            found = np.flatnonzero(bound <= limit)
+            at, sample = np.divmod(found, SAMPLES)
+            value, t = _sampled(hashes.ravel()[found], log[at])
+            before = low.copy()
+            np.minimum.at(low, sample, value)
+            less = (value == low[sample]) & (value < before[sample])
+            chosen[sample[less]] = own[at[less]] + t[less].astype(np.int64).astype(np.uint64) * ODD
+            bound.ravel()[found] = np.inf
+            limit = low.astype(np.float32)
     return (mixed(chosen) & np.uint64(0xFFFF)).astype("<u2")
 
 

@@ -29,6 +29,16 @@ def test_agreement_estimates_similarity():
     assert likeness(fingerprint("A b\tC"), fingerprint("a B c")) == 1 == likeness(fingerprint(None), fingerprint(" "))
 
 
+def test_agreement_estimates_similarity_of_long_texts():
+    """Texts that share their frequent words, but none of their several hundred thousand shingles."""
+    errors = []
+    for seed in range(6):
+        rng = np.random.default_rng(seed)
+        a, b = (" ".join(f"{seed}w{k}" for k in rng.integers(3000, size=300_000)) for _ in range(2))
+        errors.append(likeness(fingerprint(a), fingerprint(b)) - exact(a, b))
+    assert abs(np.mean(errors)) < 0.05 and np.max(np.abs(errors)) < 0.15
+
+
 def test_neighbours(spark):
     rng = random.Random(10)
     rows = [(7 * i, words(rng, rng.randint(0, 40))) for i in range(200)] + [(3, None), (2000, ""), (2001, "é"), (2002, "z" * 200_000)]

@@ -12,6 +12,9 @@ Each module holds one operator over DataFrames of documents or web pages:
 * ``quality_model`` -- a quality classifier trained from overlapping heuristics
 * ``near_copies``   -- groups of near copies by SimHash
 * ``likeness``      -- document fingerprints whose agreement estimates similarity
+* ``filter_audit``  -- what filters remove in every order, and their fair shares
+* ``license_scan``  -- licence notices found by an exact set-similarity join
+* ``whitening``     -- embeddings along their principal components, each with variance 1
 
 ``jobs`` has one ``(spark, tables_dir)`` function per named job.
 """

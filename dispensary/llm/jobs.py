@@ -13,6 +13,8 @@ from dispensary.llm import (
     archives,
     curriculum,
     extraction,
+    filter_audit,
+    license_scan,
     likeness,
     line_dedup,
     near_copies,
@@ -20,6 +22,7 @@ from dispensary.llm import (
     packing,
     quality_model,
     quality_rules,
+    whitening,
 )
 from dispensary.session import fresh_folder
 
@@ -114,3 +117,45 @@ def language_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scored.select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
     )
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every usable embedding along the four leading components of all distinct ones, each with variance 1."""
+    embeddings = spark.read.parquet(f"{tables_dir}/embeddings.parquet")
+    rows, fitted = whitening.whiten(embeddings, components=4)
+    explained = F.array(*(F.lit(float(share)) for share in fitted.explained)).cast("array<double>")
+    placed = rows.select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened"))
+    return placed.select(
+        "vec_id",
+        (F.col("at") + 1).alias("component"),
+        F.lit(fitted.n).cast("bigint").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(explained, "at").alias("explained"),
+        F.lit(fitted.identity_error).alias("identity_error"),
+    )
+
+
+def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five text filters remove from each source, in every order, and which good or toxic documents go."""
+    docs = read_documents(spark, tables_dir).select("doc_id", "text", F.coalesce("source", F.lit("")).alias("part"))
+    labels = spark.read.parquet(f"{tables_dir}/labels.parquet")
+    marks = labels.groupBy("doc_id").agg(F.bool_or(F.col("quality") == 1).alias("good"), F.bool_or(F.col("toxic") == 1).alias("toxic"))
+    judged = filter_audit.text_filters(docs).join(marks, "doc_id", "left")
+    filters = {"A": "few_words", "B": "repetitive", "C": "shouting", "D": "markup", "E": "copy"}
+    return filter_audit.audit_filters(judged, filters, "part", {"good_lost": "good", "toxic_lost": "toxic"})
+
+
+def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licences named in each document: by fixed phrases, and by likeness to known notices."""
+    found = license_scan.find_licenses(read_documents(spark, tables_dir).select("doc_id", "text"))
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size("places").cast("bigint").alias("n_base"),
+        F.array_min("places").alias("first_word"),
+        F.array_max("places").alias("last_word"),
+        F.array_join("base_labels", ",").alias("base_labels"),
+        F.array_join("labels", ",").alias("labels"),
+        "score",
+    )

@@ -45,7 +45,7 @@ def _ranged(df: DataFrame, n: int, keys: list[Column]) -> DataFrame:
     return df.repartitionByRange(n, *keys)
 
 
-def _materialize(df: DataFrame) -> DataFrame:
+def staged(df: DataFrame) -> DataFrame:
     """Write ``df`` once as a Parquet table in the shared folder and read it back.
 
     One job computes and writes the rows; every later branch reads the same
@@ -82,7 +82,7 @@ def consecutive_ids(
         .withColumn("__part", F.shiftright(F.col("__mid"), LOCAL_BITS))
         .withColumn("__local", F.col("__mid").bitwiseAND(F.lit((1 << LOCAL_BITS) - 1)))
     )
-    ranged = _materialize(ranged)
+    ranged = staged(ranged)
     counts = ranged.groupBy("__part").agg(F.count(F.lit(1)).alias("__n"))
     offsets = counts.select(
         "__part",
@@ -112,7 +112,7 @@ def running_sum(
     """
     n = _partitions(df, partitions)
     k = F.col(key).desc() if descending else F.col(key).asc()
-    ranged = _materialize(_ranged(df, n, [k]).withColumn("__part", F.spark_partition_id()))
+    ranged = staged(_ranged(df, n, [k]).withColumn("__part", F.spark_partition_id()))
     within = Window.partitionBy("__part").orderBy(k).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = ranged.withColumn("__local", F.sum(value).over(within))
     totals = ranged.groupBy("__part").agg(F.sum(value).alias("__t"))
@@ -129,16 +129,21 @@ def running_sum(
     return result.drop("__part", "__local", "__off", "__all")
 
 
-def number_within_groups(df: DataFrame, groups: list[str], out: str, *order: Column) -> DataFrame:
-    """Add ``out`` = 1, 2, ... within each group, following the rows' stored order.
+def number_file_lines(df: DataFrame, out: str = "line_no") -> DataFrame:
+    """Add ``out`` = 1, 2, ... to the rows of each text file, in file order.
 
-    Meant for bounded groups such as the lines of one delivered file.
-    ``order`` gives coarse position columns (e.g. a file split's start); rows
-    keep their read order within them.
+    ``df`` must read files directly.  Spark cuts a large file into splits and reads each in order, so a
+    row's number is its place in the split plus the rows of the splits before it.  Those are counted
+    first, one row a split; a file of any size is numbered where it is read, without sorting it.
     """
-    tagged = df.withColumn("__pos", F.monotonically_increasing_id())
-    w = Window.partitionBy(*groups).orderBy(*order, F.col("__pos"))
-    return tagged.withColumn(out, F.row_number().over(w).cast("bigint")).drop("__pos")
+    tagged = df.withColumns(
+        {"__file": F.col("_metadata.file_path"), "__split": F.col("_metadata.file_block_start"), "__at": F.monotonically_increasing_id()}
+    )
+    before = Window.partitionBy("__file").orderBy("__split").rowsBetween(Window.unboundedPreceding, -1)
+    splits = tagged.groupBy("__file", "__split").agg(F.count(F.lit(1)).alias("__n"), F.min("__at").alias("__first"))
+    offsets = splits.select("__file", "__split", (F.coalesce(F.sum("__n").over(before), F.lit(0)) - F.col("__first") + 1).alias("__shift"))
+    numbered = tagged.join(offsets, ["__file", "__split"]).withColumn(out, F.col("__at") + F.col("__shift"))
+    return numbered.drop("__file", "__split", "__at", "__shift")
 
 
 def running_max_before(
@@ -151,7 +156,7 @@ def running_max_before(
     earlier partitions.  Equal keys always share a partition.
     """
     n = _partitions(df, partitions)
-    ranged = _materialize(_ranged(df, n, [F.col(key).asc()]).withColumn("__part", F.spark_partition_id()))
+    ranged = staged(_ranged(df, n, [F.col(key).asc()]).withColumn("__part", F.spark_partition_id()))
     within = Window.partitionBy("__part").orderBy(F.col(key).asc()).rangeBetween(Window.unboundedPreceding, -1)
     local = ranged.withColumn("__local", F.max(value).over(within))
     tops = ranged.groupBy("__part").agg(F.max(value).alias("__t"))
@@ -182,7 +187,7 @@ def carry_forward(
     """
     n = _partitions(df, partitions)
     keys = _sort_cols(order)
-    ranged = _materialize(
+    ranged = staged(
         _ranged(df, n, keys)
         .sortWithinPartitions(*keys)
         .withColumn(id_out, F.monotonically_increasing_id())

@@ -9,7 +9,9 @@ the customer draw joins the customer dimension on a hashed ordinal.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import logging
+
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from dispensary.functions.calendar import weekday_name
@@ -17,8 +19,10 @@ from dispensary.functions.cells import cell_quantity, cell_reason
 from dispensary.functions.hashing import uniform_choice, uniform_int
 from dispensary.functions.timeparse import parse_datetime
 from dispensary.model import CUSTOMER_TYPES, SALES_COLUMNS, Star, conform
-from dispensary.operators.numbering import consecutive_ids
-from dispensary.sources.feed import FEED_CODES, report_non_numeric
+from dispensary.operators.numbering import consecutive_ids, staged
+from dispensary.sources.feed import FEED_CODES, non_numeric_cells
+
+log = logging.getLogger(__name__)
 
 CUSTOMER_SEED = 42
 
@@ -158,16 +162,12 @@ def first_deliveries(feed: DataFrame) -> DataFrame:
 
     A re-delivered file repeats its lines with a later ``arrived_at``; the
     earliest copy wins, remaining ties broken by the line's content so the
-    choice is repeatable.  A count of the line keys finds the files with
-    repeated lines; only those files are grouped, all others pass unshuffled.
+    choice is repeatable.  The feed is read once and shuffled once.
     """
     keys = ["feed_file", "line_no"]
     others = [c for c in feed.columns if c not in (*keys, "arrived_at")]
-    again = feed.groupBy(*keys).count().where("count > 1").select(F.col("feed_file").alias("__again")).distinct()
-    same = F.col("feed_file").eqNullSafe(F.col("__again"))
-    once = feed.join(again, same, "left_anti").select(*keys, "arrived_at", *others)
-    copies = feed.join(again, same, "left_semi").groupBy(*keys).agg(F.min(F.struct("arrived_at", *others)).alias("__first"))
-    return once.unionByName(copies.select(*keys, "__first.*"))
+    first = feed.groupBy(*keys).agg(F.min(F.struct("arrived_at", *others)).alias("__first"))
+    return first.select(*keys, "__first.*")
 
 
 def numbered_customers(customers: DataFrame) -> DataFrame:
@@ -191,6 +191,43 @@ def draw_customers(
     return lines.withColumn("__ord", draw).join(numbered, "__ord").drop("__ord")
 
 
+def feed_hours(feed: DataFrame, day_first: bool = False, codes: list[str] = FEED_CODES) -> DataFrame:
+    """The first copy of each feed line, reduced to what a load needs.
+
+    Columns feed_file, line_no, arrived_at, datum, its parsed ``sale_datetime`` (NULL when unreadable),
+    the copied calendar, ``cells`` (code and quantity of the cells above zero) and ``not_numeric``, the
+    number of cells that are neither blank nor a number.  Cells are read before the copies are
+    compared, so most of a line, which is zeros, never enters the shuffle.
+    """
+    # Most cells are "0", which needs no look at its digits.
+    quantity = lambda c: F.when(F.col(c) != "0", cell_quantity(F.col(c)))
+    quantities = F.array(*(F.struct(F.lit(c.upper()).alias("product_code"), quantity(c).alias("quantity")) for c in codes))
+    return first_deliveries(
+        feed.select(
+            "feed_file",
+            "line_no",
+            "arrived_at",
+            "datum",
+            parse_datetime(F.col("datum"), day_first).alias("sale_datetime"),
+            F.col("year").cast("int").alias("year"),
+            F.col("month").cast("int").alias("month"),
+            F.col("hour").cast("int").alias("hour"),
+            F.col("weekday_name").cast("string").alias("weekday"),
+            F.filter(quantities, lambda x: x["quantity"] > 0).alias("cells"),
+            non_numeric_cells(codes).alias("not_numeric"),
+        )
+    )
+
+
+def priced_lines(hours: DataFrame, products: DataFrame) -> DataFrame:
+    """Priced sale lines of :func:`feed_hours`, one for each cell above zero of a line with a readable time."""
+    lines = hours.where("sale_datetime IS NOT NULL").select(
+        "feed_file", "line_no", "sale_datetime", "year", "month", "hour", "weekday", F.inline("cells")
+    )
+    priced = lines.join(products.select("product_code", "product_id", "unit_price"), "product_code")
+    return priced.withColumn("revenue", line_revenue(F.col("quantity"), F.col("unit_price")))
+
+
 def feed_sale_lines(feed: DataFrame, products: DataFrame, day_first: bool = False, codes: list[str] = FEED_CODES) -> DataFrame:
     """Priced sale lines of a feed, before customers and ids are attached.
 
@@ -198,61 +235,46 @@ def feed_sale_lines(feed: DataFrame, products: DataFrame, day_first: bool = Fals
     whose datum parses; columns feed_file, line_no, product_code, product_id,
     sale_datetime, quantity, unit_price, revenue and the copied calendar.
     """
-    lines = first_deliveries(feed)
-    parsed = lines.withColumn("sale_datetime", parse_datetime(F.col("datum"), day_first)).where(
-        F.col("sale_datetime").isNotNull()
-    )
-    calendar = [
-        F.col("year").cast("int").alias("year"),
-        F.col("month").cast("int").alias("month"),
-        F.col("hour").cast("int").alias("hour"),
-        F.col("weekday_name").cast("string").alias("weekday"),
-    ]
-    wide = parsed.select("feed_file", "line_no", "sale_datetime", *calendar, *codes)
-    long = wide.unpivot(
-        ["feed_file", "line_no", "sale_datetime", "year", "month", "hour", "weekday"], codes, "code", "cell"
-    ).select(
-        "feed_file",
-        "line_no",
-        "sale_datetime",
-        "year",
-        "month",
-        "hour",
-        "weekday",
-        F.upper(F.col("code")).alias("product_code"),
-        cell_quantity(F.col("cell")).alias("quantity"),
-    )
-    positive = keep_positive(long)
-    priced = positive.join(products.select("product_code", "product_id", "unit_price"), "product_code")
-    return priced.withColumn("revenue", line_revenue(F.col("quantity"), F.col("unit_price")))
+    return priced_lines(feed_hours(feed, day_first, codes), products)
 
 
-def build_sales(
-    feed: DataFrame,
-    products: DataFrame,
-    customers: DataFrame,
-    day_first: bool = False,
-    start_id: int = 1,
-    seed: int = CUSTOMER_SEED,
-) -> DataFrame:
-    """The fact built from a raw feed: sale lines with customers and consecutive sale ids.
+def stage_hours(feed: DataFrame, day_first: bool = False) -> DataFrame:
+    """:func:`feed_hours` written once as an intermediate table, so that the feed is read only once.
+
+    The cells of first copies that are dropped because they are no numbers are counted while
+    writing, and logged.
+    """
+    dropped = Observation()
+    hours = staged(feed_hours(feed, day_first).observe(dropped, F.sum("not_numeric").alias("cells")))
+    log.warning("%d quantity cells are not numeric and count as missing", dropped.get["cells"] or 0)
+    return hours
+
+
+def number_sales(hours: DataFrame, products: DataFrame, customers: DataFrame, start_id: int = 1, seed: int = CUSTOMER_SEED) -> DataFrame:
+    """The fact rows of :func:`feed_hours`, with customers and consecutive sale ids.
 
     sale_id runs from ``start_id`` in order of sale_datetime, product_id,
     feed_file, line_no.
     """
-    lines = draw_customers(feed_sale_lines(feed, products, day_first), customers, seed)
+    lines = draw_customers(priced_lines(hours, products), customers, seed)
     numbered = consecutive_ids(
         lines, ["sale_datetime", "product_id", "feed_file", "line_no"], out="sale_id", start=start_id
     )
     return conform(numbered, SALES_COLUMNS)
 
 
-def build_star(feed: DataFrame, products: DataFrame, regions: DataFrame, customers: DataFrame, day_first: bool = False) -> Star:
-    """The warehouse star: the given dimensions and the fact built from the feed.
+def build_sales(
+    feed: DataFrame, products: DataFrame, customers: DataFrame, day_first: bool = False, start_id: int = 1, seed: int = CUSTOMER_SEED
+) -> DataFrame:
+    """The fact built from a raw feed: sale lines with customers and consecutive sale ids.
 
     The cells dropped because they are no numbers are counted and logged.
     """
-    report_non_numeric(feed)
+    return number_sales(stage_hours(feed, day_first), products, customers, start_id, seed)
+
+
+def build_star(feed: DataFrame, products: DataFrame, regions: DataFrame, customers: DataFrame, day_first: bool = False) -> Star:
+    """The warehouse star: the given dimensions and the fact built from the feed (see :func:`build_sales`)."""
     return Star(products=products, regions=regions, customers=customers, sales=build_sales(feed, products, customers, day_first))
 
 

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from dispensary import model
 from dispensary.model import Star
 from dispensary.operators import history, quality, transform
-from dispensary.operators.numbering import consecutive_ids
+from dispensary.operators.ledger import record_of, unrecorded
+from dispensary.plans import monthly
 from dispensary.session import temporary_tables
 from dispensary.sources.warehouse import Warehouse
 
@@ -181,18 +182,17 @@ def append_feed_to_fact(
     """
     recover_loads(wh)
     load_id = uuid.uuid4().hex
-    top = wh.read("sales").agg(F.max("sale_id")).first()[0] or 0
-    seen = wh.read("loaded_lines").select("feed_file", "line_no") if wh.exists("loaded_lines") else None
-    fresh = feed if seen is None else feed.join(seen, ["feed_file", "line_no"], "left_anti")
+    top = monthly.last_sale_id(wh)
+    fresh = unrecorded(feed, wh.read("loaded_lines")) if wh.exists("loaded_lines") else feed
     with temporary_tables(wh.spark):
-        lines = transform.draw_customers(transform.feed_sale_lines(fresh, products, day_first), customers)
-        numbered = consecutive_ids(lines, ["sale_datetime", "product_id", "feed_file", "line_no"], out="sale_id", start=top + 1)
-        wh.stage("sales", model.conform(numbered, model.SALES_COLUMNS), load_id)
-    # Recorded as loaded below, unreadable lines would otherwise be lost.
-    wh.stage("quarantine", quality.quarantine_lines(fresh, day_first).where(F.col("reason") == "bad_datum"), load_id)
-    wh.append("loaded_lines", fresh.select("feed_file", "line_no").distinct().withColumn("load_id", F.lit(load_id)))
+        hours = transform.stage_hours(fresh, day_first)
+        wh.stage("sales", transform.number_sales(hours, products, customers, start_id=top + 1), load_id)
+        # Recorded as loaded below, unreadable lines would otherwise be lost.
+        unreadable = hours.where("sale_datetime IS NULL").withColumn("reason", F.lit("bad_datum"))
+        wh.stage("quarantine", unreadable.select("feed_file", "line_no", "arrived_at", "datum", "reason"), load_id)
+        wh.append("loaded_lines", record_of(hours).withColumn("load_id", F.lit(load_id)))
     publish_load(wh, load_id)
-    return wh.read("sales").where(F.col("sale_id") > F.lit(top))
+    return wh.read_loads("sales", [load_id]).drop("load_id")
 
 
 def dedupe_fact(wh: Warehouse) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dispensary.functions.cells import cell_quantity, clean_cell, is_plain_decimal
+from dispensary.operators.numbering import number_file_lines
 
 log = logging.getLogger(__name__)
 
@@ -63,15 +64,10 @@ def read_feed_csv(spark: SparkSession, path: str, codes: list[str] = FEED_CODES)
         .csv(path)
     )
     lookup = {k.lower(): v for k, v in CSV_HEADER_NAMES.items()}
-    renamed = df.select([F.col(f"`{c}`").alias(lookup.get(c.strip().lower(), c.strip().lower())) for c in df.columns])
-    with_file = renamed.withColumn("feed_file", F.col("_metadata.file_path")).withColumn(
-        "arrived_at", F.col("_metadata.file_modification_time").cast("timestamp_ntz")
-    )
-    # Line numbers: position of the row within its file, in file order.
-    from dispensary.operators.numbering import number_within_groups
-
-    numbered = number_within_groups(with_file, ["feed_file"], "line_no", F.col("_metadata.file_block_start"))
-    return raw_feed(numbered, codes)
+    own = [F.col(f"`{c}`").alias(lookup.get(c.strip().lower(), c.strip().lower())) for c in df.columns]
+    arrived = F.col("_metadata.file_modification_time").cast("timestamp_ntz")
+    placed = df.select(*own, F.col("_metadata.file_path").alias("feed_file"), arrived.alias("arrived_at"))
+    return raw_feed(number_file_lines(placed, "line_no"), codes)
 
 
 def read_wide_csv(spark: SparkSession, path: str, codes: list[str] = FEED_CODES) -> DataFrame:
@@ -89,13 +85,9 @@ def typed_feed(raw: DataFrame, codes: list[str] = FEED_CODES) -> DataFrame:
 
 
 def non_numeric_cells(codes: list[str] = FEED_CODES) -> Column:
-    """Aggregate: the number of non-blank quantity cells that are not plain decimals."""
-    total = None
-    for c in codes:
-        s = clean_cell(F.col(c))
-        e = F.count_if(s.isNotNull() & (s != "") & ~is_plain_decimal(F.col(c)))
-        total = e if total is None else total + e
-    return total.cast("bigint")
+    """How many of a line's non-blank quantity cells are not plain decimals."""
+    junk = [F.coalesce((F.col(c) != "0") & (clean_cell(F.col(c)) != ""), F.lit(False)) & ~is_plain_decimal(F.col(c)) for c in codes]
+    return sum((j.cast("int") for j in junk), F.lit(0))
 
 
 def report_non_numeric(feed: DataFrame, codes: list[str] = FEED_CODES) -> int:
@@ -103,6 +95,6 @@ def report_non_numeric(feed: DataFrame, codes: list[str] = FEED_CODES) -> int:
 
     A scan of the quantity columns alone.
     """
-    found = feed.agg(non_numeric_cells(codes)).first()[0]
+    found = feed.agg(F.sum(non_numeric_cells(codes))).first()[0] or 0
     log.warning("%d quantity cells are not numeric and count as missing", found)
     return found

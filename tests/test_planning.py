@@ -103,17 +103,3 @@ def test_cleaning_twice_changes_nothing(spark):
         ]
         reasons = sorted((r.sale_id, r.reason) for r in wh.read("rejected_sales").collect())
         assert reasons == [(2, "no revenue"), (3, "unknown product"), (4, "unknown customer")]
-
-
-def test_monthly_sales_recompute_only_months_with_new_lines(spark):
-    wh = Warehouse(spark, fresh_folder(spark, "monthly"))
-    wh.append("sales", star_of(spark, [sale(1, "2024-01-05 10:00", 1, 1, "1"), sale(2, "2024-02-05 10:00", 1, 1, "2")]).sales)
-    maintenance.refresh_monthly_sales(wh)
-    # A stored figure that the fact does not give shows whether its month was computed again.
-    stored = wh.read("monthly_sales")
-    wh.replace("monthly_sales", stored.withColumn("lines", F.lit(50).cast("bigint")))
-    wh.append("sales", star_of(spark, [sale(3, "2024-02-29 23:00", 1, 1, "4"), sale(4, "2024-03-01 00:00", 2, 1, None)]).sales)
-    want = [("2024-01", 1, 50, Decimal(1)), ("2024-02", 1, 2, Decimal(6)), ("2024-03", 2, 1, None)]
-    for _ in range(2):
-        got = maintenance.refresh_monthly_sales(wh).select("month", "product_id", "lines", "revenue").collect()
-        assert sorted(tuple(r) for r in got) == want

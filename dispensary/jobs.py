@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dispensary import model
 from dispensary.operators import approx, history, quality, transform
-from dispensary.plans import dashboard, insights, loads, maintenance, planning, reports
+from dispensary.plans import activity, baskets, dashboard, insights, loads, maintenance, monthly, planning, reports
 from dispensary.session import fresh_folder
 from dispensary.sources.feed import FEED_CODES, read_feed_table, report_non_numeric, typed_feed
 from dispensary.sources.tables import read_customer_updates, read_promotions, read_star, read_table
@@ -372,7 +372,7 @@ def clean_sales_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def nightly_warehouse_update(spark: SparkSession, tables_dir: str) -> DataFrame:
     wh = _copy_of_warehouse(spark, tables_dir, "nightly", ["customers", "sales"])
-    maintenance.refresh_monthly_sales(wh)
+    monthly.monthly_sales(wh)
     updates, products = read_customer_updates(spark, tables_dir), read_star(spark, tables_dir).products
     return maintenance.nightly_update(wh, _feed(spark, tables_dir), updates, products)
 
@@ -456,6 +456,34 @@ def demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     return planning.demand_forecast(read_star(spark, tables_dir).sales)
 
 
+def revenue_change_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return planning.revenue_change_drivers(read_star(spark, tables_dir).sales)
+
+
+def repeat_purchase_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    star = read_star(spark, tables_dir)
+    return planning.repeat_purchase_forecast(star.sales, star.customers)
+
+
+def rolling_active_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stores the daily summaries, and answers from them alone."""
+    path = fresh_folder(spark, "daily-customers")
+    activity.daily_customers(read_star(spark, tables_dir).sales).write.parquet(path)
+    return activity.rolling_active_customers(spark.read.parquet(path))
+
+
+def unusual_sales_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return activity.unusual_sales_hours(read_star(spark, tables_dir).sales)
+
+
+def frequent_product_sets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return baskets.frequent_product_sets(read_star(spark, tables_dir).sales)
+
+
+def product_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return baskets.product_groups(read_star(spark, tables_dir).sales)
+
+
 def product_suppliers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return planning.product_suppliers(*[read_table(spark, tables_dir, t) for t in ("lineitem", "part", "supplier")])
 

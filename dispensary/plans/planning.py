@@ -155,3 +155,96 @@ SELECT product_id, supplier_id, supplier_name, COUNT(*) AS lines, MIN(d) AS firs
        {R('100 * COUNT(*)', 'ANY_VALUE(n)', scale=0)} AS share_pct, ANY_VALUE(suppliers) AS suppliers
 FROM k JOIN t USING (product_id) GROUP BY 1, 2, 3
 """
+
+
+def _quotient(a: F.Column, b: F.Column) -> F.Column:
+    """``a / b`` in cents, rounded half away from zero without error; ``a`` is in cents times the unit of ``b``."""
+    twice = 2 * F.abs(a) + b
+    return F.signum(a).cast("int") * ((twice - twice % (2 * b)) / (2 * b)).cast("decimal(38,0)")
+
+
+def revenue_change_drivers(sales: DataFrame) -> DataFrame:
+    """Each year's change in revenue per product, split into volume, price and product mix.
+
+    Volume is what the product would have gained had it grown like all units together, price what its dearer
+    or cheaper units made, and mix the rest: its units grew faster or slower than the others.  A
+    year needs sales in the year before.  The fact is reduced to one row a year and product first.
+    """
+    counted = sales.where("quantity IS NOT NULL AND revenue IS NOT NULL")
+    whole = lambda c, places: (F.sum(c) * 10**places).cast("decimal(38,0)")
+    own = counted.groupBy(F.year("sale_datetime").alias("year"), "product_id").agg(whole("revenue", 2).alias("r"), whole("quantity", 9).alias("u"))
+    before = own.select((F.col("year") + 1).alias("year"), "product_id", F.col("r").alias("r0"), F.col("u").alias("u0"))
+    years = own.groupBy("year").agg(F.sum("u").cast("decimal(38,0)").alias("all"))
+    totals = years.join(years.select((F.col("year") + 1).alias("year"), F.col("all").alias("all0")), "year")
+    rows = own.join(before, ["year", "product_id"], "full").na.fill(0, ["r", "r0", "u", "u0"]).join(totals, "year")
+    # Whole numbers throughout: cents, and units of the ninth decimal place.
+    volume = F.when(F.col("all0") > 0, _quotient(F.col("r0") * (F.col("all") - F.col("all0")), F.col("all0"))).otherwise(0)
+    price = F.when(F.col("u0") > 0, _quotient(F.col("r") * F.col("u0") - F.col("r0") * F.col("u"), F.col("u0"))).otherwise(0)
+    cents = rows.select("year", "product_id", (F.col("r") - F.col("r0")).alias("change"), volume.alias("volume"), price.alias("price"))
+    amount = lambda c: (c.cast("decimal(36,0)") * F.lit("0.01").cast("decimal(2,2)")).cast("decimal(38,2)")
+    return cents.select(
+        "year", "product_id", amount(F.col("change")).alias("revenue_change"), amount(F.col("volume")).alias("volume_effect"),
+        amount(F.col("price")).alias("price_effect"), amount(F.col("change") - F.col("volume") - F.col("price")).alias("mix_effect"),
+    )
+
+
+REVENUE_CHANGE_DRIVERS_SQL = """
+WITH g AS (SELECT CAST(year(sale_datetime) AS INTEGER) AS y, product_id AS p, CAST(SUM(revenue) * 100 AS HUGEINT) AS r,
+                  CAST(SUM(quantity) * 1000000000 AS HUGEINT) AS u
+           FROM sales_fact WHERE quantity IS NOT NULL AND revenue IS NOT NULL GROUP BY 1, 2),
+t AS (SELECT y, CAST(SUM(u) AS HUGEINT) AS a FROM g GROUP BY 1),
+j AS (SELECT coalesce(n.y, o.y + 1) AS y, coalesce(n.p, o.p) AS p, coalesce(n.r, 0) AS r, coalesce(n.u, 0) AS u,
+             coalesce(o.r, 0) AS r0, coalesce(o.u, 0) AS u0
+      FROM g n FULL JOIN g o ON n.y = o.y + 1 AND n.p = o.p),
+k AS (SELECT j.*, b.a AS a0, r0 * (t.a - b.a) AS v, r * u0 - r0 * u AS w FROM j JOIN t ON j.y = t.y JOIN t b ON j.y = b.y + 1),
+e AS (SELECT y, p, r - r0 AS c, CASE WHEN a0 > 0 THEN sign(v) * ((2 * abs(v) + a0) // (2 * a0)) ELSE 0 END AS v,
+             CASE WHEN u0 > 0 THEN sign(w) * ((2 * abs(w) + u0) // (2 * u0)) ELSE 0 END AS w FROM k)
+SELECT y AS year, p AS product_id, c / 100.0 AS revenue_change, v / 100.0 AS volume_effect, w / 100.0 AS price_effect,
+       (c - v - w) / 100.0 AS mix_effect FROM e
+"""
+
+# Periods of four weeks that a customer's habits are read from, and whose outcomes teach what they mean.
+HABIT_PERIODS, TAUGHT_PERIODS = 13, 6
+
+
+def repeat_purchase_forecast(sales: DataFrame, customers: DataFrame) -> DataFrame:
+    """How likely each customer is to buy in the next four weeks, and in the last four, to judge the method.
+
+    Time is cut into periods of four weeks that end with the latest sale, and a customer becomes one number
+    with a bit for each period with a purchase.  Its habit is how many of the last thirteen periods
+    had one, and how long ago the latest was.  The forecast is the share of customers with that
+    habit who bought in the following period, over the six periods before the one forecast; where few had
+    it, those with as many active periods count too.  ``bought`` is NULL for the period to come.
+    """
+    latest = sales.agg(F.max(F.to_date("sale_datetime")).alias("latest"))
+    ago = F.floor(F.date_diff("latest", F.to_date("sale_datetime")) / HORIZON_DAYS).cast("int")
+    past = sales.select("customer_id", "sale_datetime").join(F.broadcast(latest)).select("customer_id", ago.alias("ago"))
+    bit = F.when(F.col("ago") < 62, F.call_function("shiftleft", F.lit(1).cast("bigint"), F.col("ago"))).otherwise(0)
+    known = past.groupBy("customer_id").agg(F.bit_or(bit).alias("active"), F.max("ago").alias("first"))
+    # ``known_to`` counts periods back: 0 forecasts the period to come, 1 the last one, and so on.
+    seen = known.select("*", F.explode(F.sequence(F.lit(0), F.lit(TAUGHT_PERIODS + 1))).alias("known_to")).where("first >= known_to")
+    before = F.call_function("shiftright", F.col("active"), F.col("known_to")).bitwiseAND(F.lit(2**HABIT_PERIODS - 1))
+    since = F.when(F.col("before") == 0, HABIT_PERIODS).otherwise(F.bit_count(F.expr("(before & -before) - 1")))
+    habits = seen.withColumn("before", before).select(
+        "customer_id", "known_to", F.bit_count("before").alias("often"), F.least(since, F.lit(3)).alias("since"),
+        F.when(F.col("known_to") > 0, F.getbit("active", F.greatest(F.col("known_to") - 1, F.lit(0))) == 1).alias("bought"),
+    ).checkpoint()
+    taught = habits.where("known_to > 0").select("*", F.explode(F.array(F.lit(0), F.lit(1))).alias("target")).where(
+        (F.col("known_to") > F.col("target")) & (F.col("known_to") <= F.col("target") + TAUGHT_PERIODS)
+    )
+    counts = lambda *keys: taught.groupBy(F.col("target").alias("known_to"), *keys)
+    share = lambda few, n, prior: (few + 4 * prior) / (n + 4)
+    overall = counts().agg(F.avg(F.col("bought").cast("int")).alias("p"))
+    by_number = counts("often").agg(F.count_if("bought").alias("b1"), F.count(F.lit(1)).alias("n1"))
+    by_habit = counts("often", "since").agg(F.count_if("bought").alias("b2"), F.count(F.lit(1)).alias("n2"))
+    zero = lambda c: F.coalesce(c, F.lit(0))
+    joined = (
+        habits.where("known_to < 2").join(customers.select("customer_id").distinct(), "customer_id")
+        .join(overall, "known_to", "left").join(by_number, ["known_to", "often"], "left").join(by_habit, ["known_to", "often", "since"], "left")
+        .join(F.broadcast(latest))
+    )
+    rough = share(zero("b1"), zero("n1"), F.coalesce("p", F.lit(0.5)))
+    return joined.select(
+        F.date_add("latest", 1 - HORIZON_DAYS * F.col("known_to")).alias("period_start"), "customer_id", "bought",
+        share(zero("b2"), zero("n2"), rough).alias("buy_probability"),
+    )

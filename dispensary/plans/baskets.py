@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 #: How much more often than by chance two products must share baskets to count as related, in standard deviations.
 LEAST_TIE = 2.0
 #: Rounds after which groups count as settled, though single products still change sides.
-MAX_ROUNDS = 30
+MAX_ROUNDS = 40
 
 
 def baskets(sales: DataFrame) -> DataFrame:
@@ -87,25 +87,26 @@ def product_ties(sales: DataFrame) -> DataFrame:
 def product_groups(sales: DataFrame) -> DataFrame:
     """Groups of products that tend to share baskets, found by label propagation.
 
-    Every product starts in a group of its own.  In each round a product joins the group to which its ties
-    are strongest, its own group counting as much as its strongest single tie, which keeps pairs from
-    swapping sides; of equally strong groups, the one with the smallest number wins.  Ties are
-    rounded before they are added, so reruns agree.
+    Every product starts in a group of its own, and joins the group to which its ties are strongest.  In each
+    round a different half of the products may move, which keeps pairs from swapping sides for ever.
+    Of equally strong groups a product's own wins, then the one with the smallest number.  Ties are
+    rounded before they are added and halves are drawn from the ids, so reruns agree.
 
     Returns each sold product with ``group_id``, the smallest product id of its group, and ``products``, the
     group's size.  A product without ties is a group of its own.
     """
     ties = product_ties(sales).withColumn("tie", F.round("tie", 3).cast("decimal(18,3)")).checkpoint()
-    own = ties.groupBy("a").agg(F.max("tie").alias("tie")).select("a", F.col("a").alias("b"), "tie")
+    own = ties.select("a", F.col("a").alias("b"), F.lit("0.001").cast("decimal(18,3)").alias("tie")).distinct()
     links = ties.unionByName(own).checkpoint()
     groups = sales.where("product_id IS NOT NULL").select("product_id").distinct().withColumn("label", F.col("product_id")).checkpoint()
-    for _ in range(MAX_ROUNDS):
+    for turn in range(MAX_ROUNDS):
         votes = links.join(groups, F.col("b") == F.col("product_id")).groupBy("a", "label").agg(F.sum("tie").alias("votes"))
         best = votes.groupBy("a").agg(F.max(F.struct("votes", (-F.col("label")).alias("group"))).alias("best"))
         joined = groups.join(best, F.col("a") == F.col("product_id"), "left")
         after = joined.select("product_id", "label", F.coalesce(-F.col("best.group"), "label").alias("next")).checkpoint()
-        groups = after.select("product_id", F.col("next").alias("label"))
         if after.where("label <> next").isEmpty():
             break
+        moves = F.xxhash64("product_id", F.lit(turn)) % 2 == 0
+        groups = after.select("product_id", F.when(moves, F.col("next")).otherwise(F.col("label")).alias("label"))
     members = groups.groupBy("label").agg(F.min("product_id").alias("group_id"), F.count(F.lit(1)).alias("products"))
     return groups.join(members, "label").select("product_id", "group_id", "products")

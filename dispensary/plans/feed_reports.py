@@ -73,7 +73,7 @@ STREAM_HOURLY_REVENUE_SQL = f"""
 WITH {duck_feed_lines_sql()}
 SELECT date_trunc('hour', ts) AS hour_start, product_code, CAST(SUM(quantity) AS DECIMAL(38,9)) AS units,
        CAST(SUM(revenue) AS DECIMAL(38,2)) AS revenue, COUNT(*) AS lines
-FROM lines WHERE arrived_at <= ts + INTERVAL 45 DAY GROUP BY 1, 2
+FROM lines WHERE arrived_at <= date_trunc('hour', ts) + INTERVAL 45 DAY GROUP BY 1, 2
 """
 STREAM_CUSTOMER_ACTIVITY_SQL = """
 SELECT customer_id, COUNT(*) AS lines, CAST(SUM(revenue) AS DOUBLE) AS revenue, MAX(sale_datetime) AS last_sale

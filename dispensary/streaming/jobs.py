@@ -1,8 +1,9 @@
 """Streaming ingest of the feed and streaming KPIs over the feed and the fact.
 
 Feed streams drop lines already seen by earlier batches using a ledger of
-loaded (feed_file, line_no) keys, a table on storage that is joined, not held
-in memory, so the de-duplication covers the whole history of the stream.
+loaded lines, a table on storage that is joined, not held in memory, so the
+de-duplication covers the whole history of the stream.  One of its rows stands for up to
+64 lines of a file (see :mod:`dispensary.operators.ledger`).
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from dispensary import model
 from dispensary.functions.calendar import year_month
 from dispensary.functions.numeric import as_double, div_round
 from dispensary.operators import quality, transform
+from dispensary.operators.ledger import LEDGER_COLUMNS, record_of, unrecorded
 from dispensary.operators.numbering import consecutive_ids, running_max_before
 from dispensary.session import temporary_tables
 from dispensary.sources.feed import FEED_COLUMNS
@@ -23,20 +25,12 @@ from dispensary.streaming.state import BatchLog, VersionedTable, run_stream
 FEED_SCHEMA = model.ddl(FEED_COLUMNS)
 SALES_SCHEMA = model.ddl(model.SALES_COLUMNS)
 LINE_KEYS = ["feed_file", "line_no"]
-# The ledger of loaded lines is partitioned by a hash bucket of the file name, so a batch
-# reads only the buckets of the files it holds instead of the whole history.
-LEDGER_BUCKETS = 16
 # Landed files that a batch takes at most; what a batch costs beyond its files is then paid rarely.
 FILES_PER_BATCH = 1000
-LEDGER_SCHEMA = "feed_file string, line_no bigint, bucket int"
 
 
 def _ledger(spark: SparkSession, root: str) -> BatchLog:
-    return BatchLog(spark, f"{root}/ledger", LEDGER_SCHEMA, partition_by=["bucket"])
-
-
-def _bucket() -> F.Column:
-    return F.pmod(F.xxhash64(F.col("feed_file")), F.lit(LEDGER_BUCKETS)).cast("int")
+    return BatchLog(spark, f"{root}/ledger", model.ddl(LEDGER_COLUMNS))
 
 
 def feed_stream(spark: SparkSession, source: str, max_files: int = FILES_PER_BATCH) -> DataFrame:
@@ -50,21 +44,8 @@ def fact_stream(spark: SparkSession, source: str, max_files: int = FILES_PER_BAT
 
 
 def _new_lines(batch: DataFrame, ledger: BatchLog, batch_id: int) -> DataFrame:
-    """The batch's lines (earliest copy of each) that no earlier batch loaded.
-
-    Only the ledger partitions of this batch's files are read: their numbers,
-    ``LEDGER_BUCKETS`` at most, are part of the scan's filter.
-    """
-    first = transform.first_deliveries(batch).withColumn("bucket", _bucket())
-    buckets = [r.bucket for r in batch.select(_bucket().alias("bucket")).distinct().collect()]
-    seen = ledger.read(before=batch_id).where(F.col("bucket").isin(buckets))
-    return first.join(seen, ["bucket", *LINE_KEYS], "left_anti").drop("bucket")
-
-
-def _record(ledger: BatchLog, batch_id: int, fresh: DataFrame) -> None:
-    """Record the batch's loaded lines, the lines of a delivered file together."""
-    keys = fresh.select(*LINE_KEYS, _bucket().alias("bucket"))
-    ledger.write(batch_id, keys.repartition("bucket", "feed_file"))
+    """The batch's lines (earliest copy of each) that no earlier batch loaded."""
+    return unrecorded(transform.first_deliveries(batch), ledger.read(before=batch_id))
 
 
 # ------------------------------------------------------------ feed ingest
@@ -108,7 +89,7 @@ def stream_feed_ingest(
                 )
                 fact.write(batch_id, model.conform(with_ids, model.SALES_COLUMNS))
                 ids.write(batch_id, with_ids.agg(F.coalesce(F.max("sale_id"), F.lit(top)).alias("last_id")))
-            _record(ledger, batch_id, fresh)
+            ledger.write(batch_id, record_of(fresh))
         finally:
             fresh.unpersist()
 
@@ -141,7 +122,7 @@ def stream_kpi_summary(
                 .agg(F.sum("revenue").cast("decimal(38,2)").alias("revenue"), F.sum("lines").cast("bigint").alias("lines"))
             )
             state.write(batch_id, merged)
-            _record(ledger, batch_id, fresh)
+            ledger.write(batch_id, record_of(fresh))
         finally:
             fresh.unpersist()
 
@@ -195,7 +176,7 @@ def stream_hourly_revenue(
             lines = transform.feed_sale_lines(fresh, products, day_first).join(
                 fresh.select(*LINE_KEYS, "arrived_at"), LINE_KEYS
             )
-            on_time = lines.where(F.col("arrived_at") <= F.col("sale_datetime") + lateness)
+            on_time = lines.where(F.col("arrived_at") <= hour_start + lateness)
             delta = on_time.groupBy(hour_start.alias("hour_start"), "product_code").agg(
                 F.sum("quantity").alias("units"), F.sum("revenue").alias("revenue"), F.count(F.lit(1)).alias("lines")
             )
@@ -220,7 +201,7 @@ def stream_hourly_revenue(
             open_hours.write(batch_id, merged.where(~(deadline < latest) | latest.isNull()))
             clock.write(batch_id, now)
             now.unpersist()
-            _record(ledger, batch_id, fresh)
+            ledger.write(batch_id, record_of(fresh))
         finally:
             fresh.unpersist()
 

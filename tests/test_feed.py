@@ -13,6 +13,7 @@ from dispensary import jobs, model
 from dispensary.functions.cells import cell_quantity
 from dispensary.functions.timeparse import parse_datetime
 from dispensary.operators import transform
+from dispensary.operators.ledger import record_of, unrecorded
 from dispensary.sources.feed import FEED_CODES, FEED_COLUMNS, read_feed_csv, read_feed_table, report_non_numeric, typed_feed
 from dispensary.sources.tables import read_star
 
@@ -139,3 +140,33 @@ def test_first_delivery_of_each_line(spark):
     feed = spark.createDataFrame(rows, "feed_file string, line_no bigint, arrived_at int, datum string")
     got = {tuple(r) for r in transform.first_deliveries(feed).collect()}
     assert got == {("a", 1, 1, "early"), ("a", 2, 2, "only"), ("b", 1, 5, "x"), (None, 1, 3, "y")}
+
+
+def test_large_file_is_numbered_by_several_tasks(spark):
+    folder = tempfile.mkdtemp(prefix="run-")
+    sizes = {"a.csv": 6000, "b.csv": 3}
+    for name, size in sizes.items():
+        with open(os.path.join(folder, name), "w") as f:
+            f.write("datum,Year,Month,Hour,Weekday Name," + ",".join(FEED_CODES) + "\n")
+            f.writelines(f"line {i},2014,1,8,Thursday,0,0,0,0,0,0,0,0\n" for i in range(1, size + 1))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        feed = read_feed_csv(spark, folder)
+        assert feed.select(F.spark_partition_id()).distinct().count() > 1
+        rows = feed.select("feed_file", "line_no", "datum").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert len(rows) == 6003 and all(r.datum == f"line {r.line_no}" for r in rows)
+
+
+def test_feed_is_read_once_for_a_load(spark, sf001):
+    hours = transform.feed_hours(read_feed_table(spark, os.path.join(sf001, "hourly_feed.parquet")))
+    assert hours._jdf.queryExecution().executedPlan().toString().count("FileScan") == 1
+
+
+def test_record_of_loaded_lines(spark):
+    lines = spark.createDataFrame([("a", n, "x") for n in [1, 2, 63, 64, 700, 700, -1]] + [("b", 1, "x")], "feed_file string, line_no bigint, datum string")
+    record = record_of(lines.where("line_no <> 2")).unionByName(record_of(lines.where("line_no = 1 AND feed_file = 'a'")))
+    assert [tuple(r) for r in unrecorded(lines, record).collect()] == [("a", 2, "x")]
+    assert unrecorded(lines, record.limit(0)).count() == 8

@@ -32,10 +32,9 @@ def _gamma(u: np.ndarray) -> np.ndarray:
     """The value below which a gamma-distributed number of shape 2 lies with probability u."""
     e = -np.log1p(-u)
     s = np.sqrt(2 * e)
-    x = s * (1 + s * (1 / 3 + s / 36))  # Newton's method for x - ln(1 + x) = e, from the beginning of its series
-    for _ in range(2):
-        x = x - (x - np.log1p(x) - e) * (1 + 1 / np.maximum(x, 1e-300))
-    return x
+    x = np.maximum(s * (1 + s * (1 / 3 + s / 36)), 1e-300)  # the beginning of the series that solves x - ln(1 + x) = e
+    wrong, slope = x - np.log1p(x) - e, x / (1 + x)
+    return x - wrong / (slope - wrong / (2 * x * (1 + x)))  # Halley's method: right to a probability of 2e-7
 
 
 @lru_cache(maxsize=1)
@@ -53,8 +52,8 @@ def _sampled(hashes: np.ndarray, logs: np.ndarray) -> tuple[np.ndarray, np.ndarr
     fine = mixed(mixed(hashes) * ODD)
     later = mixed(fine * ODD + np.uint64(1))
     part = lambda x: (x.astype(np.float64) + 0.5) / 2**32
-    c = _gamma(((hashes >> np.uint64(56)) + part(fine >> np.uint64(32))) / RANGES)
-    r = _gamma(((hashes >> np.uint64(48) & np.uint64(0xFF)) + part(fine & np.uint64(0xFFFFFFFF))) / RANGES)
+    ranges = np.stack((hashes >> np.uint64(56), hashes >> np.uint64(48) & np.uint64(0xFF)))
+    c, r = _gamma((ranges + part(np.stack((fine >> np.uint64(32), fine & np.uint64(0xFFFFFFFF))))) / RANGES)
     b = part(later >> np.uint64(32))
     t = np.floor(logs / r + b)
     return np.log(c) - r * (t - b + 1), t
@@ -83,29 +82,29 @@ def fingerprint(text: str | None) -> np.ndarray:
     their generalised Jaccard similarity.  All texts without words are alike.
 
     r, c and b come from the term's own hash for the sample.  As ln a is at least ln c - r - ln w, they
-    are computed only for terms whose first bits leave them a chance to be the smallest.
+    are computed only for terms whose first bits leave them a chance to fall below a limit.  The
+    smallest a of a text is exponentially distributed with its total weight, so nearly all samples
+    fall below the first limit; the others are drawn again with a higher one.
     """
     terms, weights = weighted_terms(text or "")
     logs = np.log(weights)
     bounds, multipliers = _bounds()
-    low, chosen = np.full(SAMPLES, np.inf), np.zeros(SAMPLES, dtype=np.uint64)
-    for i in range(0, len(terms), BLOCK):
-        own, log = terms[i : i + BLOCK], logs[i : i + BLOCK]
-        hashes = own[:, None] * multipliers
-        bound = bounds.take((hashes >> np.uint64(48)).view(np.int64), mode="clip")
-        bound -= log.astype(np.float32)[:, None]
-        # The terms with the lowest bound come first: what they reach rules out most others.
-        limit = bound.min(axis=0)
-        for _ in range(2):
-            found = np.flatnonzero(bound <= limit)
-            at, sample = np.divmod(found, SAMPLES)
-            value, t = _sampled(hashes.ravel()[found], log[at])
+    chosen, waiting, limit = np.zeros(SAMPLES, dtype=np.uint64), np.arange(SAMPLES), np.log(6 / weights.sum())
+    while len(waiting):
+        low, found = np.full(len(waiting), np.inf), np.zeros(len(waiting), dtype=np.uint64)
+        for i in range(0, len(terms), BLOCK):
+            own, log = terms[i : i + BLOCK], logs[i : i + BLOCK]
+            hashes = own[:, None] * multipliers[waiting]
+            bound = bounds.take((hashes >> np.uint64(48)).view(np.int64), mode="clip")
+            bound -= log.astype(np.float32)[:, None]
+            at, sample = np.divmod(np.flatnonzero(bound <= np.minimum(low, limit).astype(np.float32)), len(waiting))
+            value, t = _sampled(hashes[at, sample], log[at])
             before = low.copy()
             np.minimum.at(low, sample, value)
             less = (value == low[sample]) & (value < before[sample])
-            chosen[sample[less]] = own[at[less]] + t[less].astype(np.int64).astype(np.uint64) * ODD
-            bound.ravel()[found] = np.inf
-            limit = low.astype(np.float32)
+            found[sample[less]] = own[at[less]] + t[less].astype(np.int64).astype(np.uint64) * ODD
+        chosen[waiting] = found
+        waiting, limit = waiting[low > limit], limit + 2
     return (mixed(chosen) & np.uint64(0xFFFF)).astype("<u2")
 
 
@@ -187,10 +186,12 @@ def compare_with_next(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     """
     order = [F.col("id"), F.xxhash64("text")]
     ranged = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text")).repartitionByRange(*order)
-    found = ranged.sortWithinPartitions(*order).mapInPandas(_neighbours, ROWS).checkpoint()
+    # As text, ids stay exact: pandas turns numbers next to a missing one into floats.
+    ordered = ranged.sortWithinPartitions(*order).select(F.col("id").cast("string").alias("id"), "text")
+    found = ordered.mapInPandas(_neighbours, ROWS).checkpoint()
     parts = sorted(r.part for r in found.where("edge = 'first'").select("part").collect())  # one a partition
     follows = docs.sparkSession.createDataFrame(list(zip(parts, parts[1:] + parts[:1])), "part int, next int")
     first = found.where("edge = 'first'").select(F.col("part").alias("next"), F.col("text").alias("next_text"))
-    last = found.where("edge = 'last'").select("id", "text", "part").join(follows, "part").join(first, "next")
+    last = found.where("edge = 'last'").select(F.col("id").cast("string").alias("id"), "text", "part").join(follows, "part").join(first, "next")
     across = last.select("id", "text", "next_text").mapInPandas(_across, ROWS)
     return found.where("edge IS NULL").unionByName(across).drop("part", "edge", "text").withColumnRenamed("id", id_col)

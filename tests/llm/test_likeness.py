@@ -21,9 +21,11 @@ def exact(a, b):
 def test_agreement_estimates_similarity():
     rng = random.Random(9)
     errors = []
-    for _ in range(250):
-        a = words(rng, rng.randint(5, 150), vocabulary=60)
-        b = a[: int(len(a) * rng.random())] + " " + words(rng, rng.randint(1, 60), vocabulary=60)
+    for pair in range(250):
+        # Each pair has words of its own, or the pairs' errors would go together.
+        fresh = lambda n: words(rng, n, vocabulary=60).replace("w", f"{pair}w")
+        a = fresh(rng.randint(5, 150))
+        b = a[: int(len(a) * rng.random())] + " " + fresh(rng.randint(1, 60))
         errors.append(likeness(fingerprint(a), fingerprint(b)) - exact(a, b))
     assert abs(np.mean(errors)) < 0.015 and np.std(errors) < 0.07
     assert likeness(fingerprint("A b\tC"), fingerprint("a B c")) == 1 == likeness(fingerprint(None), fingerprint(" "))
@@ -59,3 +61,5 @@ def test_odd_tables(spark):
     assert compare_with_next(frame(spark, [(5, "only one here")])).first().near_next == 1
     docs = frame(spark, [(1, "a"), (1, "a"), (None, "b")]).selectExpr("*", "1 as part", "2 as id", "3 as edge")
     assert compare_with_next(docs).count() == 3
+    large = [None, 2**60 + 1, 2**60 + 2]
+    assert sorted(r.doc_id or 0 for r in compare_with_next(frame(spark, [(i, "a") for i in large])).collect()) == [0, *large[1:]]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import json
 import os
 from collections.abc import Iterator
 from functools import lru_cache
@@ -18,8 +19,10 @@ from dispensary.llm.running import running_total
 
 #: How the byte-level vocabulary splits text before merging bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Words whose ids a worker remembers. Frequent words come early, so the first ones stay.
-REMEMBERED = 700_000
+#: Words whose ids a worker remembers, some 20 MB. Frequent words come early, so the first ones stay.
+REMEMBERED = 100_000
+#: The longest word that is remembered.
+LONGEST = 32
 #: The id that ends each document.
 END = b"\0\0\0\0"
 
@@ -39,7 +42,7 @@ class Ids(dict):
         if self.prefix and (not word or word[0].isspace()):
             raise Unsplittable
         ids = np.array(self.encode(self.prefix + word), dtype="<u4").tobytes()
-        if len(self) < REMEMBERED:
+        if len(self) < REMEMBERED and len(word) <= LONGEST:
             self[word] = ids
         return ids
 
@@ -49,16 +52,22 @@ class Encoder:
 
     The vocabulary never merges across a single space between two words, so a text's ids are
     those of its first word and then of each later word with its space.  Other texts are
-    encoded whole.
+    encoded whole, as are those that hold one of the vocabulary's special tokens.
     """
 
     def __init__(self, vocabulary: str):
         with open(vocabulary, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        self.encode = tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
-        self.first, self.later = Ids(self.encode), Ids(self.encode, " ")
+        with open(os.path.splitext(vocabulary)[0] + ".json", encoding="utf-8") as described:
+            special = {t["content"]: t["id"] for t in json.load(described)["added_tokens"]}
+        encoding = tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
+        self.special = list(special)
+        self.encode = lambda text: encoding.encode(text, allowed_special="all", disallowed_special=())
+        self.first, self.later = Ids(encoding.encode_ordinary), Ids(encoding.encode_ordinary, " ")
 
     def __call__(self, text: str) -> bytes:
+        if any(token in text for token in self.special):
+            return np.array(self.encode(text), dtype="<u4").tobytes()
         first, *later = text.split(" ")
         try:
             return self.first[first] + b"".join(map(self.later.__getitem__, later))
@@ -146,7 +155,8 @@ def pack(
 
     A document is its ids and one closing id 0.  Only documents longer than a sequence are cut.
     ``vocabulary`` is the path of a byte-level rank file on the workers (default:
-    ``byte_bpe_50k.tiktoken`` in the folder that TOKENIZER_DIR names).
+    ``byte_bpe_50k.tiktoken`` in the folder that TOKENIZER_DIR names); the .json file of that name beside
+    it lists the special tokens.
 
     Returns one row a piece: ``id_col``, ``piece`` (from 0), ``start`` (ids of the document before
     it), ``length``, ``ids_crc32``, ``sequence_id`` and ``offset`` (its place there; no gaps).

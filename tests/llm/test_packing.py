@@ -19,9 +19,7 @@ FOLDER = os.environ["TOKENIZER_DIR"]
 
 
 def tokenizer():
-    t = Tokenizer.from_file(os.path.join(FOLDER, "byte_bpe_50k.json"))
-    t.encode_special_tokens = True
-    return t
+    return Tokenizer.from_file(os.path.join(FOLDER, "byte_bpe_50k.json"))
 
 
 def test_ids_are_the_tokenizers(monkeypatch):
@@ -37,7 +35,7 @@ def test_sequences_are_full_and_whole(spark, monkeypatch):
     monkeypatch.setattr(running, "ROWS_PER_BUCKET", 30)
     rng = random.Random(6)
     rows = [(i, words(rng, rng.randint(0, 60))) for i in range(300)] + [(i, "same text") for i in range(300, 400)]
-    rows += [(500, None), (501, ""), (502, words(rng, 900)), (503, "same text"), (503, "same text"), (None, "x")]
+    rows += [(500, None), (501, "a<|endoftext|>b"), (502, words(rng, 900)), (503, "same text"), (503, "same text"), (None, "x")]
     got = pack(frame(spark, rows).selectExpr("*", "1 as piece", "2 as length", "'r' as rank"), capacity=128).collect()
     ids = {i: [*tokenizer().encode(t or "", add_special_tokens=False).ids, 0] for i, t in rows}
     pieces, places = defaultdict(list), defaultdict(list)

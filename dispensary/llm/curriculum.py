@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dispensary.llm.running import running_total
-from dispensary.llm.text import WORD
+from dispensary.llm.text import WORD, keeping_columns
 
 #: A source's weight over training: (progress from 0 to 1, weight) in ascending order,
 #: straight lines between the points.
@@ -141,5 +141,9 @@ def mixed(docs: DataFrame, **options) -> DataFrame:
     that a source's target cuts short is kept whole if at least half of it was due, else left out.
     """
     whole = F.filter("copies", lambda c: c["words"] * 2 >= F.col("size"))
-    placed = plan_mix(docs, **options).withColumn("__at", F.explode(F.transform(whole, lambda c: c["position"])))
-    return placed.orderBy("__at").select(*docs.columns)
+    id_col = options.get("id_col", "doc_id")
+
+    def ordered(own: DataFrame) -> DataFrame:
+        return plan_mix(own, **options).withColumn("__at", F.explode(F.transform(whole, lambda c: c["position"]))).orderBy("__at", id_col)
+
+    return keeping_columns(docs, ["size", "source_size", "target", "taken", "copies"], ordered)

@@ -10,10 +10,14 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dispensary.llm.text import keeping_columns
+
 #: Hashed features of a text.
 WIDTH = 256
 #: Documents that the scorer is trained on: those with the smallest hash of their text.
 TRAINING_ROWS = 8_192
+#: Words among which repetition is measured: any text repeats its words in the long run.
+STRETCH = 1_000
 #: Character classes: letters, capitals, digits, space, new line, then single marks.
 LETTER, CAPITAL, DIGIT, SPACE, LINE, STOP, OTHER = range(7)
 MARKS = "!|#*$%&<>"
@@ -48,7 +52,7 @@ def measures(text: str | None) -> tuple[np.ndarray, np.ndarray]:
 
     Features are the frequencies of runs of three character classes and, in one more bucket
     each, the shares of words that repeat the word before them or occurred earlier in the
-    text.  A text without words measures 0 throughout.
+    same stretch of ``STRETCH`` words.  A text without words measures 0 throughout.
     """
     raw = (text or "").encode("utf-8", "surrogatepass")
     words, features = raw.split(), np.zeros(WIDTH + 2, dtype=np.float32)
@@ -57,7 +61,7 @@ def measures(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     kinds = _CLASS[np.frombuffer(raw, dtype=np.uint8)]
     count = np.bincount(kinds, minlength=16)
     n, letters = len(words), count[LETTER] + count[CAPITAL]
-    repeated, seen = sum(map(eq, words, words[1:])) / n, 1 - len(set(words)) / n
+    repeated, seen = sum(map(eq, words, words[1:])) / n, 1 - sum(len(set(words[i : i + STRETCH])) for i in range(0, n, STRETCH)) / n
     found = np.array(
         [
             count[OTHER + 2 :].sum() / n,
@@ -160,4 +164,4 @@ def score_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
 
 def keep_good(docs: DataFrame, **options) -> DataFrame:
     """The documents that :func:`score_quality` keeps, with the columns of ``docs``."""
-    return score_quality(docs, **options).where("kept").select(*docs.columns)
+    return keeping_columns(docs, ["quality", "kept"], lambda own: score_quality(own, **options).where("kept"))

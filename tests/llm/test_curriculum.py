@@ -62,3 +62,4 @@ def test_odd_tables(spark):
     docs = frame(spark, rows).selectExpr("*", "1 as size", "2 as target", "'z' as source_size", "'c' as copies")
     assert plan_mix(docs).groupBy().sum("taken").first()[0] == 300_006
     assert mixed(docs).columns == docs.columns and mixed(docs).count() == 4
+    assert {(r.size, r.target, r.source_size, r.copies) for r in mixed(docs).collect()} == {(1, 2, "z", "c")}

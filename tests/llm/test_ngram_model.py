@@ -78,3 +78,5 @@ def test_odd_tables(spark):
     docs = frame(spark, rows).selectExpr("*", "1 as id", "2 as shard", "3 as pairs")
     got = Counter((r.doc_id, r.n_tokens) for r in score_texts(docs, F.lit(True)).collect())
     assert got == {(1, 4): 2, (1, 2): 1, (None, 2): 1, (None, 3): 1, (3, 100_001): 1}
+    large = [None, 2**60 + 1, 2**60 + 2]
+    assert {r.doc_id for r in score_texts(frame(spark, [(i, "a") for i in large]), F.lit(True)).collect()} == set(large)

@@ -40,3 +40,15 @@ def test_odd_tables(spark):
     kept = {r.doc_id for r in got if r.kept}
     assert set(range(60)) | {102, 103, None} <= kept and not kept & set(range(60, 70))
     assert keep_good(docs).columns == docs.columns
+    assert {r.quality for r in keep_good(docs).collect()} == {"x"}
+
+
+def test_verdict_does_not_depend_on_length(spark, sf001):
+    """Good documents joined into ever longer ones stay good."""
+    docs = spark.read.parquet(os.path.join(sf001, "documents.parquet"))
+    labels = spark.read.parquet(os.path.join(sf001, "labels.parquet")).where("quality = 1")
+    texts = [r.text for r in docs.join(labels, "doc_id").where("lang = 'en'").orderBy("doc_id").select("text").collect()]
+    joined = [(-1 - k, "\n".join(texts[k::parts])) for parts in (1, 3, 10) for k in range(parts)]
+    long = frame(spark, [(i - 100 * len(t), t) for i, t in joined])
+    scored = score_quality(docs.select("doc_id", "text").unionByName(long.select("doc_id", "text"))).where("doc_id < 0")
+    assert all(r.kept for r in scored.collect())

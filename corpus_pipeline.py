@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dispensary.llm import curriculum, line_dedup, near_copies, packing, quality_model
+from dispensary.llm.text import keeping_columns
 from dispensary.session import fresh_folder
 
 
@@ -24,7 +25,7 @@ def good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 def without_shared_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents without the lines that three or more of them share; ``n_chars`` follows the text."""
     length = F.char_length("text").cast(docs.schema["n_chars"].dataType)
-    return line_dedup.drop_shared_lines(docs).withColumn("n_chars", length).select(*docs.columns)
+    return keeping_columns(docs, ["n_lines", "n_dropped"], line_dedup.drop_shared_lines).withColumn("n_chars", length)
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -1,8 +1,8 @@
 """Datasets behind the sales dashboard, and the documented category query.
 
-Each function is one panel's data.  :func:`refresh` computes them all from one
-pass over the fact per grain: the line-level fact is reduced once to a
-customer x product x month x hour summary, which every panel then reads.
+Each function is one panel's data.  :func:`refresh` computes them all: the fact is
+reduced once to a summary by product, month and hour and once to a total per customer, which
+all panels but the cross-sell pairs then read.
 """
 
 from __future__ import annotations
@@ -140,7 +140,11 @@ def customer_segments_by_revenue(star: Star, vip=50000, high=20000, mid=5000) ->
 
 def month_over_month_rounded(star: Star) -> DataFrame:
     """The dashboard's month-over-month table, every amount rounded from unrounded sums."""
-    m = reports._with_previous(reports._monthly(star.sales))
+    return _rounded_growth(reports._monthly(star.sales))
+
+
+def _rounded_growth(monthly: DataFrame) -> DataFrame:
+    m = reports._with_previous(monthly)
     return m.select(
         "month",
         round2(F.col("r")).alias("revenue"),
@@ -201,10 +205,10 @@ def dashboard_base(sales: DataFrame) -> DataFrame:
 def refresh(star: Star, out_dir: str) -> DataFrame:
     """Recompute the ten datasets of the dashboard.
 
-    Seven of them come from two small tables kept for the run: :func:`dashboard_base`
-    and the totals of each customer.  Pareto customers, cross-sell pairs and monthly growth run as
-    their own reports.  Each is written as its own Parquet table under ``out_dir``.  Returns
-    one row per panel with the rows written.
+    Nine of them come from two small tables kept for the run: :func:`dashboard_base`
+    and the totals of each customer.  Cross-sell pairs need the single sales and run as their own
+    report.  Each is written as its own Parquet table under ``out_dir``.  Returns one row per
+    panel with the rows written.
     """
     base = dashboard_base(star.sales).persist()
     by_customer = star.sales.groupBy("customer_id").agg(F.sum("revenue").alias("r"), F.count_distinct("sale_id").alias("sales")).persist()
@@ -241,9 +245,9 @@ def refresh(star: Star, out_dir: str) -> DataFrame:
                 round2(F.col("r")).alias("monetary"),
                 reports._segment(F.col("r"), F.col("sales"), 50000, None, 20000, 5000).alias("segment"),
             ),
-            "pareto_customers": reports.pareto_customers(star),
+            "pareto_customers": reports.pareto_customers(star, by_customer=by_customer),
             "cross_sell_pairs": reports.cross_sell_pairs(star),
-            "month_over_month_rounded": month_over_month_rounded(star),
+            "month_over_month_rounded": _rounded_growth(base.groupBy("month").agg(F.sum("r").alias("r"))),
         }
         counts = []
         for name, df in panels.items():

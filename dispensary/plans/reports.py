@@ -520,18 +520,19 @@ FROM l ORDER BY category, year
 
 
 # ------------------------------------------------------------ pareto customers
-def pareto_customers(star: Star, share="0.8") -> DataFrame:
+def pareto_customers(star: Star, share="0.8", by_customer: DataFrame | None = None) -> DataFrame:
     """Top customers whose running share of revenue stays within ``share`` of the total.
 
     A customer's running total covers every customer whose total is at least
     its own, so tied customers pass or fail together; the one crossing the
     line is left out.  Ties are folded into one row per distinct total before
     the running sum, which is spread over range partitions instead of one task.
+    ``by_customer`` gives each customer's revenue ``r`` where it is already known.
     """
-    totals = (
-        star.sales.groupBy("customer_id")
-        .agg(F.sum("revenue").alias("total"))
-        .join(star.customers.select("customer_id", "customer_name"), "customer_id")
+    if by_customer is None:
+        by_customer = star.sales.groupBy("customer_id").agg(F.sum("revenue").alias("r"))
+    totals = by_customer.select("customer_id", F.col("r").alias("total")).join(
+        star.customers.select("customer_id", "customer_name"), "customer_id"
     )
     distinct_totals = (
         totals.where(F.col("total").isNotNull())

@@ -224,28 +224,29 @@ def stream_customer_activity(spark: SparkSession, source: str, state_dir: str, m
     """Per customer: lines, revenue and latest sale time, kept by Spark's streaming aggregation state.
 
     The aggregation's state lives in the checkpoint's state store, so a
-    restart resumes it; each batch writes the complete current table as a new
-    version.
+    restart resumes it.  A batch writes only the customers it changed; a customer's current row
+    is the one that counts the most lines.
     """
     root = state_dir.rstrip("/")
-    out = VersionedTable(spark, f"{root}/activity", "customer_id bigint, lines bigint, revenue decimal(38,2), last_sale timestamp_ntz")
+    changes = BatchLog(spark, f"{root}/changes", "customer_id bigint, lines bigint, revenue decimal(38,2), last_sale timestamp_ntz")
     agg = fact_stream(spark, source, max_files).groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("lines"), F.sum("revenue").cast("decimal(38,2)").alias("revenue"), F.max("sale_datetime").alias("last_sale")
     )
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        out.write(batch_id, batch)
+        changes.write(batch_id, batch)
 
     query = (
         agg.writeStream.queryName("stream_customer_activity")
-        .outputMode("complete")
+        .outputMode("update")
         .option("checkpointLocation", f"{root}/checkpoint")
         .foreachBatch(process)
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    return out.latest().select("customer_id", "lines", as_double(F.col("revenue")).alias("revenue"), "last_sale")
+    latest = changes.read().groupBy("customer_id").agg(F.max_by(F.struct("lines", "revenue", "last_sale"), "lines").alias("now"))
+    return latest.select("customer_id", "now.lines", as_double(F.col("now.revenue")).alias("revenue"), "now.last_sale")
 
 
 def stream_monthly_revenue(

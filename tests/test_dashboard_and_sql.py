@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 
+import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from dispensary.plans import dashboard, reports
@@ -44,6 +46,23 @@ def test_caller_sql_over_the_star(spark, sf001):
     assert joined.first()[0] == star.sales.join(star.customers, "customer_id").join(star.regions, "region_id").count()
 
 
+def test_caller_sql_leaves_the_sessions_views(spark, odd):
+    spark.range(3).createOrReplaceTempView("sales")
+    star = read_star(spark, odd)
+    cached = star.products.cache()
+    try:
+        want = star.sales.count()
+        counted = run_sql(star, "SELECT COUNT(*) FROM sales")
+        assert spark.table("sales").count() == 3 and counted.first()[0] == want
+        assert not spark.catalog.tableExists("regions") and cached.storageLevel.useMemory
+        with pytest.raises(AnalysisException):
+            run_sql(star, "SELECT missing FROM products")
+        assert not spark.catalog.tableExists("products") and spark.table("sales").count() == 3
+    finally:
+        cached.unpersist()
+        spark.catalog.dropTempView("sales")
+
+
 def test_top_products_uses_exact_sums(spark, sf001):
     star = read_star(spark, sf001)
     top = reports.top_products(star, n=3).collect()

@@ -170,3 +170,29 @@ def test_record_of_loaded_lines(spark):
     record = record_of(lines.where("line_no <> 2")).unionByName(record_of(lines.where("line_no = 1 AND feed_file = 'a'")))
     assert [tuple(r) for r in unrecorded(lines, record).collect()] == [("a", 2, "x")]
     assert unrecorded(lines, record.limit(0)).count() == 8
+
+
+def _rows_scanned(df) -> int:
+    """Rows that the Parquet scans of an executed plan gave out."""
+    def visit(node) -> int:
+        name = node.getClass().getSimpleName()
+        if name == "AdaptiveSparkPlanExec":
+            return visit(node.executedPlan())
+        if name.endswith("QueryStageExec"):
+            return visit(node.plan())
+        own = node.metrics().apply("numOutputRows").value() if name == "FileSourceScanExec" else 0
+        return own + sum(visit(node.children().apply(i)) for i in range(node.children().size()))
+
+    return visit(df._jdf.queryExecution().executedPlan())
+
+
+def test_record_of_other_files_stays_unread(spark, tmp_path):
+    for day in range(20):
+        lines = spark.range(500).selectExpr(f"'feed-{day:02}.csv' AS feed_file", "id AS line_no")
+        record_of(lines).write.parquet(f"{tmp_path}/batch={day}")
+    record = spark.read.parquet(str(tmp_path)).drop("batch")
+    feed = spark.range(600).selectExpr("concat('feed-', if(id < 300, '07', '08'), '.csv') AS feed_file", "id AS line_no")
+    fresh = unrecorded(feed, record)
+    assert fresh.count() == 100 and fresh.agg(F.min("line_no")).first()[0] == 500
+    fresh.collect()
+    assert _rows_scanned(fresh) == 2 * 8  # of 20 * 8

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 from html.parser import HTMLParser
+from itertools import takewhile
 
 import numpy as np
 import pandas as pd
@@ -29,15 +31,27 @@ IN_HEAD = frozenset("html base basefont bgsound link meta title style script nos
 CLOSED_BY_NEXT = {"p": "", "li": "ul ol menu", "dt": "dl", "dd": "dl", "tr": "table", "td": "tr table", "th": "tr table", "option": "select"}
 
 
+@dataclass(slots=True, eq=False)
+class Element:
+    """An element of a page, with the features that it adds to those of the elements around it."""
+
+    tag: str
+    around: Element | None
+    added: tuple[str, ...]
+    main: bool
+
+
 @dataclass(slots=True)
 class Block:
-    """A run of text between two block tags, with the elements around it."""
+    """A run of text between two block tags, with the innermost element around it."""
 
     text: str
-    tags: tuple[str, ...]
-    names: frozenset[str]
+    element: Element | None
     linked: int
-    main: bool
+
+    @property
+    def main(self) -> bool:
+        return self.element is not None and self.element.main
 
 
 class Blocks(HTMLParser):
@@ -46,15 +60,16 @@ class Blocks(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.found: list[Block] = []
-        self.open: list[tuple[str, frozenset[str], bool]] = []
+        self.open: list[Element] = []
+        self.count: Counter[str] = Counter()
+        self.seen: set[str] = set()
         self.parts: list[str] = []
         self.links = self.linked = self.hidden = 0
 
     def end_block(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
-            names = frozenset().union(*(n for _, n, _ in self.open))
-            self.found.append(Block(text, tuple(t for t, *_ in self.open), names, self.linked, any(m for *_, m in self.open)))
+            self.found.append(Block(text, self.open[-1] if self.open else None, self.linked))
         self.parts, self.linked = [], 0
 
     def handle_starttag(self, tag, attrs):
@@ -71,24 +86,33 @@ class Blocks(HTMLParser):
         self.links = 0
         if tag in CLOSED_BY_NEXT:
             self.close_to(tag, CLOSED_BY_NEXT[tag].split())
-        elif self.open and self.open[-1][0] == "p":
+        elif self.open and self.open[-1].tag == "p":
             self.close_to("p", ())
         given = dict(attrs)
         words = re.findall(r"[a-z]+", f"{given.get('class') or ''} {given.get('id') or ''} {given.get('role') or ''}".lower())
-        self.open.append((tag, frozenset(words), "data-main" in given))
+        around = self.open[-1] if self.open else None
+        added = {f"in {tag}", *(f"named {w}" for w in words)} - self.seen
+        self.seen |= added
+        self.open.append(Element(tag, around, tuple(added), "data-main" in given or bool(around and around.main)))
+        self.count[tag] += 1
         self.hidden += tag in HIDDEN
 
     def in_head(self) -> bool:
-        return bool(self.open) and self.open[-1][0] == "head"
+        return bool(self.open) and self.open[-1].tag == "head"
 
     def close_to(self, tag: str, containers: Iterable[str]) -> None:
         """Close the innermost open ``tag`` and all inside it, unless a container lies between."""
+        if not self.count[tag]:
+            return
         for k in range(len(self.open) - 1, -1, -1):
-            if self.open[k][0] == tag:
-                self.hidden -= sum(t in HIDDEN for t, *_ in self.open[k:])
+            if self.open[k].tag == tag:
+                for closed in self.open[k:]:
+                    self.count[closed.tag] -= 1
+                    self.seen.difference_update(closed.added)
+                    self.hidden -= closed.tag in HIDDEN
                 del self.open[k:]
                 return
-            if self.open[k][0] in containers:
+            if self.open[k].tag in containers:
                 return
 
     def handle_endtag(self, tag):
@@ -117,17 +141,23 @@ def blocks_of(html: str) -> list[Block]:
     return parser.found
 
 
+def surroundings(element: Element | None) -> Iterator[Element]:
+    """The element and those around it, from the inside out."""
+    while element:
+        yield element
+        element = element.around
+
+
 def features(block: Block, before: Block | None) -> list[str]:
-    """What the model sees of a block: elements around it, their class names, and its text."""
+    """What the model sees of a block itself; elements around it and their class names come on top."""
     words = block.text.count(" ") + 1
-    own = block.tags[-1] if block.tags else ""
-    found = [f"in {t}" for t in set(block.tags)] + [f"named {n}" for n in block.names]
-    found += [f"is {own}", f"words {min(7, words.bit_length())}", f"linked {4 * block.linked // len(block.text)}"]
+    element = block.element
+    found = [f"is {element.tag if element else ''}", f"words {min(7, words.bit_length())}", f"linked {4 * block.linked // len(block.text)}"]
     if block.text[-1] in ".!?:;\"'":
         found.append("ends a sentence")
     if "©" in block.text or "|" in block.text:
         found.append("copyright or bar")
-    if before and before.tags[:-1] == block.tags[:-1]:
+    if before and (before.element and before.element.around) is (element and element.around):
         found.append("beside the last")
     return found
 
@@ -144,10 +174,17 @@ class Field:
         (stay_out, enter), (leave, stay_in) = self.moves
         out = into = 0.0
         origins, before = [], None
+        around: dict[Element | None, float] = {None: 0.0}  # each element is added up once, however deep
         for block in blocks:
-            score = sum(self.weights.get(f, 0.0) for f in features(block, before))
-            from_in = (into + leave > out + stay_out, into + stay_in > out + enter)
-            out, into = max(out + stay_out, into + leave), max(out + enter, into + stay_in) + score
+            fresh = list(takewhile(lambda e: e not in around, surroundings(block.element)))
+            for element in reversed(fresh):
+                around[element] = around[element.around] + sum(self.weights.get(f, 0.0) for f in element.added)
+            score = around[block.element] + sum(self.weights.get(f, 0.0) for f in features(block, before))
+            if before is None:  # nothing precedes the first block
+                from_in, out, into = (False, False), 0.0, score
+            else:
+                from_in = (into + leave > out + stay_out, into + stay_in > out + enter)
+                out, into = max(out + stay_out, into + leave), max(out + enter, into + stay_in) + score
             origins.append(from_in)
             before = block
         labels, state = [], into > out
@@ -165,7 +202,8 @@ def train(pages: Iterable[str], steps: int = 150, penalty: float = 0.02) -> Fiel
     """
     found = [blocks_of(p) for p in pages]
     names: dict[str, int] = {}
-    rows = [[[names.setdefault(f, len(names)) for f in features(b, p)] for b, p in zip(page, [None, *page])] for page in found]
+    seen = lambda b, p: [*features(b, p), *(f for e in surroundings(b.element) for f in e.added)]
+    rows = [[[names.setdefault(f, len(names)) for f in seen(b, p)] for b, p in zip(page, [None, *page])] for page in found]
     n, longest = len(found), max(map(len, found))
     x = np.zeros((n, longest, len(names)))
     y, real = np.zeros((n, longest), dtype=int), np.zeros((n, longest), dtype=bool)

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import time
+from itertools import product
+
 import pytest
 
-from dispensary.llm.extraction import blocks_of, default_field, extract, main_text
+from dispensary.llm.extraction import blocks_of, default_field, extract, features, main_text, surroundings
 from dispensary.llm.page_samples import labelled_pages
 
 PAGE = """<!DOCTYPE html><html><head><title>T</title><style>p{x:1}</style><script>var a="<p>no</p>";</script></head>
@@ -24,6 +27,31 @@ def test_head_without_end_tag(end):
     assert [b.text for b in blocks_of("<head><title>T</title><meta name=a>Text <b>goes</b> on")] == ["Text goes on"]
 
 
+def test_decoding_finds_the_best_labelling():
+    field = default_field()
+    found = [blocks_of(page) for page in labelled_pages(7, seed=5)]
+    for blocks in [page[k : k + 9] for page in found for k in (0, 3, 6)]:
+        scores = [
+            sum(field.weights.get(f, 0.0) for f in [*features(b, p), *(f for e in surroundings(b.element) for f in e.added)])
+            for b, p in zip(blocks, [None, *blocks])
+        ]
+
+        def total(labels):
+            moves = sum(field.moves[a][b] for a, b in zip(labels, labels[1:]))
+            return moves + sum(s for s, own in zip(scores, labels) if own)
+
+        best = max(map(total, product((0, 1), repeat=len(blocks))))
+        assert total(tuple(map(int, field.decode(blocks)))) == pytest.approx(best)
+
+
+def test_time_does_not_grow_with_depth():
+    named = "".join(f'<div class="{"".join(chr(97 + int(d)) for d in str(k))}">x' for k in range(20_000))
+    for page in ("<div>x" * 20_000, "<div>" * 20_000 + "</p>x" * 20_000, named):
+        start = time.process_time()
+        main_text(page, default_field())
+        assert time.process_time() - start < 5  # took minutes when each block looked at all elements around it
+
+
 def test_held_out_pages():
     wrong = total = 0
     for page in labelled_pages(210, seed=1234):

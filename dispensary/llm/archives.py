@@ -15,10 +15,11 @@ from dispensary.session import fresh_folder
 
 #: Payloads from this size on are stored once; later copies refer to it.
 REVISIT_BYTES = 1000
-#: Records in a file at most; readers take whole files.
-RECORDS_PER_FILE = 20_000
+#: Bytes in a file, beside one record more at most; readers take whole files.
+FILE_BYTES = 64 << 20
 END = b"\r\n\r\n"
 _NEXT = re.compile(rb"WARC/1\.[01]\r\n|\x1f\x8b\x08")
+_MEMBER = re.compile(rb"\x1f\x8b\x08")
 _ID = re.compile(r"<urn:x-page:(-?\d+)>")
 
 RECORDS = (
@@ -27,13 +28,23 @@ RECORDS = (
 )
 
 
+def file_numbers(sizes: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    """Deal a task's records, in order, into files of ``FILE_BYTES`` and at most one record more."""
+    written = 0
+    for batch in sizes:
+        before = written + batch.cumsum() - batch
+        written += int(batch.sum())
+        yield (before // FILE_BYTES).astype("int32")
+
+
 def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> None:
-    """Write one WARC record a page to files in ``folder``, with Spark's own text writer.
+    """Write one WARC record a page to files below ``folder``, with Spark's own text writer.
 
     Of pages with equal payloads of ``REVISIT_BYTES`` or more, the one with the largest id is
     stored as a response and the others as revisits that refer to it; shorter payloads are all
     responses.  A null page has an empty payload; a null address leaves its line out; a page
-    without an id gets a record without one.  Of repeated rows each is a record.
+    without an id gets a record without one.  Of repeated rows each is a record.  An empty table
+    gives a folder without records.
     """
     html = F.coalesce(F.col(html_col), F.lit(""))
     rows = pages.select(
@@ -65,7 +76,7 @@ def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url_c
         F.lit("WARC/1.1\r\n"),
         line("WARC-Type", F.when(revisit, "revisit").otherwise("response")),
         line("WARC-Record-ID", page("id")),
-        line("WARC-Date", F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss'Z'")),
+        line("WARC-Date", F.date_format(F.to_utc_timestamp(F.current_timestamp(), F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'")),
         F.coalesce(line("WARC-Target-URI", F.col("url")), F.lit("")),
         line("WARC-Payload-Digest", F.concat(F.lit("sha1:"), F.col("digest"))),
         F.when(revisit, F.concat(
@@ -78,7 +89,9 @@ def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url_c
         block,
     )
     # A record ends with two line ends, which the writer adds as its line separator.
-    joined.select(record).write.option("lineSep", END.decode()).option("maxRecordsPerFile", RECORDS_PER_FILE).text(folder)
+    number = F.pandas_udf(file_numbers, "int")
+    files = joined.select(record.alias("record")).withColumn("file", number(F.octet_length("record").cast("bigint")))
+    files.write.partitionBy("file").option("lineSep", END.decode()).text(folder)
 
 
 def _fields(head: bytes) -> dict[str, str]:
@@ -121,23 +134,44 @@ def parse_record(data: bytes, at: int) -> tuple[int, dict]:
     }
 
 
-def _member(data: bytes, at: int) -> tuple[int, list[dict]]:
-    """The records of the compressed member, or the one plain record, at a position."""
-    if not data.startswith(b"\x1f\x8b", at):
-        end, record = parse_record(data, at)
-        return end, [record]
-    unpack = zlib.decompressobj(31)
+def unpacked(data: bytes, at: int) -> tuple[bytes, int, str | None]:
+    """The content of the compressed member at a position, where it ends, and its fault.
+
+    Of a damaged member, the content is what comes before the fault, and the end is the fault's place.
+    """
+    unpack, rest = zlib.decompressobj(31), memoryview(data)[at:]
     try:
-        plain = unpack.decompress(memoryview(data)[at:])
+        plain = unpack.decompress(rest)
+        return plain, len(data) - len(unpack.unused_data), None if unpack.eof else "member without end"
     except zlib.error as error:
-        raise ValueError(f"damaged member: {error}") from None
-    if not unpack.eof:
-        raise ValueError("member without end")
-    records, inside = [], 0
-    while inside < len(plain):
-        inside, record = parse_record(plain, inside)
-        records.append(record)
-    return len(data) - len(unpack.unused_data), records
+        fault = f"damaged member: {error}"
+    # A call that fails gives nothing, so the parts before the fault are read again, ever smaller ones.
+    unpack, parts, done = zlib.decompressobj(31), [], 0
+    for size in (1 << 16, 1 << 8, 1):
+        while True:
+            before = unpack.copy()
+            try:
+                parts.append(unpack.decompress(rest[done : done + size]))
+            except zlib.error:
+                unpack = before
+                break
+            done += size
+    return b"".join(parts), at + done, fault
+
+
+def _member(data: bytes, at: int) -> tuple[int, list[dict], str | None]:
+    """What the compressed member, or the one plain record, at a position holds, where it ends, and its fault.
+
+    Raises ValueError if that is no sound record at all.
+    """
+    if not data.startswith(b"\x1f\x8b", at):
+        end, record = parse_record(data, at)
+        return end, [record], None
+    plain, end, fault = unpacked(data, at)
+    rows = list(salvage(plain)) if plain.startswith(b"WARC/1.") or not fault else []
+    if all(r["record_type"] == "gap" for r in rows) and (rows or fault):
+        raise ValueError(fault or rows[0]["fault"])
+    return end, rows, fault
 
 
 def salvage(data: bytes) -> Iterator[dict]:
@@ -145,12 +179,14 @@ def salvage(data: bytes) -> Iterator[dict]:
 
     After a failed check the reader looks for the next version line or compressed member that
     passes all checks and goes on there.  What it skipped is one row of type ``gap`` with the
-    first fault.
+    first fault.  A compressed member is salvaged in the same way, up to where it can be unpacked:
+    its records have the member's offset and length, and a gap among them has the member's
+    offset and its own unpacked length.  A gap of no length says that only a member's end is missing.
     """
     at, gap, fault = 0, None, None
     while at < len(data):
         try:
-            end, records = _member(data, at)
+            end, rows, broken = _member(data, at)
         except ValueError as error:
             if gap is None:
                 gap, fault = at, str(error)
@@ -160,8 +196,13 @@ def salvage(data: bytes) -> Iterator[dict]:
         if gap is not None:
             yield {"record_type": "gap", "offset": gap, "length": at - gap, "fault": fault}
             gap = None
-        for record in records:
-            yield record | {"offset": at, "length": end - at}
+        for row in rows:
+            yield row | {"offset": at, "length": row["length"] if row["record_type"] == "gap" else end - at}
+        if broken:
+            # The next member may begin before the fault shows, as a cut-off one runs on into it.
+            gap, fault = end, broken
+            later = min((m.start() for m in (_MEMBER.search(data, at + 1), _NEXT.search(data, end)) if m), default=len(data))
+            gap, end = min(gap, later), later
         at = end
     if gap is not None:
         yield {"record_type": "gap", "offset": gap, "length": at - gap, "fault": fault}
@@ -184,4 +225,5 @@ def read_archives(spark: SparkSession, folder: str, payloads: bool = True) -> Da
                 whole = ["offset", "length", "page_id", "payload_bytes", "refers_to"]
                 yield found.astype({c: "Int64" for c in whole})
 
-    return spark.read.format("binaryFile").load(folder).select("path", "content").mapInPandas(parse, RECORDS)
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
+    return files.select("path", "content").mapInPandas(parse, RECORDS)

@@ -99,6 +99,7 @@ def plan_mix(
     ``taken`` (words, repeats counted) and ``copies``, an array of (position, words), which
     replace columns of those names.  A null or blank text has size 0 and no copies.  The order
     is a hash of id and text, so reruns agree; repeated rows are taken separately.
+    An empty table gives no rows.
     """
     size = F.coalesce(F.regexp_count(text_col, F.lit(WORD)), F.lit(0)).cast("bigint")
     sized = docs.withColumn("size", size)

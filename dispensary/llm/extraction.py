@@ -253,7 +253,8 @@ def extract(pages: DataFrame, html_col: str = "html", field: Field | None = None
 
     Character references are decoded, white space within a block becomes one space, and blocks
     are joined by line ends in page order.  A null or empty page, or one without an article, has
-    an empty text.  Pages are independent, so repeated rows give repeated results.
+    an empty text.  Pages are independent, so repeated rows give repeated results,
+    and an empty table gives no rows.
     """
     field = field or default_field()
 

@@ -183,6 +183,7 @@ def compare_with_next(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     Returns ``id_col``, ``n_chars``, ``edited_sha256``, ``fingerprint``, ``edited_fingerprint`` (binary),
     ``near_edited`` and ``near_next`` (0 to 1).  A null text counts as empty.  Repeated rows are
     documents of their own.  A single document is followed by itself.
+    An empty table gives no rows.
     """
     order = [F.col("id"), F.xxhash64("text")]
     ranged = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text")).repartitionByRange(*order)

@@ -140,6 +140,7 @@ def near_copy_groups(
     reached, the document's own included).  Texts that are null or blank have fingerprint 0
     and are linked like any other.  Repeated rows give repeated results.  A document without an
     id takes part; a group without any id has a null ``component``.
+    An empty table gives no rows.
     """
     coded = docs.select(F.col(id_col), fingerprint(F.col(text_col), shingle).alias("fingerprint")).checkpoint()
     codes = coded.groupBy(F.col("fingerprint").alias("code")).agg(F.min(id_col).alias("first")).checkpoint()

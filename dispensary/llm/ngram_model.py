@@ -253,6 +253,7 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
 
     A null or blank text has only its end.  Each row trains the model and has its own result,
     also if its id is missing or occurs again.  Without training documents all tokens are equally improbable.
+    An empty table gives no rows.
     """
     # As text, ids stay exact: pandas turns numbers next to a missing one into floats.
     rows = docs.select(F.col(id_col).cast("bigint").cast("string").alias("id"), F.col(text_col).alias("text"), F.coalesce(training, F.lit(False)).alias("train"))

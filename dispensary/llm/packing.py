@@ -160,7 +160,8 @@ def pack(
 
     Returns one row a piece: ``id_col``, ``piece`` (from 0), ``start`` (ids of the document before
     it), ``length``, ``ids_crc32``, ``sequence_id`` and ``offset`` (its place there; no gaps).
-    A null or empty text is one closing id.  Repeated rows are packed separately.
+    A null or empty text is one closing id.  Repeated rows are packed separately.  An empty table
+    gives no rows.
     """
     vocabulary = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     pieces = token_pieces(docs, id_col, text_col, capacity, vocabulary).checkpoint()

@@ -214,6 +214,7 @@ def judge(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     ``labels`` has ``id_col`` and ``quality`` (0 is poor; null rows are left out).  A text fails the
     base rule with fewer than ten words or over a fifth of them repeated; other texts are judged
     by the learned list.  Without labels only the base rule counts.  Repeated rows are judged alike.
+    An empty table gives no rows.
     """
     counted = with_statistics(docs, id_col, text_col).checkpoint()
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))

@@ -20,7 +20,7 @@ from dispensary.operators import history, quality, transform
 from dispensary.operators.ledger import record_of, unrecorded
 from dispensary.plans import monthly
 from dispensary.session import temporary_tables
-from dispensary.sources.warehouse import Warehouse
+from dispensary.sources.warehouse import FACT_CLUSTERING, FACT_PARTITIONS, Warehouse, fact_ranges
 
 log = logging.getLogger(__name__)
 
@@ -197,7 +197,11 @@ def append_feed_to_fact(
 
 def dedupe_fact(wh: Warehouse) -> DataFrame:
     """Replace the stored fact with its distinct rows and return them."""
-    wh.replace("sales", quality.dedupe_rows(wh.read("sales")))
+    sales = wh.read("sales")
+    # In the order of the layout, so that rows are dealt out and sorted once for both purposes.
+    keys = [*FACT_PARTITIONS, *FACT_CLUSTERING]
+    ordered = fact_ranges(sales).select(*keys, *(c for c in sales.columns if c not in keys))
+    wh.replace("sales", quality.dedupe_rows(ordered).select(*sales.columns), ranged=True)
     return wh.read("sales")
 
 

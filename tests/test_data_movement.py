@@ -6,9 +6,10 @@ import re
 
 import pytest
 
+from dispensary.operators import quality
 from dispensary.plans import maintenance
 from dispensary.session import fresh_folder
-from dispensary.sources.warehouse import Warehouse
+from dispensary.sources.warehouse import Warehouse, fact_ranges
 from tests.helpers import sale, star_of
 
 SALES = [sale(1, "2024-01-05 10:00", 1, 1, "1"), sale(1, "2024-01-05 10:00", 1, 1, "1"), sale(2, "2024-02-05 10:00", 1, 1, None)]
@@ -25,6 +26,11 @@ def steps(df, pattern):
     return [line for line in plan.splitlines() if re.search(pattern, line)]
 
 
+def test_copies_are_found_where_ranges_put_them(star):
+    rows = quality.dedupe_rows(fact_ranges(star.sales))
+    assert len(steps(rows, r"Exchange ")) == 1 and rows.count() == 2
+
+
 def test_lines_stay_in_place_while_parents_are_looked_up(spark, star):
     old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from dispensary.functions.calendar import year_month
 from dispensary.functions.numeric import duck_div_round, pct_round
 from dispensary.model import Star
+from dispensary.plans.common import dealt_out, distinct_ids
 
 R = duck_div_round
 
@@ -25,15 +26,18 @@ def sales_cube(star: Star) -> DataFrame:
     """Sales by month, region, category and customer type, with every subtotal; NULL means all values.
 
     A sale belongs to one customer, and a customer to one region and type.  So the fact is first
-    reduced to one row per customer for each of the four subsets of month and category.  Region and
+    reduced to one row per customer, month and category, and then to one for each of the four subsets of these two.  Region and
     type can then be added up over customers: counting rows counts customers, without a distinct
     count over the sixteen-fold fact.
     """
     amounts = [F.sum("transactions").alias("transactions"), F.sum("units").alias("units"), F.sum("revenue").alias("revenue")]
-    lines = star.sales.groupBy("customer_id", "product_id", year_month(F.col("sale_datetime")).alias("month")).agg(
-        F.count_distinct("sale_id").alias("transactions"), F.sum("quantity").alias("units"), F.sum("revenue").alias("revenue")
+    keys = ["customer_id", "month", "category"]
+    lines = star.sales.join(F.broadcast(star.products.select("product_id", "category")), "product_id").select(
+        "customer_id", year_month(F.col("sale_datetime")).alias("month"), "category", "sale_id", "quantity", "revenue"
+    )
+    placed = dealt_out(lines, *keys).withColumn("first", distinct_ids(*keys)).groupBy(*keys).agg(
+        F.sum("first").alias("transactions"), F.sum("quantity").alias("units"), F.sum("revenue").alias("revenue")
     )
-    placed = lines.join(star.products.select("product_id", "category"), "product_id")
     customer, month, category = F.col("customer_id"), F.col("month"), F.col("category")
     per_customer = placed.groupingSets(
         [[customer], [customer, month], [customer, category], [customer, month, category]], customer, month, category

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from dispensary.operators import quality
-from dispensary.plans import common, maintenance
+from dispensary.plans import common, maintenance, planning
 from dispensary.session import fresh_folder
 from dispensary.sources.warehouse import Warehouse, fact_ranges
 from tests.helpers import sale, star_of
@@ -55,7 +55,7 @@ def test_corrected_fact_is_written_once(spark, star, monkeypatch):
 
 def test_ids_are_counted_after_lines_were_dealt_out(star):
     """No task keeps a table of all the sale ids that it reads."""
-    for report in (common.per_customer(star.sales),):
+    for report in (common.per_customer(star.sales), planning.sales_cube(star)):
         assert not steps(report, r"Aggregate\(keys=\[[^\]]*sale_id")
     counted = common.per_customer(star.sales.withColumn("customer_id", F.lit(None).cast("bigint"))).collect()
     assert [(r.customer_id, r.sales, r.rows, r.priced) for r in counted] == [(None, 2, 3, 2)]

@@ -7,6 +7,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dispensary.plans.common import dealt_out
+
 
 def table_changes(old: DataFrame, new: DataFrame, key: str, parts: list[Column]) -> DataFrame:
     """Rows that were added, removed or changed between two versions of a table, matched by ``key``.
@@ -34,7 +36,8 @@ def table_changes(old: DataFrame, new: DataFrame, key: str, parts: list[Column])
 
     chosen = reduce(Column.__and__, (among(p, {t[n] for t in touched}) for p, n in zip(parts, names)), F.lit(bool(touched)))
     row = F.struct(*columns)
-    sides = both.where(chosen).groupBy(F.col(key).alias("row_id")).agg(
+    # Dealt out as they are: few rows share a key, so grouping them before would only widen them.
+    sides = dealt_out(both.where(chosen), key).groupBy(F.col(key).alias("row_id")).agg(
         F.min(F.when(~F.col("is_new"), row)).alias("was"), F.min(F.when(F.col("is_new"), row)).alias("now")
     )
     change = F.when(F.col("was").isNull(), "added").when(F.col("now").isNull(), "removed").otherwise("changed")

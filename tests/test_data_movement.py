@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from dispensary.operators import quality
-from dispensary.plans import common, maintenance, planning
+from dispensary.plans import common, maintenance, planning, versions
 from dispensary.session import fresh_folder
 from dispensary.sources.warehouse import Warehouse, fact_ranges
 from tests.helpers import sale, star_of
@@ -59,3 +59,10 @@ def test_ids_are_counted_after_lines_were_dealt_out(star):
         assert not steps(report, r"Aggregate\(keys=\[[^\]]*sale_id")
     counted = common.per_customer(star.sales.withColumn("customer_id", F.lit(None).cast("bigint"))).collect()
     assert [(r.customer_id, r.sales, r.rows, r.priced) for r in counted] == [(None, 2, 3, 2)]
+
+
+def test_versions_are_compared_without_widening_rows(star):
+    changes = versions.table_changes(star.sales.limit(1), star.sales, "sale_id", [F.col("year"), F.col("month")])
+    plan = changes._jdf.queryExecution().executedPlan().toString().splitlines()
+    dealt = next(i for i, line in enumerate(plan) if "Exchange hashpartitioning(sale_id" in line)
+    assert not any("Aggregate" in line for line in plan[dealt:])

@@ -8,8 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from dispensary.operators import quality
-from dispensary.plans import common, maintenance, planning, versions
+from dispensary.plans import common, loads, maintenance, planning, versions
 from dispensary.session import fresh_folder
+from dispensary.sources import warehouse
 from dispensary.sources.warehouse import Warehouse, fact_ranges
 from tests.helpers import sale, star_of
 
@@ -53,6 +54,23 @@ def test_corrected_fact_is_written_once(spark, star, monkeypatch):
     assert wh._names(f"{wh.root}/sales/_next") == []
 
 
+def test_growing_fact_makes_more_tasks_and_not_larger_ones(spark, star, monkeypatch):
+    monkeypatch.setattr(warehouse, "FACT_ROWS_PER_RANGE", 2)
+    lines = star_of(spark, [sale(i, f"2024-01-{i:02} 10:00", 1, 1, "1") for i in range(1, 31)]).sales
+    wh = Warehouse(spark, fresh_folder(spark, "grown"))
+    changes = [
+        lambda: wh.append("sales", lines),
+        lambda: maintenance.clean_sales_fact(wh, star.products, star.customers),
+        lambda: maintenance.keep_sales(wh, F.col("year") > 2022),
+        lambda: loads.dedupe_fact(wh),
+    ]
+    for change in changes:
+        change()
+        # All lines are of one month, so each task writes one file.
+        files = wh.read("sales").groupBy(F.input_file_name()).count().collect()
+        assert len(files) == 15 and max(f["count"] for f in files) <= 4
+
+
 def test_ids_are_counted_after_lines_were_dealt_out(star):
     """No task keeps a table of all the sale ids that it reads."""
     for report in (common.per_customer(star.sales), planning.sales_cube(star)):
